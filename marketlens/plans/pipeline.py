@@ -1,0 +1,75 @@
+"""Assembly of the lazy models from a folder of exports.
+
+A ``Pipeline`` binds a session to an input folder and hands out the staging
+models, the fact and the customer dimension as lazy DataFrames. Nothing is
+computed until a job writes or returns a result.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from marketlens.operators import campaigns, customers, staging
+from marketlens.session import configure_session, workspace_dir
+from marketlens.sources.events import read_events, read_launch_calendar
+
+# The run date used for recency when a job is not given one: the day after the
+# last event of the exports the jobs are pointed at in the examples.
+DEFAULT_AS_OF = dt.date(2026, 4, 27)
+
+
+class Pipeline:
+    """Lazy models over ``<source_dir>/web_events.parquet`` and friends."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        events_path: str | None = None,
+        as_of: dt.date | None = DEFAULT_AS_OF,
+    ) -> None:
+        self.spark = configure_session(spark)
+        self.source_dir = source_dir.rstrip("/")
+        self.events_path = events_path or f"{self.source_dir}/web_events.parquet"
+        self.as_of = as_of
+
+    def path(self, *parts: str) -> str:
+        """A folder in the shared workspace for this input."""
+        return workspace_dir(self.spark, self.source_dir, *parts)
+
+    @cached_property
+    def raw(self) -> DataFrame:
+        return read_events(self.spark, self.events_path)
+
+    @cached_property
+    def intraday_raw(self) -> DataFrame:
+        return read_events(self.spark, f"{self.source_dir}/intraday_events.parquet")
+
+    @cached_property
+    def launch_calendar(self) -> DataFrame:
+        return read_launch_calendar(self.spark, f"{self.source_dir}/launch_calendar.parquet")
+
+    @cached_property
+    def models(self) -> dict[str, DataFrame]:
+        return {
+            "stg_events": staging.stg_events(self.raw),
+            "stg_sessions": staging.stg_sessions(self.raw),
+            "stg_purchases": staging.stg_purchases(self.raw),
+            "stg_traffic_touches": staging.stg_traffic_touches(self.raw),
+        }
+
+    def fact(self, null_safe: bool = False) -> DataFrame:
+        return campaigns.build_fact(self.models, null_safe=null_safe)
+
+    @cached_property
+    def clean(self) -> DataFrame:
+        return campaigns.clean_fact(self.fact())
+
+    def customers(self, as_of: dt.date | None = None) -> DataFrame:
+        return customers.build_customers(self.models, as_of or self.as_of)
+
+    def customer_load(self, as_of: dt.date | None = None) -> DataFrame:
+        return customers.customer_load(self.customers(as_of))
