@@ -1,0 +1,12 @@
+-- uses: user_activity, user_event_totals, user_purchases
+-- Attributes are open (any non-NULL value of the user); they are compared separately.
+SELECT a.user_pseudo_id, a.first_seen_date, a.last_seen_date,
+  CAST(DATE '2026-04-27' - a.last_seen_date AS BIGINT) AS recency_days,
+  a.sessions_count, et.total_events,
+  coalesce(p.purchases_count, 0) AS purchases_count,
+  coalesce(p.total_revenue, 0.0) AS total_revenue,
+  p.total_revenue / nullif(p.purchases_count, 0) AS avg_order_value,
+  p.purchases_count / nullif(a.sessions_count, 0) AS purchase_per_session
+FROM user_activity AS a
+LEFT JOIN user_event_totals AS et ON a.user_pseudo_id = et.user_pseudo_id
+LEFT JOIN user_purchases AS p ON a.user_pseudo_id = p.user_pseudo_id

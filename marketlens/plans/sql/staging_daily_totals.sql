@@ -1,0 +1,18 @@
+-- uses: stg_events, stg_sessions, stg_purchases
+SELECT
+  coalesce(ev.event_date, sess.event_date, tx.event_date) AS event_date,
+  coalesce(ev.impressions, 0) AS impressions,
+  coalesce(ev.clicks, 0) AS clicks,
+  coalesce(sess.sessions, 0) AS sessions,
+  coalesce(tx.conversions, 0) AS conversions,
+  coalesce(tx.revenue, 0.0) AS revenue
+FROM (SELECT event_date, CAST(count_if(event_name = 'page_view') AS BIGINT) AS impressions,
+             CAST(count_if(event_name = 'click') AS BIGINT) AS clicks
+      FROM stg_events GROUP BY 1) AS ev
+FULL OUTER JOIN (SELECT CAST(session_start_ts AS DATE) AS event_date, CAST(count(*) AS BIGINT) AS sessions
+      FROM stg_sessions GROUP BY 1) AS sess
+  ON ev.event_date IS NOT DISTINCT FROM sess.event_date
+FULL OUTER JOIN (SELECT event_date, CAST(count(DISTINCT transaction_id) AS BIGINT) AS conversions,
+             sum(line_revenue) AS revenue
+      FROM stg_purchases GROUP BY 1) AS tx
+  ON coalesce(ev.event_date, sess.event_date) IS NOT DISTINCT FROM tx.event_date
