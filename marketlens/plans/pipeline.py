@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import campaigns, customers, staging
-from marketlens.session import configure_session, workspace_dir
+from marketlens.session import checkpoint_root, configure_session, workspace_dir
 from marketlens.sources.events import read_events, read_launch_calendar
 
 # The run date used for recency when a job is not given one: the day after the
@@ -32,6 +32,7 @@ class Pipeline:
         as_of: dt.date | None = DEFAULT_AS_OF,
     ) -> None:
         self.spark = configure_session(spark)
+        checkpoint_root(spark)
         self.source_dir = source_dir.rstrip("/")
         self.events_path = events_path or f"{self.source_dir}/web_events.parquet"
         self.as_of = as_of
