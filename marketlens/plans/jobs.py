@@ -99,22 +99,22 @@ def last_export_dates(raw_models: dict[str, DataFrame], days: int) -> list[dt.da
     return [latest - dt.timedelta(days=i) for i in range(days - 1, -1, -1)]
 
 
-def refresh_fact(p: Pipeline, path: str, dates: list[dt.date]) -> None:
+def refresh_fact(p: Pipeline, path: str, dates: list[dt.date | None]) -> None:
     """Recompute the fact for ``dates`` from all events and replace only those partitions.
 
     Event and purchase sides are filtered to the dates before aggregating;
     sessions are rolled up from all events, since a session dated by its UTC
-    start may hold events exported on other days.
+    start may hold events exported on other days. ``None`` stands for rows
+    whose export-date text does not parse.
     """
     m = p.models
-    wanted = [F.lit(d) for d in dates]
-    ev = campaigns.daily_event_metrics(m["stg_events"].where(F.col("event_date").isin(wanted)))
-    sess = campaigns.daily_session_metrics(m["stg_sessions"]).where(
-        F.col("event_date").isin(wanted)
-    )
-    tx = campaigns.daily_transaction_metrics(
-        m["stg_purchases"].where(F.col("event_date").isin(wanted))
-    )
+    known = [F.lit(d) for d in dates if d is not None]
+    wanted = F.col("event_date").isin(known) if known else F.lit(False)
+    if any(d is None for d in dates):
+        wanted = wanted | F.col("event_date").isNull()
+    ev = campaigns.daily_event_metrics(m["stg_events"].where(wanted))
+    sess = campaigns.daily_session_metrics(m["stg_sessions"]).where(wanted)
+    tx = campaigns.daily_transaction_metrics(m["stg_purchases"].where(wanted))
     fact_store.replace_fact_dates(campaigns.campaign_fact(ev, sess, tx), path)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -54,3 +55,23 @@ def workspace_dir(spark: SparkSession, source_dir: str, *parts: str) -> str:
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
     base = f"{checkpoint_root(spark)}/marketlens/{tag}"
     return "/".join([base, *parts]) if parts else base
+
+
+def run_scoped_dir(spark: SparkSession, base: str, name: str) -> str:
+    """A new folder name under ``base`` unique to this run, for helper tables."""
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_run_scoped_dir(spark: SparkSession, path: str) -> None:
+    """Delete a helper folder this run created with ``run_scoped_dir``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
