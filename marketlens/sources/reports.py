@@ -26,9 +26,15 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_report_text(spark: SparkSession, path: str) -> DataFrame:
-    """A written report with every column as text, as a downstream reader sees it."""
+    """A written report with every column as text, as a downstream reader sees it.
+
+    A quoted empty field reads as empty text and an unquoted empty field as
+    NULL, so blank labels and missing labels stay apart.
+    """
     return (
         spark.read.option("header", True)
+        .option("nullValue", "\u0001")
+        .option("emptyValue", "")
         .option("quote", '"')
         .option("escape", '"')
         .option("inferSchema", False)
