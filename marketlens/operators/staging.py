@@ -70,7 +70,7 @@ def stg_events(raw: DataFrame) -> DataFrame:
     )
 
 
-def _session_events(raw: DataFrame) -> DataFrame:
+def session_events(raw: DataFrame) -> DataFrame:
     """The few event columns a session rollup needs, read straight from raw."""
     return raw.select(
         "user_pseudo_id",
@@ -89,7 +89,7 @@ SESSION_KEY = ["user_pseudo_id", "ga_session_id"]
 
 
 def session_rollup(events: DataFrame) -> DataFrame:
-    """Aggregate session-shaped events (see ``_session_events``) to sessions.
+    """Aggregate session-shaped events (see ``session_events``) to sessions.
 
     Events without a session id are dropped before the shuffle. Every
     aggregate is partial-aggregation friendly, so a very long crawler session
@@ -121,7 +121,7 @@ def session_rollup(events: DataFrame) -> DataFrame:
 
 def stg_sessions(raw: DataFrame) -> DataFrame:
     """One row per (user, non-NULL session id) with start, end, counts and labels."""
-    return session_rollup(_session_events(raw))
+    return session_rollup(session_events(raw))
 
 
 def stg_purchases(raw: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from marketlens.session import path_exists, remove_run_scoped_dir, run_scoped_di
 from marketlens.sources import fact_store, intraday
 from marketlens.sources.reports import export_csv
 from marketlens.sources.schemas import CUSTOMER_SCHEMA
+from marketlens.streaming import incremental
 
 COUNT_SCHEMA = T.StructType([T.StructField("object", T.StringType()), T.StructField("rows", T.LongType())])
 
@@ -205,12 +206,12 @@ def affected_fact_dates(daily: DataFrame, merged_all: DataFrame) -> list[dt.date
     new_rows = merged_all.where(F.col("origin") == "intraday")
     export_days = [r[0] for r in new_rows.select(export_date("event_date")).distinct().collect()]
     touched = (
-        staging._session_events(new_rows).where(F.col("ga_session_id").isNotNull())
+        staging.session_events(new_rows).where(F.col("ga_session_id").isNotNull())
         .select(*staging.SESSION_KEY).distinct()
     )
 
     def start_days(events: DataFrame) -> set:
-        keyed = staging._session_events(events).join(touched, staging.SESSION_KEY, "left_semi")
+        keyed = staging.session_events(events).join(touched, staging.SESSION_KEY, "left_semi")
         starts = keyed.groupBy(*staging.SESSION_KEY).agg(F.min("event_ts").alias("s"))
         return {r[0] for r in starts.select(F.to_date("s")).distinct().collect()}
 
@@ -254,3 +255,33 @@ def approx_channel_reach(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_session_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_session_duration_quantiles(Pipeline(spark, source_dir).models["stg_sessions"])
+
+
+# --- streaming ------------------------------------------------------------------
+
+
+def _stream(p: Pipeline, name: str, builders: incremental.PartialBuilders) -> incremental.IncrementalStore:
+    """Land the merged events once as arriving files, then process whatever is new."""
+    landing = p.path("landing", "events")
+    incremental.land_events(intraday.merged_events(p.raw, p.intraday_raw), landing)
+    store = incremental.IncrementalStore(p.spark, p.path("stream", name), builders)
+    store.run(landing, max_files_per_trigger=2)
+    return store
+
+
+def stream_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions maintained by a stream over the merged events."""
+    store = _stream(Pipeline(spark, source_dir), "sessions", incremental.SESSION_BUILDERS)
+    return incremental.current_sessions(store)
+
+
+def stream_customer_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-user session, event, purchase and revenue totals maintained by a stream."""
+    store = _stream(Pipeline(spark, source_dir), "customer_totals", incremental.CUSTOMER_BUILDERS)
+    return incremental.current_customer_totals(store)
+
+
+def stream_campaign_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The null-safe campaign fact maintained by a stream, late rows included."""
+    store = _stream(Pipeline(spark, source_dir), "campaign_fact", incremental.FACT_BUILDERS)
+    return incremental.current_fact(store)
