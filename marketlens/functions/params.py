@@ -56,7 +56,7 @@ def has_any_param(keys: list[str], params: Column | str = "event_params") -> Col
 def export_date(text: Column | str = "event_date") -> Column:
     """The export day parsed from ``yyyyMMdd`` text; NULL for any other text."""
     t = _col(text)
-    return F.when(t.rlike(r"^[0-9]{8}$"), F.try_to_date(t, "yyyyMMdd"))
+    return F.when(F.length(t) == 8, F.try_to_date(t, "yyyyMMdd"))
 
 
 def event_time(micros: Column | str = "event_timestamp") -> Column:

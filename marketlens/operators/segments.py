@@ -47,10 +47,9 @@ def rfm_features(customers: DataFrame, keep: list[str] | None = None) -> DataFra
     columns through (used to enrich assignments without another join).
     """
     extra = list(keep or [])
-    known = customers.agg(F.count("recency_days").alias("n")).first()["n"]
-    if known:
-        median = exact_quantiles(customers, ["recency_days"], [0.5])[("recency_days",)][0]
-        recency = F.coalesce(F.col("recency_days").cast("double"), F.lit(median))
+    median = exact_quantiles(customers, ["recency_days"], [0.5]).get(("recency_days",))
+    if median is not None:
+        recency = F.coalesce(F.col("recency_days").cast("double"), F.lit(median[0]))
     else:
         latest = customers.agg(F.max("last_seen_date")).first()[0]
         raw = F.datediff(F.lit(latest), F.col("last_seen_date")).cast("double") if latest else F.lit(None).cast("double")

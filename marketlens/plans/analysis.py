@@ -174,12 +174,14 @@ def attribution_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _scaled(p: Pipeline) -> DataFrame:
-    features = segments.rfm_features(p.customer_load(), keep=segments.ATTRIBUTES)
+    # The customer table feeds several passes (median, moments, features);
+    # read it once from the raw events and keep it as a checkpoint.
+    features = segments.rfm_features(p.customer_load().checkpoint(), keep=segments.ATTRIBUTES)
     return segments.rfm_standardize(features, keep=segments.RFM + segments.ATTRIBUTES).checkpoint()
 
 
 def rfm_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return segments.rfm_features(Pipeline(spark, source_dir).customer_load())
+    return segments.rfm_features(Pipeline(spark, source_dir).customer_load().checkpoint())
 
 
 def rfm_standardize(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -190,7 +190,8 @@ def campaign_leaderboard_report(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.profile_columns(Pipeline(spark, source_dir).fact())
+    """Exact profile of the fact; the fact is checkpointed since the profile reads it four times."""
+    return quality.profile_columns(Pipeline(spark, source_dir).fact().checkpoint())
 
 
 def profile_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
