@@ -348,3 +348,60 @@ def late_event_audit(raw: DataFrame) -> DataFrame:
 def fact_columns(df: DataFrame) -> DataFrame:
     """Only the sixteen fact columns, in order."""
     return df.select(*FACT_COLUMNS)
+
+
+# --- label and currency audits --------------------------------------------------------
+
+# Accented letters and the plain letters they fold to, position by position.
+ACCENTED = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ"
+PLAIN = "aaaaaaceeeeiiiinooooouuuuyy"
+
+
+def label_key(c: str):
+    """Label text folded for comparison: trimmed, lower case, accents removed."""
+    return F.translate(F.lower(F.trim(F.col(c))), ACCENTED, PLAIN)
+
+
+def label_variant_audit(events: DataFrame) -> DataFrame:
+    """Labels whose stored text differs only by case, surrounding spaces or accents.
+
+    One row per label field, folded key and stored variant, for keys with more
+    than one variant: event rows and distinct users of that variant, and how
+    many variants the key has. The per-key window runs over aggregated
+    variants only.
+    """
+    from pyspark.sql import Window
+
+    parts = []
+    for field in ("source", "medium", "campaign"):
+        parts.append(
+            events.where(F.col(field).isNotNull()).select(
+                F.lit(field).alias("field"),
+                label_key(field).alias("label_key"),
+                F.col(field).alias("variant"),
+                "user_pseudo_id",
+            )
+        )
+    labels = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    variants = labels.groupBy("field", "label_key", "variant").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("user_pseudo_id").alias("users"),
+    )
+    per_key = Window.partitionBy("field", "label_key")
+    return (
+        variants.withColumn("variants", F.count(F.lit(1)).over(per_key))
+        .where(F.col("variants") > 1)
+        .orderBy("field", "label_key", F.desc("rows"), "variant")
+    )
+
+
+def purchase_currency_audit(lines: DataFrame) -> DataFrame:
+    """Purchase lines per currency text as stored (NULL is its own group): lines,
+    distinct transactions, line revenue, and lines with a missing or negative price."""
+    return lines.groupBy("currency").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("transaction_id").alias("transactions"),
+        F.coalesce(money_sum("line_revenue"), F.lit(0.0)).alias("revenue"),
+        F.count_if(F.col("price").isNull()).alias("null_price_lines"),
+        F.count_if(F.col("price") < 0).alias("negative_price_lines"),
+    )

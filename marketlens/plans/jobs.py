@@ -308,3 +308,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def label_variant_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Label texts that differ only by case, spaces or accents, with rows and users per variant."""
+    return quality.label_variant_audit(Pipeline(spark, source_dir).models["stg_events"])
+
+
+def purchase_currency_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchase lines, transactions and revenue per stored currency text."""
+    return quality.purchase_currency_audit(Pipeline(spark, source_dir).models["stg_purchases"])

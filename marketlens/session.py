@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,14 +29,18 @@ def configure_session(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Read from the session; raises when the cluster names none, since a
-    machine-local fallback would not survive the loss of an executor.
+    Read from the session. When none is named, a single-machine session
+    (``local`` master) gets a fresh scratch folder; a cluster session raises,
+    since a machine-local folder would not survive the loss of an executor.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketlens-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; name a shared folder for tables, "
