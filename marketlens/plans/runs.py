@@ -31,9 +31,28 @@ def fact_path(p: Pipeline) -> str:
     return p.path("fact_campaign_performance")
 
 
+def materialised_models(p: Pipeline) -> dict[str, DataFrame]:
+    """Staging models with sessions and purchase lines written once to the shared folder.
+
+    The session rollup shuffles every event; the fact, the customer activity
+    and the check totals all read it, so one written copy replaces three
+    recomputations. Purchase lines are few and read four times. Events stay a
+    projection of the raw scan, since copying them would cost more than it saves.
+    """
+    spark = p.spark
+    models = dict(p.models)
+    for name in ("stg_sessions", "stg_purchases"):
+        path = p.path("staging", name)
+        models[name].write.mode("overwrite").parquet(path)
+        models[name] = spark.read.parquet(path)
+    for name, df in models.items():
+        df.createOrReplaceTempView(name)
+    return models
+
+
 def build_models(p: Pipeline) -> dict[str, DataFrame]:
     """Register the staging views, replace the fact table, register the customer view."""
-    models = staging.register_staging_views(p.raw)
+    models = materialised_models(p)
     fact_store.write_fact(campaigns.build_fact(models), fact_path(p))
     dim = customers.build_customers(models, p.as_of)
     dim.createOrReplaceTempView("dim_customers")

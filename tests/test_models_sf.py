@@ -166,3 +166,29 @@ def test_ltv_caps_use_exact_quantile(spark, sf_medium):
         cap = x.quantile(0.99)
         exp = x if cap == x.min() else x.clip(upper=cap)
         assert np.allclose(feats.loc[x.index, name].to_numpy(dtype=float), exp.to_numpy(), equal_nan=True)
+
+
+def test_user_attributes_pick_values_the_user_has(spark, sf_medium):
+    picks = {r.user_pseudo_id: r for r in jobs.user_attributes(spark, sf_medium).collect()}
+    raw = jobs.stg_events_build(spark, sf_medium).select("user_pseudo_id", "device_category", "country", "platform").toPandas()
+    for col in ("device_category", "country", "platform"):
+        seen = raw.dropna(subset=[col]).groupby("user_pseudo_id", dropna=False)[col].agg(set).to_dict()
+        for user, row in picks.items():
+            if user is None:
+                continue
+            value = row[col]
+            if value is None:
+                assert user not in seen
+            else:
+                assert value in seen[user]
+
+
+def test_kmeans_sweep_errors_are_bounded(spark, sf_medium):
+    sweep = analysis.kmeans_k_sweep(spark, sf_medium).orderBy("k").collect()
+    assert [r.k for r in sweep] == list(range(2, 9))
+    z = analysis.rfm_standardize(spark, sf_medium).toPandas()
+    total = float((z[list(segments.Z)] ** 2).to_numpy().sum())
+    for r in sweep:
+        assert 0 <= r.within_cluster_sse <= total + 1e-6
+        assert -1 <= r.silhouette <= 1
+        assert r.smallest_cluster >= 1

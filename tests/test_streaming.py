@@ -84,3 +84,33 @@ def test_waves_and_restart(spark, sf_small):
         [tuple(r) for r in incremental.current_sessions(store).collect()],
         [tuple(r) for r in staging.stg_sessions(events).collect()],
     )
+
+
+def test_stop_midway_then_restart(spark, sf_small):
+    import pytest
+
+    events = Pipeline(spark, sf_small).raw
+    root = tempfile.mkdtemp(prefix="stream-stop-")
+    landing = os.path.join(root, "landing")
+    incremental.land_events(events, landing, files=4)
+    calls = {"n": 0}
+
+    def failing_events(raw):
+        # Simulated crash: the third micro-batch stops after its session partial is written.
+        calls["n"] += 1
+        if calls["n"] == 3:
+            raise RuntimeError("stopped midway")
+        return incremental.event_partials(raw)
+
+    builders = {"sessions": incremental.session_partials, "events": failing_events,
+                "transactions": incremental.transaction_partials}
+    with pytest.raises(Exception):
+        incremental.IncrementalStore(spark, os.path.join(root, "state"), builders).run(landing, 1)
+    store = incremental.IncrementalStore(spark, os.path.join(root, "state"), incremental.FACT_BUILDERS)
+    store.run(landing, 1)
+    expected = campaigns.build_fact(
+        {"stg_events": staging.stg_events(events), "stg_sessions": staging.stg_sessions(events),
+         "stg_purchases": staging.stg_purchases(events)},
+        null_safe=True,
+    )
+    same_rows([tuple(r) for r in incremental.current_fact(store).collect()], [tuple(r) for r in expected.collect()])
