@@ -15,8 +15,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from marketlens.functions.columns import money_sum
+from marketlens.functions.columns import MONEY_DECIMAL, money_sum
 from marketlens.operators import regression
 
 DID_TERMS = ["Intercept", "treated", "post", "treated:post", "date_num"]
@@ -116,3 +117,166 @@ def did_regression(panel: DataFrame, outcome: str = "conversions") -> DataFrame:
 
 def did_regression_rows(panel: DataFrame, outcome: str = "conversions") -> list[tuple]:
     return regression.ols_hc1_rows(did_design(panel, outcome), DID_TERMS)
+
+
+# --- every planned launch at once ------------------------------------------------
+
+LAUNCH_COLUMNS = ["launch_id", "treated_field", "treated_value", "launch_date", "outcome", "period"]
+
+BATCH_SCHEMA = T.StructType(
+    [T.StructField("launch_id", T.LongType())] + list(regression.COEF_SCHEMA.fields)
+)
+
+
+def _period_sums(df: DataFrame, keys: list) -> DataFrame:
+    """Rows and outcome sums (money as an exact decimal) with non-NULL counts."""
+    money = F.col("revenue").try_cast(MONEY_DECIMAL)
+    return df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("conversions").alias("conversions"),
+        F.count("conversions").alias("conversions_n"),
+        F.sum(money).alias("revenue"),
+        F.count(money).alias("revenue_n"),
+    )
+
+
+def _resum(df: DataFrame, keys: list) -> DataFrame:
+    return df.groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in ("rows", "conversions", "conversions_n", "revenue", "revenue_n")]
+    )
+
+
+def launch_panels(clean: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The ``did_panel`` of every launch in ``calendar``, in one plan.
+
+    Returns ``(launch_id, date, treated, y, date_num, post)``. A launch row
+    whose field, outcome or period is not one ``did_panel`` accepts gets no
+    panel rows.
+
+    Every dated row is either treated or control for any launch, so the
+    observed periods, their numbering and their totals do not depend on the
+    launch and are aggregated once per period kind. The treated part comes
+    from an equi-join of the fact, first summed per date and lower-cased label,
+    with the calendar on (field, lower-cased value); the control part is the
+    total minus the treated part, which is exact because conversions are
+    integers and money is summed as a decimal. No fact row is repeated per
+    launch, and a hot label costs one partially aggregated group, not a skewed
+    join partition.
+    """
+    cal = calendar.select(*LAUNCH_COLUMNS).where(
+        F.col("treated_field").isin("channel", "campaign")
+        & F.col("outcome").isin("conversions", "revenue")
+        & F.col("period").isin("day", "week")
+    )
+    dated = clean.where(F.col("event_date").isNotNull())
+
+    daily = _period_sums(dated, ["event_date"])
+    weekly = _resum(daily.withColumn("event_date", F.trunc("event_date", "week")), ["event_date"])
+    totals = daily.withColumn("period", F.lit("day")).unionByName(
+        weekly.withColumn("period", F.lit("week"))
+    )
+    # At most one row per period, so the ordered window per kind is small.
+    totals = totals.select(
+        "period",
+        F.col("event_date").alias("date"),
+        *[F.col(c).alias(f"total_{c}") for c in ("rows", "conversions", "conversions_n", "revenue", "revenue_n")],
+        F.dense_rank().over(Window.partitionBy("period").orderBy("event_date")).cast("bigint").alias("date_num"),
+    )
+
+    labelled = _period_sums(
+        dated.select(
+            "event_date",
+            "conversions",
+            "revenue",
+            F.explode(
+                F.array(
+                    F.struct(F.lit("channel").alias("field"), F.lower("channel").alias("label")),
+                    F.struct(F.lit("campaign").alias("field"), F.lower("campaign").alias("label")),
+                )
+            ).alias("l"),
+        ),
+        ["event_date", "l.field", "l.label"],
+    )
+    keys = cal.select(
+        "launch_id",
+        F.col("treated_field").alias("field"),
+        F.lower("treated_value").alias("label"),
+        "period",
+    )
+    hits = labelled.join(keys, ["field", "label"])
+    start = F.when(F.col("period") == "week", F.trunc("event_date", "week")).otherwise(F.col("event_date"))
+    treated = _resum(hits.withColumn("date", start), ["launch_id", "date"])
+
+    grid = cal.join(totals, "period").join(treated, ["launch_id", "date"], "left")
+    revenue = F.col("outcome") == "revenue"
+
+    def part(c: str) -> F.Column:
+        return F.coalesce(F.col(c), F.lit(0))
+
+    def value(conv: F.Column, conv_n: F.Column, rev: F.Column, rev_n: F.Column) -> F.Column:
+        return F.when(revenue, F.when(rev_n > 0, rev.cast("double"))).otherwise(
+            F.when(conv_n > 0, conv.cast("double"))
+        )
+
+    treated_cells = grid.where(part("rows") > 0).select(
+        "launch_id",
+        "date",
+        F.lit(1).alias("treated"),
+        value(F.col("conversions"), part("conversions_n"), F.col("revenue"), part("revenue_n")).alias("y"),
+        "date_num",
+        "launch_date",
+    )
+    control_cells = grid.where(F.col("total_rows") - part("rows") > 0).select(
+        "launch_id",
+        "date",
+        F.lit(0).alias("treated"),
+        value(
+            F.col("total_conversions") - part("conversions"),
+            F.col("total_conversions_n") - part("conversions_n"),
+            F.col("total_revenue") - part("revenue"),
+            F.col("total_revenue_n") - part("revenue_n"),
+        ).alias("y"),
+        "date_num",
+        "launch_date",
+    )
+    return treated_cells.unionByName(control_cells).select(
+        "launch_id",
+        "date",
+        "treated",
+        "y",
+        "date_num",
+        (F.col("date") >= F.col("launch_date")).cast("int").alias("post"),
+    )
+
+
+def did_launch_batch(clean: DataFrame, calendar: DataFrame) -> DataFrame:
+    """``did_regression`` for every launch in ``calendar``, fitted side by side.
+
+    Each launch's panel has at most two rows per observed period, so one
+    task fits it whole; launches spread over tasks. A launch whose design is
+    unidentified (for example with no treated rows), or that has no panel at
+    all, gives one row with NULL ``variable`` and numbers.
+    """
+    fit = regression.hc1_fitter(DID_TERMS)
+    empty = (None, None, None, None, None, None, None)
+
+    def fit_launch(pdf):
+        import numpy
+        import pandas
+
+        t = pdf["treated"].to_numpy(dtype=numpy.float64)
+        post = pdf["post"].to_numpy(dtype=numpy.float64)
+        x = numpy.column_stack(
+            [numpy.ones(len(pdf)), t, post, t * post, pdf["date_num"].to_numpy(dtype=numpy.float64)]
+        )
+        y = pdf["y"].to_numpy(dtype=numpy.float64, na_value=numpy.nan)
+        rows = fit(x, y) or [empty]
+        launch = int(pdf["launch_id"].iloc[0])
+        cols = ["variable", "coef", "std_err", "z", "p_value", "ci_low", "ci_high"]
+        out = pandas.DataFrame(rows, columns=cols)
+        out.insert(0, "launch_id", launch)
+        return out
+
+    fitted = launch_panels(clean, calendar).groupBy("launch_id").applyInPandas(fit_launch, BATCH_SCHEMA)
+    launches = calendar.select(F.col("launch_id").cast("bigint")).distinct()
+    return launches.join(fitted, "launch_id", "left")

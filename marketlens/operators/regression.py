@@ -16,7 +16,6 @@ matrices reach the driver, where the small linear systems are solved.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -133,11 +132,6 @@ def _check_identified(m: Moments, p: int) -> None:
         raise DesignError("the design is rank-deficient")
 
 
-def normal_p_value(z: float) -> float:
-    """Two-sided p-value of a standard normal statistic."""
-    return math.erfc(abs(z) / math.sqrt(2.0))
-
-
 def ols_hc1(des: DataFrame, names: Sequence[str]) -> DataFrame:
     """OLS coefficients with HC1 standard errors, normal p-values and 95% intervals.
 
@@ -172,22 +166,62 @@ def ols_hc1_rows(des: DataFrame, names: Sequence[str]) -> list[tuple]:
 
     meat = _sum_partials(des.mapInArrow(partial, _PARTIAL_SCHEMA), p * p).reshape(p, p)
     cov = (m.n / (m.n - p)) * bread @ meat @ bread
-    rows = []
-    for i, name in enumerate(names):
-        se = math.sqrt(max(cov[i, i], 0.0))
-        z = beta[i] / se if se > 0 else float("nan")
-        rows.append(
-            (
-                name,
-                float(beta[i]),
-                se,
-                float(z),
-                normal_p_value(z) if se > 0 else float("nan"),
-                float(beta[i] - Z_95 * se),
-                float(beta[i] + Z_95 * se),
+    return _coef_row_builder(names)(beta, cov)
+
+
+def _coef_row_builder(names: Sequence[str]):
+    """``(beta, cov) -> rows`` of ``COEF_SCHEMA``, self-contained like ``_matrix_reader``."""
+    labels = list(names)
+    z95 = Z_95
+
+    def build(beta, cov):
+        import math
+
+        rows = []
+        for i, name in enumerate(labels):
+            se = math.sqrt(max(cov[i, i], 0.0))
+            z = beta[i] / se if se > 0 else float("nan")
+            p_value = math.erfc(abs(z) / math.sqrt(2.0)) if se > 0 else float("nan")
+            rows.append(
+                (
+                    name,
+                    float(beta[i]),
+                    se,
+                    float(z),
+                    p_value,
+                    float(beta[i] - z95 * se),
+                    float(beta[i] + z95 * se),
+                )
             )
-        )
-    return rows
+        return rows
+
+    return build
+
+
+def hc1_fitter(names: Sequence[str]):
+    """``(x, y) -> rows`` of ``ols_hc1`` for a design held in memory by one task.
+
+    For many small designs fitted side by side, one per group, where each
+    group's rows are bounded by construction. The same identification checks
+    apply; an unidentified design gives ``None`` instead of raising, so one
+    group cannot fail the others. Self-contained for shipping to workers.
+    """
+    p = len(names)
+    build = _coef_row_builder(names)
+
+    def fit(x, y):
+        import numpy
+
+        xtx = x.T @ x
+        if len(y) <= p or numpy.linalg.matrix_rank(xtx) < p:
+            return None
+        bread = numpy.linalg.inv(xtx)
+        beta = bread @ (x.T @ y)
+        xe = x * (y - x @ beta)[:, None]
+        cov = (len(y) / (len(y) - p)) * bread @ (xe.T @ xe) @ bread
+        return build(beta, cov)
+
+    return fit
 
 
 @dataclass

@@ -204,7 +204,7 @@ def segment_summary(assignments: DataFrame) -> DataFrame:
 def rfm_enriched(assignments: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Assignments with device category, country and platform.
 
-    When the attributes were carried through the pipeline no join is needed;
+    When the attributes were carried through the model chain no join is needed;
     otherwise they are left-joined from ``customers`` on ``user_id``.
     """
     cols = ["user_id", *RFM, "cluster", "segment_label"]

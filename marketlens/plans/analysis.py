@@ -14,10 +14,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketlens.operators import attribution, lift, ltv, regression, segments
-from marketlens.plans.pipeline import Pipeline
+from marketlens.plans.models import ExportModels
 from marketlens.sources.reports import export_csv
 
 
@@ -33,7 +32,7 @@ class Launch:
     period: str
 
 
-def launches(p: Pipeline) -> list[Launch]:
+def launches(p: ExportModels) -> list[Launch]:
     """The launch calendar, a small fixed planning table, in launch order."""
     rows = p.launch_calendar.orderBy("launch_id").collect()
     return [
@@ -42,11 +41,11 @@ def launches(p: Pipeline) -> list[Launch]:
     ]
 
 
-def default_launch(p: Pipeline) -> Launch:
+def default_launch(p: ExportModels) -> Launch:
     return launches(p)[0]
 
 
-def _clean(p: Pipeline) -> DataFrame:
+def _clean(p: ExportModels) -> DataFrame:
     return p.clean.checkpoint()
 
 
@@ -54,44 +53,44 @@ def _clean(p: Pipeline) -> DataFrame:
 
 
 def label_treatment(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = Pipeline(spark, source_dir)
+    p = ExportModels(spark, source_dir)
     d = default_launch(p)
     return lift.label_treatment(p.clean, d.field, d.value, d.launch_date)
 
 
-def _panel(p: Pipeline, clean: DataFrame, d: Launch) -> DataFrame:
+def _panel(p: ExportModels, clean: DataFrame, d: Launch) -> DataFrame:
     return lift.did_panel(clean, d.field, d.value, d.launch_date, d.outcome, d.period)
 
 
 def did_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """The default launch's panel, also exported as did_daily_conversions."""
-    p = Pipeline(spark, source_dir)
+    p = ExportModels(spark, source_dir)
     panel = _panel(p, p.clean, default_launch(p)).orderBy("date", "treated")
     export_csv(panel, p.path("reports", "did_daily_conversions"), single_file=True)
     return panel
 
 
 def did_trends(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = Pipeline(spark, source_dir)
+    p = ExportModels(spark, source_dir)
     d = default_launch(p)
     return lift.did_trends(_panel(p, p.clean, d), d.outcome)
 
 
 def did_prepost(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = Pipeline(spark, source_dir)
+    p = ExportModels(spark, source_dir)
     d = default_launch(p)
     return lift.did_prepost(lift.did_trends(_panel(p, p.clean, d), d.outcome), d.launch_date)
 
 
 def did_regression(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = Pipeline(spark, source_dir)
+    p = ExportModels(spark, source_dir)
     d = default_launch(p)
     return lift.did_regression(_panel(p, _clean(p), d), d.outcome)
 
 
 def ols_hc1(spark: SparkSession, source_dir: str) -> DataFrame:
     """OLS with HC1 errors on the default panel: conversions on treated, post, date_num."""
-    p = Pipeline(spark, source_dir)
+    p = ExportModels(spark, source_dir)
     d = default_launch(p)
     panel = _panel(p, _clean(p), d)
     des = regression.design(panel, ["treated", "post", "date_num"], d.outcome)
@@ -100,7 +99,7 @@ def ols_hc1(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def did_lift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lift regression with its panel, exported as did_results and did_daily_conversions."""
-    p = Pipeline(spark, source_dir)
+    p = ExportModels(spark, source_dir)
     d = default_launch(p)
     panel = _panel(p, _clean(p), d).checkpoint()
     export_csv(panel.orderBy("date", "treated"), p.path("reports", "did_daily_conversions"), single_file=True)
@@ -109,50 +108,37 @@ def did_lift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return results
 
 
-BATCH_SCHEMA = T.StructType(
-    [T.StructField("launch_id", T.LongType())] + list(regression.COEF_SCHEMA.fields)
-)
-
-
 def did_launch_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """The lift regression for every planned launch; an unidentified one gives a NULL row."""
-    p = Pipeline(spark, source_dir)
-    clean = _clean(p)
-    rows = []
-    for d in launches(p):
-        try:
-            fitted = lift.did_regression_rows(_panel(p, clean, d), d.outcome)
-            rows += [(d.launch_id, *r) for r in fitted]
-        except regression.DesignError:
-            rows.append((d.launch_id, None, None, None, None, None, None, None))
-    return spark.createDataFrame(rows, BATCH_SCHEMA)
+    p = ExportModels(spark, source_dir)
+    return lift.did_launch_batch(_clean(p), p.launch_calendar)
 
 
 # --- attribution ---------------------------------------------------------------
 
 
 def date_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return attribution.date_trend(Pipeline(spark, source_dir).fact())
+    return attribution.date_trend(ExportModels(spark, source_dir).fact())
 
 
 def time_controls(spark: SparkSession, source_dir: str) -> DataFrame:
-    return attribution.time_controls(Pipeline(spark, source_dir).fact())
+    return attribution.time_controls(ExportModels(spark, source_dir).fact())
 
 
 def exposure_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return attribution.exposure_matrix(_clean(Pipeline(spark, source_dir)))
+    return attribution.exposure_matrix(_clean(ExportModels(spark, source_dir)))
 
 
 def ridge_cv(spark: SparkSession, source_dir: str) -> DataFrame:
-    return attribution.ridge_cv(_clean(Pipeline(spark, source_dir)))
+    return attribution.ridge_cv(_clean(ExportModels(spark, source_dir)))
 
 
 def regression_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return attribution.regression_attribution(_clean(Pipeline(spark, source_dir)))
+    return attribution.regression_attribution(_clean(ExportModels(spark, source_dir)))
 
 
 def attribution_shares(spark: SparkSession, source_dir: str) -> DataFrame:
-    coefs = attribution.channel_coefficients(_clean(Pipeline(spark, source_dir)))
+    coefs = attribution.channel_coefficients(_clean(ExportModels(spark, source_dir)))
     return attribution.attribution_shares(coefs)
 
 
@@ -162,7 +148,7 @@ def top_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def attribution_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Channel attribution ordered by positive then raw coefficient, exported as a report."""
-    p = Pipeline(spark, source_dir)
+    p = ExportModels(spark, source_dir)
     shares = attribution.regression_attribution(_clean(p)).orderBy(
         F.desc("coef_pos"), F.desc("coef"), F.asc("channel")
     )
@@ -173,7 +159,7 @@ def attribution_report(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- segments ------------------------------------------------------------------
 
 
-def _scaled(p: Pipeline) -> DataFrame:
+def _scaled(p: ExportModels) -> DataFrame:
     # The customer table feeds several passes (median, moments, features);
     # read it once from the raw events and keep it as a checkpoint.
     features = segments.rfm_features(p.customer_load().checkpoint(), keep=segments.ATTRIBUTES)
@@ -181,29 +167,29 @@ def _scaled(p: Pipeline) -> DataFrame:
 
 
 def rfm_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return segments.rfm_features(Pipeline(spark, source_dir).customer_load().checkpoint())
+    return segments.rfm_features(ExportModels(spark, source_dir).customer_load().checkpoint())
 
 
 def rfm_standardize(spark: SparkSession, source_dir: str) -> DataFrame:
     return segments.rfm_standardize(rfm_features(spark, source_dir))
 
 
-def clustered(p: Pipeline) -> DataFrame:
+def clustered(p: ExportModels) -> DataFrame:
     """Users with raw and standardised RFM, attributes and a converged cluster id."""
     return segments.kmeans_clusters(_scaled(p))
 
 
 def rfm_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clustered(Pipeline(spark, source_dir)).select("user_id", *segments.Z, "cluster")
+    return clustered(ExportModels(spark, source_dir)).select("user_id", *segments.Z, "cluster")
 
 
-def _assignments(p: Pipeline) -> DataFrame:
+def _assignments(p: ExportModels) -> DataFrame:
     c = clustered(p)
     return segments.rfm_assignments(c, segments.segment_labels(c)).checkpoint()
 
 
 def segment_labels(spark: SparkSession, source_dir: str) -> DataFrame:
-    return segments.segment_labels(clustered(Pipeline(spark, source_dir)))
+    return segments.segment_labels(clustered(ExportModels(spark, source_dir)))
 
 
 def _public(assignments: DataFrame) -> DataFrame:
@@ -211,26 +197,26 @@ def _public(assignments: DataFrame) -> DataFrame:
 
 
 def rfm_assignments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _public(_assignments(Pipeline(spark, source_dir)))
+    return _public(_assignments(ExportModels(spark, source_dir)))
 
 
 def cluster_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return segments.cluster_sizes(_assignments(Pipeline(spark, source_dir)))
+    return segments.cluster_sizes(_assignments(ExportModels(spark, source_dir)))
 
 
 def cluster_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return segments.cluster_profile(_assignments(Pipeline(spark, source_dir)))
+    return segments.cluster_profile(_assignments(ExportModels(spark, source_dir)))
 
 
 def segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return segments.segment_summary(_assignments(Pipeline(spark, source_dir)))
+    return segments.segment_summary(_assignments(ExportModels(spark, source_dir)))
 
 
 def rfm_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
-    return segments.rfm_enriched(_assignments(Pipeline(spark, source_dir)))
+    return segments.rfm_enriched(_assignments(ExportModels(spark, source_dir)))
 
 
-def write_segment_reports(p: Pipeline, assignments: DataFrame) -> dict[str, DataFrame]:
+def write_segment_reports(p: ExportModels, assignments: DataFrame) -> dict[str, DataFrame]:
     reports = {
         "rfm_assignments": _public(assignments),
         "rfm_segment_summary": segments.segment_summary(assignments),
@@ -244,37 +230,37 @@ def write_segment_reports(p: Pipeline, assignments: DataFrame) -> dict[str, Data
 
 def rfm_segmentation_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers to segments, exported as three reports; returns the assignments."""
-    p = Pipeline(spark, source_dir)
+    p = ExportModels(spark, source_dir)
     return write_segment_reports(p, _assignments(p))["rfm_assignments"]
 
 
 def kmeans_k_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
     """Within-cluster error, silhouette and smallest cluster for k = 2 .. 8."""
-    return segments.kmeans_k_sweep(_scaled(Pipeline(spark, source_dir)))
+    return segments.kmeans_k_sweep(_scaled(ExportModels(spark, source_dir)))
 
 
 # --- lifetime value --------------------------------------------------------------
 
 
-def _ltv(p: Pipeline) -> DataFrame:
+def _ltv(p: ExportModels) -> DataFrame:
     return ltv.ltv_features(p.customer_load().checkpoint())
 
 
 def ltv_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _ltv(Pipeline(spark, source_dir))
+    return _ltv(ExportModels(spark, source_dir))
 
 
 def drop_nonfinite(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ltv.drop_nonfinite(_ltv(Pipeline(spark, source_dir)))
+    return ltv.drop_nonfinite(_ltv(ExportModels(spark, source_dir)))
 
 
 def ltv_regression(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ltv.ltv_regression(_ltv(Pipeline(spark, source_dir)))
+    return ltv.ltv_regression(_ltv(ExportModels(spark, source_dir)))
 
 
 def ltv_model_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The LTV coefficients exported as ltv_model_coefficients."""
-    p = Pipeline(spark, source_dir)
+    p = ExportModels(spark, source_dir)
     coefs = ltv.ltv_regression(_ltv(p)).select("variable", "coef", "p_value")
     export_csv(coefs, p.path("reports", "ltv_model_coefficients"), single_file=True)
     return coefs

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import campaigns, customers, quality, staging
-from marketlens.plans.pipeline import DEFAULT_AS_OF, Pipeline
+from marketlens.plans.models import DEFAULT_AS_OF, ExportModels
 from marketlens.sources import fact_store
 from marketlens.sources.events import ingest_events
 from marketlens.sources.reports import export_csv, read_report_text
@@ -25,60 +25,60 @@ from marketlens.sources.schemas import FACT_SCHEMA
 
 def raw_event_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate every raw event and count rows per outcome; quarantine bad dates."""
-    p = Pipeline(spark, source_dir)
+    p = ExportModels(spark, source_dir)
     return ingest_events(spark, p.events_path, p.path("quarantine", "bad_date"))
 
 
 def stg_events_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = Pipeline(spark, source_dir)
+    p = ExportModels(spark, source_dir)
     return staging.register_staging_views(p.raw)["stg_events"]
 
 
 def sessions_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = Pipeline(spark, source_dir)
+    p = ExportModels(spark, source_dir)
     return staging.register_staging_views(p.raw)["stg_sessions"]
 
 
 def purchase_lines_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = Pipeline(spark, source_dir)
+    p = ExportModels(spark, source_dir)
     return staging.register_staging_views(p.raw)["stg_purchases"]
 
 
 def traffic_touches_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = Pipeline(spark, source_dir)
+    p = ExportModels(spark, source_dir)
     return staging.register_staging_views(p.raw)["stg_traffic_touches"]
 
 
 def param_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staging.param_catalog(Pipeline(spark, source_dir).raw)
+    return staging.param_catalog(ExportModels(spark, source_dir).raw)
 
 
 def unnest_params(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staging.unnest_params(Pipeline(spark, source_dir).raw)
+    return staging.unnest_params(ExportModels(spark, source_dir).raw)
 
 
 def unnest_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staging.unnest_items(Pipeline(spark, source_dir).raw)
+    return staging.unnest_items(ExportModels(spark, source_dir).raw)
 
 
 # --- fact ------------------------------------------------------------------------
 
 
 def daily_event_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return campaigns.daily_event_metrics(Pipeline(spark, source_dir).models["stg_events"])
+    return campaigns.daily_event_metrics(ExportModels(spark, source_dir).models["stg_events"])
 
 
 def daily_session_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return campaigns.daily_session_metrics(Pipeline(spark, source_dir).models["stg_sessions"])
+    return campaigns.daily_session_metrics(ExportModels(spark, source_dir).models["stg_sessions"])
 
 
 def daily_transaction_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return campaigns.daily_transaction_metrics(
-        Pipeline(spark, source_dir).models["stg_purchases"]
+        ExportModels(spark, source_dir).models["stg_purchases"]
     )
 
 
-def write_and_load_fact(p: Pipeline, null_safe: bool = False) -> DataFrame:
+def write_and_load_fact(p: ExportModels, null_safe: bool = False) -> DataFrame:
     path = p.path("fact_campaign_performance_null_safe" if null_safe else "fact_campaign_performance")
     fact_store.write_fact(p.fact(null_safe=null_safe), path)
     return fact_store.load_fact(p.spark, path)
@@ -86,11 +86,11 @@ def write_and_load_fact(p: Pipeline, null_safe: bool = False) -> DataFrame:
 
 def campaign_fact_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the fact, replace the date-partitioned table and read it back."""
-    return write_and_load_fact(Pipeline(spark, source_dir))
+    return write_and_load_fact(ExportModels(spark, source_dir))
 
 
 def campaign_fact_null_safe_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    return write_and_load_fact(Pipeline(spark, source_dir), null_safe=True)
+    return write_and_load_fact(ExportModels(spark, source_dir), null_safe=True)
 
 
 def last_export_dates(raw_models: dict[str, DataFrame], days: int) -> list[dt.date]:
@@ -99,7 +99,7 @@ def last_export_dates(raw_models: dict[str, DataFrame], days: int) -> list[dt.da
     return [latest - dt.timedelta(days=i) for i in range(days - 1, -1, -1)]
 
 
-def refresh_fact(p: Pipeline, path: str, dates: list[dt.date | None]) -> None:
+def refresh_fact(p: ExportModels, path: str, dates: list[dt.date | None]) -> None:
     """Recompute the fact for ``dates`` from all events and replace only those partitions.
 
     Event and purchase sides are filtered to the dates before aggregating;
@@ -120,7 +120,7 @@ def refresh_fact(p: Pipeline, path: str, dates: list[dt.date | None]) -> None:
 
 def fact_partition_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh the last seven export dates of the fact table; other dates stay as written."""
-    p = Pipeline(spark, source_dir)
+    p = ExportModels(spark, source_dir)
     path = p.path("fact_campaign_performance")
     if not _exists(spark, path):
         fact_store.write_fact(p.fact(), path)
@@ -130,44 +130,44 @@ def fact_partition_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_window_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The written fact for March 2026 (inclusive), read through partition pruning."""
-    p = Pipeline(spark, source_dir)
+    p = ExportModels(spark, source_dir)
     path = p.path("fact_campaign_performance")
     fact_store.write_fact(p.fact(), path)
     return fact_store.load_fact(spark, path, dt.date(2026, 3, 1), dt.date(2026, 3, 31))
 
 
 def clean_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Pipeline(spark, source_dir).clean
+    return ExportModels(spark, source_dir).clean
 
 
 def row_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return campaigns.row_kpis(Pipeline(spark, source_dir).clean)
+    return campaigns.row_kpis(ExportModels(spark, source_dir).clean)
 
 
 def fact_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.fact_daily_totals(Pipeline(spark, source_dir).fact())
+    return quality.fact_daily_totals(ExportModels(spark, source_dir).fact())
 
 
 def staging_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = Pipeline(spark, source_dir).models
+    m = ExportModels(spark, source_dir).models
     return quality.staging_daily_totals(m["stg_events"], m["stg_sessions"], m["stg_purchases"])
 
 
 def channel_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
-    return campaigns.channel_baseline(Pipeline(spark, source_dir).clean)
+    return campaigns.channel_baseline(ExportModels(spark, source_dir).clean)
 
 
 def campaign_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
-    return campaigns.campaign_baseline(Pipeline(spark, source_dir).clean)
+    return campaigns.campaign_baseline(ExportModels(spark, source_dir).clean)
 
 
 def top_channels(spark: SparkSession, source_dir: str) -> DataFrame:
-    return campaigns.top_channels(campaigns.channel_baseline(Pipeline(spark, source_dir).clean))
+    return campaigns.top_channels(campaigns.channel_baseline(ExportModels(spark, source_dir).clean))
 
 
 def channel_leaderboard_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw events to the written fact to the channel leaderboard CSV."""
-    p = Pipeline(spark, source_dir)
+    p = ExportModels(spark, source_dir)
     fact = write_and_load_fact(p)
     board = campaigns.channel_baseline(campaigns.clean_fact(fact)).orderBy(
         F.desc_nulls_last("revenue"), F.asc("channel")
@@ -177,7 +177,7 @@ def channel_leaderboard_report(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def campaign_leaderboard_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = Pipeline(spark, source_dir)
+    p = ExportModels(spark, source_dir)
     fact = write_and_load_fact(p)
     board = campaigns.campaign_baseline(campaigns.clean_fact(fact)).orderBy(
         F.desc_nulls_last("revenue"), F.asc("channel"), F.asc("campaign")
@@ -191,23 +191,23 @@ def campaign_leaderboard_report(spark: SparkSession, source_dir: str) -> DataFra
 
 def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact profile of the fact; the fact is checkpointed since the profile reads it four times."""
-    return quality.profile_columns(Pipeline(spark, source_dir).fact().checkpoint())
+    return quality.profile_columns(ExportModels(spark, source_dir).fact().checkpoint())
 
 
 def profile_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.profile_date_range(Pipeline(spark, source_dir).fact())
+    return quality.profile_date_range(ExportModels(spark, source_dir).fact())
 
 
 def profile_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.profile_nulls(Pipeline(spark, source_dir).fact())
+    return quality.profile_nulls(ExportModels(spark, source_dir).fact())
 
 
 def approx_profile_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.approx_profile_quartiles(Pipeline(spark, source_dir).fact())
+    return quality.approx_profile_quartiles(ExportModels(spark, source_dir).fact())
 
 
 def check_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = Pipeline(spark, source_dir)
+    p = ExportModels(spark, source_dir)
     m = p.models
     return quality.check_reconciliation(
         quality.fact_daily_totals(p.fact()),
@@ -216,83 +216,83 @@ def check_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_kpi_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_kpi_bounds(Pipeline(spark, source_dir).fact())
+    return quality.check_kpi_bounds(ExportModels(spark, source_dir).fact())
 
 
 def check_negative_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_negative_metrics(Pipeline(spark, source_dir).fact())
+    return quality.check_negative_metrics(ExportModels(spark, source_dir).fact())
 
 
 def check_multiday_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_multiday_transactions(Pipeline(spark, source_dir).models["stg_purchases"])
+    return quality.check_multiday_transactions(ExportModels(spark, source_dir).models["stg_purchases"])
 
 
 def check_channel_labels(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_channel_labels(Pipeline(spark, source_dir).fact())
+    return quality.check_channel_labels(ExportModels(spark, source_dir).fact())
 
 
 def check_conversions_vs_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_conversions_vs_sessions(Pipeline(spark, source_dir).fact())
+    return quality.check_conversions_vs_sessions(ExportModels(spark, source_dir).fact())
 
 
 def check_fact_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = Pipeline(spark, source_dir)
+    p = ExportModels(spark, source_dir)
     return quality.check_fact_completeness(p.models["stg_events"], p.fact())
 
 
 def check_customer_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_customer_nulls(Pipeline(spark, source_dir).customers())
+    return quality.check_customer_nulls(ExportModels(spark, source_dir).customers())
 
 
 def check_rfm_sanity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_rfm_sanity(Pipeline(spark, source_dir).customers())
+    return quality.check_rfm_sanity(ExportModels(spark, source_dir).customers())
 
 
 def check_touch_readiness(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_touch_readiness(Pipeline(spark, source_dir).models["stg_traffic_touches"])
+    return quality.check_touch_readiness(ExportModels(spark, source_dir).models["stg_traffic_touches"])
 
 
 def raw_duplicate_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = Pipeline(spark, source_dir)
+    p = ExportModels(spark, source_dir)
     return quality.raw_duplicate_audit({"web_events": p.raw, "intraday_events": p.intraday_raw})
 
 
 def late_event_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.late_event_audit(Pipeline(spark, source_dir).raw)
+    return quality.late_event_audit(ExportModels(spark, source_dir).raw)
 
 
 # --- customers ---------------------------------------------------------------------
 
 
 def user_activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.user_activity(Pipeline(spark, source_dir).models["stg_sessions"])
+    return customers.user_activity(ExportModels(spark, source_dir).models["stg_sessions"])
 
 
 def user_event_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.user_event_totals(Pipeline(spark, source_dir).models["stg_events"])
+    return customers.user_event_totals(ExportModels(spark, source_dir).models["stg_events"])
 
 
 def user_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.user_purchases(Pipeline(spark, source_dir).models["stg_purchases"])
+    return customers.user_purchases(ExportModels(spark, source_dir).models["stg_purchases"])
 
 
 def user_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.user_attributes(Pipeline(spark, source_dir).models["stg_events"])
+    return customers.user_attributes(ExportModels(spark, source_dir).models["stg_events"])
 
 
 def customer_dimension_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim = Pipeline(spark, source_dir, as_of=DEFAULT_AS_OF).customers()
+    dim = ExportModels(spark, source_dir, as_of=DEFAULT_AS_OF).customers()
     dim.createOrReplaceTempView("dim_customers")
     return dim
 
 
 def customer_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Pipeline(spark, source_dir).customer_load()
+    return ExportModels(spark, source_dir).customer_load()
 
 
 def coerce_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the fact as text, read it back and convert it to typed columns."""
-    p = Pipeline(spark, source_dir)
+    p = ExportModels(spark, source_dir)
     path = p.path("reports", "fact_as_text")
     export_csv(p.fact(), path)
     text = read_report_text(spark, path)
@@ -312,9 +312,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def label_variant_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Label texts that differ only by case, spaces or accents, with rows and users per variant."""
-    return quality.label_variant_audit(Pipeline(spark, source_dir).models["stg_events"])
+    return quality.label_variant_audit(ExportModels(spark, source_dir).models["stg_events"])
 
 
 def purchase_currency_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Purchase lines, transactions and revenue per stored currency text."""
-    return quality.purchase_currency_audit(Pipeline(spark, source_dir).models["stg_purchases"])
+    return quality.purchase_currency_audit(ExportModels(spark, source_dir).models["stg_purchases"])

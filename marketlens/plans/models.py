@@ -1,6 +1,6 @@
 """Assembly of the lazy models from a folder of exports.
 
-A ``Pipeline`` binds a session to an input folder and hands out the staging
+An ``ExportModels`` binds a session to an input folder and hands out the staging
 models, the fact and the customer dimension as lazy DataFrames. Nothing is
 computed until a job writes or returns a result.
 """
@@ -21,7 +21,7 @@ from marketlens.sources.events import read_events, read_launch_calendar
 DEFAULT_AS_OF = dt.date(2026, 4, 27)
 
 
-class Pipeline:
+class ExportModels:
     """Lazy models over ``<source_dir>/web_events.parquet`` and friends."""
 
     def __init__(

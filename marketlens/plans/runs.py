@@ -17,7 +17,7 @@ from marketlens.operators import approx, attribution, campaigns, customers, lift
 from marketlens.functions.params import export_date
 from marketlens.plans import analysis
 from marketlens.plans.jobs import refresh_fact
-from marketlens.plans.pipeline import Pipeline
+from marketlens.plans.models import ExportModels
 from marketlens.session import path_exists, remove_run_scoped_dir, run_scoped_dir
 from marketlens.sources import fact_store, intraday
 from marketlens.sources.reports import export_csv
@@ -27,11 +27,11 @@ from marketlens.streaming import incremental
 COUNT_SCHEMA = T.StructType([T.StructField("object", T.StringType()), T.StructField("rows", T.LongType())])
 
 
-def fact_path(p: Pipeline) -> str:
+def fact_path(p: ExportModels) -> str:
     return p.path("fact_campaign_performance")
 
 
-def materialised_models(p: Pipeline) -> dict[str, DataFrame]:
+def materialised_models(p: ExportModels) -> dict[str, DataFrame]:
     """Staging models with sessions and purchase lines written once to the shared folder.
 
     The session rollup shuffles every event; the fact, the customer activity
@@ -50,7 +50,7 @@ def materialised_models(p: Pipeline) -> dict[str, DataFrame]:
     return models
 
 
-def build_models(p: Pipeline) -> dict[str, DataFrame]:
+def build_models(p: ExportModels) -> dict[str, DataFrame]:
     """Register the staging views, replace the fact table, register the customer view."""
     models = materialised_models(p)
     fact_store.write_fact(campaigns.build_fact(models), fact_path(p))
@@ -61,7 +61,7 @@ def build_models(p: Pipeline) -> dict[str, DataFrame]:
 
 def model_build_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw events to the staging views, the written fact and the customer view, with row counts."""
-    p = Pipeline(spark, source_dir)
+    p = ExportModels(spark, source_dir)
     models = build_models(p)
     fact = fact_store.load_fact(spark, fact_path(p))
     counted = [
@@ -143,7 +143,7 @@ def check_suite(
 
 def sanity_check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the models, then run every check and report its counts."""
-    p = Pipeline(spark, source_dir)
+    p = ExportModels(spark, source_dir)
     models = build_models(p)
     fact = fact_store.load_fact(spark, fact_path(p))
     return check_suite(spark, models, fact, models["dim_customers"], p.path("checks"))
@@ -160,7 +160,7 @@ def _count_report(spark: SparkSession, path: str) -> int:
 
 def marketing_analysis_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """From the written fact and customer table to all nine reports; rows per report."""
-    p = Pipeline(spark, source_dir)
+    p = ExportModels(spark, source_dir)
     models = build_models(p)
     fact = fact_store.load_fact(spark, fact_path(p))
     clean = campaigns.clean_fact(fact).checkpoint()
@@ -202,13 +202,13 @@ def marketing_analysis_run(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- intraday merge and nightly refresh -------------------------------------------
 
 
-def merged_path(p: Pipeline) -> str:
+def merged_path(p: ExportModels) -> str:
     return p.path("merged_events")
 
 
 def intraday_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fold intraday rows of dates without a daily export into the events; rows per date text."""
-    p = Pipeline(spark, source_dir)
+    p = ExportModels(spark, source_dir)
     target = merged_path(p)
     intraday.write_merged(p.raw, p.intraday_raw, target)
     return intraday.merge_summary(intraday.read_merged(spark, target, with_origin=True))
@@ -245,11 +245,11 @@ def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     the new rows cannot change; only the affected date partitions are replaced.
     Returns the fact table read back in full.
     """
-    p = Pipeline(spark, source_dir)
+    p = ExportModels(spark, source_dir)
     target = merged_path(p)
     intraday.write_merged(p.raw, p.intraday_raw, target)
     merged_all = intraday.read_merged(spark, target, with_origin=True)
-    merged = Pipeline(spark, source_dir, events_path=target)
+    merged = ExportModels(spark, source_dir, events_path=target)
     path = p.path("fact_nightly")
     if not path_exists(spark, path):
         # First run: the table as the daily export alone built it.
@@ -269,17 +269,17 @@ def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_channel_reach(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.approx_channel_reach(Pipeline(spark, source_dir).models["stg_events"])
+    return approx.approx_channel_reach(ExportModels(spark, source_dir).models["stg_events"])
 
 
 def approx_session_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.approx_session_duration_quantiles(Pipeline(spark, source_dir).models["stg_sessions"])
+    return approx.approx_session_duration_quantiles(ExportModels(spark, source_dir).models["stg_sessions"])
 
 
 # --- streaming ------------------------------------------------------------------
 
 
-def _stream(p: Pipeline, name: str, builders: incremental.PartialBuilders) -> incremental.IncrementalStore:
+def _stream(p: ExportModels, name: str, builders: incremental.PartialBuilders) -> incremental.IncrementalStore:
     """Land the merged events once as arriving files, then process whatever is new."""
     landing = p.path("landing", "events")
     incremental.land_events(intraday.merged_events(p.raw, p.intraday_raw), landing)
@@ -290,17 +290,17 @@ def _stream(p: Pipeline, name: str, builders: incremental.PartialBuilders) -> in
 
 def stream_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sessions maintained by a stream over the merged events."""
-    store = _stream(Pipeline(spark, source_dir), "sessions", incremental.SESSION_BUILDERS)
+    store = _stream(ExportModels(spark, source_dir), "sessions", incremental.SESSION_BUILDERS)
     return incremental.current_sessions(store)
 
 
 def stream_customer_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-user session, event, purchase and revenue totals maintained by a stream."""
-    store = _stream(Pipeline(spark, source_dir), "customer_totals", incremental.CUSTOMER_BUILDERS)
+    store = _stream(ExportModels(spark, source_dir), "customer_totals", incremental.CUSTOMER_BUILDERS)
     return incremental.current_customer_totals(store)
 
 
 def stream_campaign_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The null-safe campaign fact maintained by a stream, late rows included."""
-    store = _stream(Pipeline(spark, source_dir), "campaign_fact", incremental.FACT_BUILDERS)
+    store = _stream(ExportModels(spark, source_dir), "campaign_fact", incremental.FACT_BUILDERS)
     return incremental.current_fact(store)

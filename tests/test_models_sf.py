@@ -109,9 +109,9 @@ def test_top_attribution_order(spark, sf_medium):
 
 @pytest.fixture(scope="module")
 def assigned(spark, sf_medium):
-    from marketlens.plans.pipeline import Pipeline
+    from marketlens.plans.models import ExportModels
 
-    return analysis.clustered(Pipeline(spark, sf_medium)).toPandas()
+    return analysis.clustered(ExportModels(spark, sf_medium)).toPandas()
 
 
 def test_kmeans_is_a_converged_clustering(assigned):

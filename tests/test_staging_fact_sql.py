@@ -5,13 +5,13 @@ from __future__ import annotations
 import pytest
 
 from marketlens.operators import campaigns
-from marketlens.plans.pipeline import Pipeline
+from marketlens.plans.models import ExportModels
 from tests.helpers import assert_matches_sql
 
 
 @pytest.fixture(scope="module")
 def pipe(spark, sf_medium):
-    return Pipeline(spark, sf_medium)
+    return ExportModels(spark, sf_medium)
 
 
 @pytest.mark.parametrize(

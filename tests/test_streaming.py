@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import campaigns, customers, staging
 from marketlens.plans import runs
-from marketlens.plans.pipeline import Pipeline
+from marketlens.plans.models import ExportModels
 from marketlens.sources import intraday
 from marketlens.sources.schemas import FACT_COLUMNS
 from marketlens.streaming import incremental
@@ -45,7 +45,7 @@ def test_stream_sessions_and_fact_equal_batch(spark, sf_medium):
 
 def test_stream_customer_totals_equal_batch(spark, sf_medium):
     got = runs.stream_customer_totals(spark, sf_medium)
-    p = Pipeline(spark, sf_medium)
+    p = ExportModels(spark, sf_medium)
     merged = intraday.merged_events(p.raw, p.intraday_raw).drop("origin")
     models = {
         "stg_events": staging.stg_events(merged),
@@ -59,7 +59,7 @@ def test_stream_customer_totals_equal_batch(spark, sf_medium):
 
 
 def test_waves_and_restart(spark, sf_small):
-    p = Pipeline(spark, sf_small)
+    p = ExportModels(spark, sf_small)
     events = p.raw
     root = tempfile.mkdtemp(prefix="stream-test-")
     landing = os.path.join(root, "landing")
@@ -89,7 +89,7 @@ def test_waves_and_restart(spark, sf_small):
 def test_stop_midway_then_restart(spark, sf_small):
     import pytest
 
-    events = Pipeline(spark, sf_small).raw
+    events = ExportModels(spark, sf_small).raw
     root = tempfile.mkdtemp(prefix="stream-stop-")
     landing = os.path.join(root, "landing")
     incremental.land_events(events, landing, files=4)
