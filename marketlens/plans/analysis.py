@@ -32,17 +32,12 @@ class Launch:
     period: str
 
 
-def launches(p: ExportModels) -> list[Launch]:
-    """The launch calendar, a small fixed planning table, in launch order."""
-    rows = p.launch_calendar.orderBy("launch_id").collect()
-    return [
-        Launch(r.launch_id, r.treated_field, r.treated_value, r.launch_date, r.outcome, r.period)
-        for r in rows
-    ]
-
-
 def default_launch(p: ExportModels) -> Launch:
-    return launches(p)[0]
+    """The calendar's first launch (lowest id), the one the single-launch jobs evaluate."""
+    r = p.launch_calendar.orderBy("launch_id").first()
+    if r is None:
+        raise ValueError("the launch calendar is empty")
+    return Launch(r.launch_id, r.treated_field, r.treated_value, r.launch_date, r.outcome, r.period)
 
 
 def _clean(p: ExportModels) -> DataFrame:

@@ -8,6 +8,7 @@ import os
 
 import duckdb
 
+from marketlens.operators import lift, regression
 from marketlens.plans.reference_sql import reference_sql
 
 TABLES = ["web_events", "intraday_events", "launch_calendar"]
@@ -69,3 +70,17 @@ def assert_matches_sql(df, sf_dir: str, name: str, ordered: bool = False) -> Non
     cols, expected = duck_rows(sf_dir, name)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
     same_rows([tuple(r) for r in df.collect()], expected, ordered=ordered)
+
+
+def lift_per_launch(clean, calendar_rows) -> dict:
+    """One lift regression per calendar row, keyed by (launch_id, term); an
+    unidentified or invalid launch gives one all-NULL row keyed by None."""
+    out = {}
+    for launch_id, field, value, launch, outcome, period in calendar_rows:
+        try:
+            panel = lift.did_panel(clean, field, value, launch, outcome, period)
+            for r in lift.did_regression_rows(panel, outcome):
+                out[(launch_id, r[0])] = r[1:]
+        except (regression.DesignError, ValueError):
+            out[(launch_id, None)] = (None,) * 6
+    return out

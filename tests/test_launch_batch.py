@@ -6,7 +6,8 @@ import datetime as dt
 
 import pytest
 
-from marketlens.operators import lift, regression
+from marketlens.operators import lift
+from tests.helpers import lift_per_launch
 
 FACT = "event_date date, channel string, campaign string, conversions bigint, revenue double"
 CALENDAR = (
@@ -42,23 +43,11 @@ def _calendar_rows():
     ]
 
 
-def _one_by_one(clean, calendar_rows):
-    out = {}
-    for launch_id, field, value, launch, outcome, period in calendar_rows:
-        try:
-            panel = lift.did_panel(clean, field, value, launch, outcome, period)
-            for r in lift.did_regression_rows(panel, outcome):
-                out[(launch_id, r[0])] = r[1:]
-        except (regression.DesignError, ValueError):
-            out[(launch_id, None)] = (None,) * 6
-    return out
-
-
 def test_batch_matches_one_regression_per_launch(spark):
     clean = spark.createDataFrame(_fact_rows(), FACT).repartition(3)
     calendar = spark.createDataFrame(_calendar_rows(), CALENDAR)
     got = {(r.launch_id, r.variable): tuple(r)[2:] for r in lift.did_launch_batch(clean, calendar).collect()}
-    expected = _one_by_one(clean, _calendar_rows())
+    expected = lift_per_launch(clean, _calendar_rows())
     assert set(got) == set(expected)
     for key, want in expected.items():
         for a, b in zip(got[key], want):
