@@ -280,11 +280,13 @@ def approx_session_duration_quantiles(spark: SparkSession, source_dir: str) -> D
 
 
 def _stream(p: ExportModels, name: str, builders: incremental.PartialBuilders) -> incremental.IncrementalStore:
-    """Land the merged events once as arriving files, then process whatever is new."""
+    """Land the merged events once as arriving files, process whatever is new,
+    and compact the partials once enough batches have piled up."""
     landing = p.path("landing", "events")
     incremental.land_events(intraday.merged_events(p.raw, p.intraday_raw), landing)
     store = incremental.IncrementalStore(p.spark, p.path("stream", name), builders)
     store.run(landing, max_files_per_trigger=2)
+    store.compact()
     return store
 
 

@@ -8,7 +8,10 @@ files each batch id covered, and a replayed batch overwrites its own folder,
 so a stop and restart neither loses nor double-counts an event.
 
 The current tables are read by merging all partials: sums add, minima and
-maxima combine, distinct keys are counted once. Because sessions are merged
+maxima combine, distinct keys are counted once. Compaction folds the batch
+folders up to some id into one snapshot at the same partial grain, so a read
+takes the newest complete snapshot plus only the later batches and its cost
+stops growing with the number of micro-batches. Because sessions are merged
 before they are dated and labelled, a late event for an earlier session moves
 that session's start or labels and so updates earlier fact dates too.
 """
@@ -24,7 +27,7 @@ from pyspark.sql import types as T
 from marketlens.functions.columns import MONEY_DECIMAL
 from marketlens.functions.params import export_date
 from marketlens.operators import campaigns, staging
-from marketlens.session import path_exists
+from marketlens.session import list_subfolders, path_exists
 from marketlens.sources.schemas import FACT_COLUMNS, GRAIN, RAW_EVENT_COLUMNS, RAW_EVENT_SCHEMA
 
 LABEL_FIELDS = ["source", "medium", "campaign", "device_category", "country"]
@@ -116,6 +119,47 @@ def user_partials(raw: DataFrame) -> DataFrame:
     )
 
 
+# --- combining partials of one kind (compaction) ----------------------------------------
+
+
+def combine_session_partials(partials: DataFrame) -> DataFrame:
+    """Session partials of many batches as one partial per session."""
+    return partials.groupBy(*staging.SESSION_KEY).agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.sum("events").alias("events"),
+        F.sum("pageviews").alias("pageviews"),
+        F.sum("purchases").alias("purchases"),
+        *[F.min(f"first_{c}").alias(f"first_{c}") for c in LABEL_FIELDS],
+    )
+
+
+def combine_event_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy(*GRAIN).agg(
+        F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks")
+    )
+
+
+def combine_transaction_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy(*GRAIN, "transaction_id", "incl_key").agg(
+        F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines")
+    )
+
+
+def combine_user_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("user_pseudo_id", "transaction_id", "is_txn").agg(
+        F.sum("events").alias("events"), F.sum("revenue").alias("revenue")
+    ).select("user_pseudo_id", "events", "transaction_id", "revenue", "is_txn")
+
+
+COMBINERS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "sessions": combine_session_partials,
+    "events": combine_event_partials,
+    "transactions": combine_transaction_partials,
+    "users": combine_user_partials,
+}
+
+
 # --- merges over all partials --------------------------------------------------------
 
 
@@ -157,8 +201,10 @@ PartialBuilders = dict[str, Callable[[DataFrame], DataFrame]]
 class IncrementalStore:
     """Partial aggregates of a stream of event files, one folder per micro-batch.
 
-    ``root`` holds ``checkpoint/`` (stream progress) and ``partials/<name>/``
-    (one ``batch=<id>`` folder per micro-batch).
+    ``root`` holds ``checkpoint/`` (stream progress), ``partials/<name>/``
+    (one ``batch=<id>`` folder per micro-batch) and ``compacted/<name>/``
+    (``upto=<id>`` snapshots, each equal to all batches up to that id).
+    Compaction runs between stream runs, not during one.
     """
 
     def __init__(self, spark: SparkSession, root: str, builders: PartialBuilders) -> None:
@@ -169,6 +215,9 @@ class IncrementalStore:
     def partial_path(self, name: str) -> str:
         return f"{self.root}/partials/{name}"
 
+    def snapshot_path(self, name: str, upto: int) -> str:
+        return f"{self.root}/compacted/{name}/upto={upto}"
+
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         raw = batch.select(*RAW_EVENT_COLUMNS)
         for name, build in self.builders.items():
@@ -190,12 +239,80 @@ class IncrementalStore:
         )
         query.awaitTermination()
 
-    def partials(self, name: str) -> DataFrame:
-        """Every batch folder of ``name``."""
+    def batch_ids(self, name: str) -> list[int]:
+        """Ids of the batch folders written for ``name``."""
+        return sorted(_ids(list_subfolders(self.spark, self.partial_path(name)), "batch="))
+
+    def snapshot_id(self, name: str) -> int | None:
+        """The highest batch id covered by a complete snapshot, if any.
+
+        A snapshot counts only once its write has committed (``_SUCCESS``), so
+        an interrupted compaction is ignored and later redone.
+        """
+        base = f"{self.root}/compacted/{name}"
+        done = [
+            i
+            for i in _ids(list_subfolders(self.spark, base), "upto=")
+            if path_exists(self.spark, f"{self.snapshot_path(name, i)}/_SUCCESS")
+        ]
+        return max(done) if done else None
+
+    def _batches(self, name: str, after: int | None, upto: int | None = None) -> DataFrame | None:
         path = self.partial_path(name)
-        if not path_exists(self.spark, path):
+        ids = [i for i in self.batch_ids(name) if (after is None or i > after) and (upto is None or i <= upto)]
+        if not ids:
+            return None
+        batches = self.spark.read.option("basePath", path).parquet(f"{path}/*")
+        if after is not None:
+            batches = batches.where(F.col("batch") > after)
+        if upto is not None:
+            batches = batches.where(F.col("batch") <= upto)
+        return batches.drop("batch")
+
+    def partials(self, name: str, upto: int | None = None) -> DataFrame:
+        """The newest complete snapshot (at or below ``upto``) and the batch folders after it."""
+        snap = self.snapshot_id(name)
+        if snap is not None and upto is not None and snap > upto:
+            snap = None
+        parts = []
+        if snap is not None:
+            parts.append(self.spark.read.parquet(self.snapshot_path(name, snap)))
+        batches = self._batches(name, snap, upto)
+        if batches is not None:
+            parts.append(batches)
+        if not parts:
             return self.builders[name](self.spark.createDataFrame([], RAW_EVENT_SCHEMA))
-        return self.spark.read.option("basePath", path).parquet(f"{path}/*").drop("batch")
+        out = parts[0]
+        for extra in parts[1:]:
+            out = out.unionByName(extra)
+        return out
+
+    def compact(self, min_batches: int = 8) -> dict[str, int]:
+        """Fold the partials of each kind into a new snapshot once at least
+        ``min_batches`` batch folders lie beyond the newest snapshot.
+
+        Returns the batch id each new snapshot covers. Earlier folders stay in
+        place; reads simply stop opening them.
+        """
+        written = {}
+        for name in self.builders:
+            snap = self.snapshot_id(name)
+            pending = [i for i in self.batch_ids(name) if snap is None or i > snap]
+            if len(pending) < max(min_batches, 1):
+                continue
+            upto = max(pending)
+            combined = COMBINERS[name](self.partials(name, upto))
+            combined.write.mode("overwrite").parquet(self.snapshot_path(name, upto))
+            written[name] = upto
+        return written
+
+
+def _ids(folders: list[str], prefix: str) -> list[int]:
+    out = []
+    for f in folders:
+        if f.startswith(prefix) and f[len(prefix) :].isdigit():
+            out.append(int(f[len(prefix) :]))
+    return out
 
 
 def land_events(events: DataFrame, landing: str, files: int = 6) -> None:

@@ -114,3 +114,63 @@ def test_stop_midway_then_restart(spark, sf_small):
         null_safe=True,
     )
     same_rows([tuple(r) for r in incremental.current_fact(store).collect()], [tuple(r) for r in expected.collect()])
+
+
+def _batch_fact(events):
+    return campaigns.build_fact(
+        {"stg_events": staging.stg_events(events), "stg_sessions": staging.stg_sessions(events),
+         "stg_purchases": staging.stg_purchases(events)},
+        null_safe=True,
+    )
+
+
+def test_compaction_keeps_every_merged_table(spark, sf_small):
+    events = ExportModels(spark, sf_small).raw
+    root = tempfile.mkdtemp(prefix="stream-compact-")
+    landing = os.path.join(root, "landing")
+    builders = {**incremental.FACT_BUILDERS, **incremental.CUSTOMER_BUILDERS}
+    first = events.where(F.col("event_timestamp") % 2 == 0)
+    incremental.land_events(first, os.path.join(landing, "wave=1"), files=4)
+    store = incremental.IncrementalStore(spark, os.path.join(root, "state"), builders)
+    store.run(landing, max_files_per_trigger=1)
+    assert store.compact(min_batches=5) == {}
+    assert store.compact(min_batches=2) == {name: 3 for name in builders}
+    assert store.compact(min_batches=1) == {}
+    same_rows([tuple(r) for r in incremental.current_fact(store).collect()],
+              [tuple(r) for r in _batch_fact(first).collect()])
+
+    # A later wave lands on top of the snapshot: the read is snapshot plus new batches.
+    incremental.land_events(events.where(F.col("event_timestamp") % 2 != 0), os.path.join(landing, "wave=2"), files=2)
+    store.run(landing, max_files_per_trigger=1)
+    assert store.batch_ids("sessions") == [0, 1, 2, 3, 4, 5]
+    same_rows([tuple(r) for r in incremental.current_fact(store).collect()],
+              [tuple(r) for r in _batch_fact(events).collect()])
+    assert store.compact(min_batches=2) == {name: 5 for name in builders}
+    same_rows([tuple(r) for r in incremental.current_fact(store).collect()],
+              [tuple(r) for r in _batch_fact(events).collect()])
+    same_rows([tuple(r) for r in incremental.current_sessions(store).collect()],
+              [tuple(r) for r in staging.stg_sessions(events).collect()])
+    totals = customers.build_customers(
+        {"stg_events": staging.stg_events(events), "stg_sessions": staging.stg_sessions(events),
+         "stg_purchases": staging.stg_purchases(events)}
+    ).select("user_pseudo_id", "sessions_count", "total_events", "purchases_count", "total_revenue")
+    same_rows([tuple(r) for r in incremental.current_customer_totals(store).collect()],
+              [tuple(r) for r in totals.collect()])
+
+
+def test_unfinished_snapshot_is_ignored(spark, sf_small):
+    events = ExportModels(spark, sf_small).raw
+    root = tempfile.mkdtemp(prefix="stream-compact-stop-")
+    landing = os.path.join(root, "landing")
+    incremental.land_events(events, landing, files=3)
+    store = incremental.IncrementalStore(spark, os.path.join(root, "state"), incremental.FACT_BUILDERS)
+    store.run(landing, max_files_per_trigger=1)
+    # An interrupted compaction leaves a snapshot folder without its commit marker.
+    os.makedirs(store.snapshot_path("sessions", 2).replace("file:", ""))
+    assert store.snapshot_id("sessions") is None
+    same_rows([tuple(r) for r in incremental.current_fact(store).collect()],
+              [tuple(r) for r in _batch_fact(events).collect()])
+    assert store.compact(min_batches=1)["sessions"] == 2
+    assert store.snapshot_id("sessions") == 2
+    same_rows([tuple(r) for r in incremental.current_fact(store).collect()],
+              [tuple(r) for r in _batch_fact(events).collect()])
