@@ -15,6 +15,8 @@ already aggregated, so the final shuffle moves only grain-level rows.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -127,7 +129,7 @@ def campaign_fact(
     ).select(*FACT_COLUMNS)
 
 
-def build_fact(models: dict[str, DataFrame], null_safe: bool = False) -> DataFrame:
+def build_fact(models: Mapping[str, DataFrame], null_safe: bool = False) -> DataFrame:
     """The fact from the staging models ``stg_events``, ``stg_sessions``, ``stg_purchases``."""
     return campaign_fact(
         daily_event_metrics(models["stg_events"]),

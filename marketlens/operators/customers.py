@@ -8,6 +8,8 @@ crawler that owns a tenth of all events is only a hot key during the
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import datetime as dt
 
 from pyspark.sql import DataFrame
@@ -98,7 +100,7 @@ def dim_customers(
     )
 
 
-def build_customers(models: dict[str, DataFrame], as_of=None) -> DataFrame:
+def build_customers(models: Mapping[str, DataFrame], as_of=None) -> DataFrame:
     """The dimension from the staging models."""
     return dim_customers(
         models["stg_events"], models["stg_sessions"], models["stg_purchases"], as_of

@@ -8,6 +8,7 @@ computed until a job writes or returns a result.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,29 @@ from marketlens.sources.events import read_events, read_launch_calendar
 DEFAULT_AS_OF = dt.date(2026, 4, 27)
 
 
+class LazyModels(Mapping):
+    """Named DataFrames built on first access, then reused.
+
+    Building a plan costs round trips to the JVM per column expression, so a
+    job pays only for the models it reads.
+    """
+
+    def __init__(self, builders: dict[str, Callable[[], DataFrame]]) -> None:
+        self._builders = builders
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
 class ExportModels:
     """Lazy models over ``<source_dir>/web_events.parquet`` and friends."""
 
@@ -54,13 +78,15 @@ class ExportModels:
         return read_launch_calendar(self.spark, f"{self.source_dir}/launch_calendar.parquet")
 
     @cached_property
-    def models(self) -> dict[str, DataFrame]:
-        return {
-            "stg_events": staging.stg_events(self.raw),
-            "stg_sessions": staging.stg_sessions(self.raw),
-            "stg_purchases": staging.stg_purchases(self.raw),
-            "stg_traffic_touches": staging.stg_traffic_touches(self.raw),
-        }
+    def models(self) -> LazyModels:
+        return LazyModels(
+            {
+                "stg_events": lambda: staging.stg_events(self.raw),
+                "stg_sessions": lambda: staging.stg_sessions(self.raw),
+                "stg_purchases": lambda: staging.stg_purchases(self.raw),
+                "stg_traffic_touches": lambda: staging.stg_traffic_touches(self.raw),
+            }
+        )
 
     def fact(self, null_safe: bool = False) -> DataFrame:
         return campaigns.build_fact(self.models, null_safe=null_safe)
