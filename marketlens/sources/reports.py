@@ -29,7 +29,9 @@ def read_report_text(spark: SparkSession, path: str) -> DataFrame:
     """A written report with every column as text, as a downstream reader sees it.
 
     A quoted empty field reads as empty text and an unquoted empty field as
-    NULL, so blank labels and missing labels stay apart.
+    NULL, so blank labels and missing labels stay apart. Quoted text may span
+    lines, so each file is parsed whole by one task; per-user reports are
+    written one file per task, which keeps those files task-sized.
     """
     return (
         spark.read.option("header", True)
@@ -38,6 +40,7 @@ def read_report_text(spark: SparkSession, path: str) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("inferSchema", False)
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
