@@ -74,16 +74,17 @@ def tokens(page: str) -> Iterator[Token]:
         tag, names = found[3].lower(), found[4]
         if found[2]:
             depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag), len(open_tags))
+            excluded = open_tags[min(depth, len(open_tags) - 1)][1]
             del open_tags[depth:]
-            yield Token(f"/{tag}", "", *open_tags[-1][1:])
+            yield Token(f"/{tag}", "", excluded, open_tags[-1][2])
             continue
         if open_tags[-1][0] == "p" and tag not in INLINE or open_tags[-1][0] == tag in SIBLINGS:
             open_tags.pop()
         _, excluded, labelled = open_tags[-1]
-        yield Token(tag, "", excluded, labelled)
         marked = tag in EXCLUDED and not (tag == "header" and labelled)
         if names and tag not in ("html", "body"):
             marked = marked or any(EXCLUDED_NAMES.search("".join(n)) for n in NAMES.findall(names))
+        yield Token(tag, "", excluded or bool(marked), labelled)
         if tag not in VOID and (marked or tag not in INLINE) and not names.endswith("/"):
             open_tags.append((tag, excluded or marked, labelled or tag in LABELLED))
     if at < len(page):
