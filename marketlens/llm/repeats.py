@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,11 +112,12 @@ def _cut(texts: list[bytes], length: int) -> Iterator[list[tuple[int, int, bytes
 def find_repeats(texts: DataFrame, length: int) -> DataFrame:
     """(key, start, stop) of repeated byte ranges in `texts` (key, text), whose texts all differ.
 
-    1. Windows are grouped by an anchor. Groups whose anchor occurs only once can hold no
-       repetition and stay behind as a few numbers.
-    2. The text around each other anchor goes to the shard of the anchor's hash, where all
-       possible partners of its windows are.
-    3. Each shard merges its segments, aligned at their anchors, and returns the ranges.
+    1. Windows are grouped by an anchor; each group is a segment of text, known by a hash.
+       Anchors that occur only once can hold no repetition.
+    2. Equal segments are repeated as a whole. One of them stands for all from here on, so
+       a passage that many texts share does not fill a shard.
+    3. Segments with equal anchors but other text go to the shard of the anchor's hash,
+       which merges them, aligned at their anchors, and returns the repeated ranges.
     """
     width = length - GRAM + 1
 
@@ -124,12 +126,14 @@ def find_repeats(texts: DataFrame, length: int) -> DataFrame:
             for chunk in _cut(batch.column("text").to_pylist(), length):
                 sizes = np.array([len(piece) for _, _, piece in chunk])
                 ends = np.cumsum(sizes)
-                grams, place, first, last = anchors(np.frombuffer(b"".join(p for _, _, p in chunk), np.uint8), ends, length)
+                data = b"".join(piece for _, _, piece in chunk)
+                grams, place, first, last = anchors(np.frombuffer(data, np.uint8), ends, length)
+                bodies = [xxhash.xxh3_64_intdigest(data[a : b + length]) for a, b in zip(first.tolist(), last.tolist())]
                 owner = np.searchsorted(ends, first, "right")
                 start = first - (ends - sizes)[owner] + np.array([at for _, at, _ in chunk])[owner]
                 numbers = pa.array(np.array([n for n, _, _ in chunk])[owner])
                 packed = start << 32 | (last - first) << 16 | place - first
-                yield pa.RecordBatch.from_arrays([batch.column("key").take(numbers), pa.array(grams), pa.array(packed)], ["key", "gram", "packed"])
+                yield pa.RecordBatch.from_arrays([batch.column("key").take(numbers), pa.array(grams), pa.array(np.array(bodies, np.uint64).view(np.int64)), pa.array(packed)], ["key", "gram", "body", "packed"])
 
     def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,11 +175,18 @@ def find_repeats(texts: DataFrame, length: int) -> DataFrame:
             [table["key"].combine_chunks().take(pa.array(row)), pa.array(offset + start), pa.array(offset + stop - 1 + length)], ["key", "start", "stop"]
         )
 
-    found = texts.mapInArrow(find_anchors, "key binary, gram long, packed long")
-    times = F.count("*").over(Window.partitionBy("gram"))
-    shared = found.withColumn("times", times).where("times > 1").groupBy("key").agg(F.collect_list(F.struct("gram", "packed")).alias("found"))
-    segments = texts.join(shared, "key").select("key", "text", "found").mapInArrow(cut_segments, "key binary, gram long, packed long, segment binary")
-    return segments.repartition("gram").sortWithinPartitions("gram").mapInArrow(merge, "key binary, start long, stop long")
+    equal = Window.partitionBy("gram", "body")
+    found = (
+        texts.mapInArrow(find_anchors, "key binary, gram long, body long, packed long").repartition("gram")
+        .withColumn("copy", F.row_number().over(equal.orderBy("key", "packed"))).withColumn("copies", F.count("*").over(equal))
+        .withColumn("sharing", F.count("*").over(Window.partitionBy("gram")))
+    )
+    start = F.shiftright("packed", 32)
+    whole = found.where("copies > 1").select("key", start.alias("start"), (start + F.shiftright("packed", 16).bitwiseAND(0xFFFF) + length).alias("stop"))
+    open_segments = found.where("copy = 1 and sharing > copies").groupBy("key").agg(F.collect_list(F.struct("gram", "packed")).alias("found"))
+    segments = texts.join(open_segments, "key").select("key", "text", "found").mapInArrow(cut_segments, "key binary, gram long, packed long, segment binary")
+    merged = segments.repartition("gram").sortWithinPartitions("gram").mapInArrow(merge, "key binary, start long, stop long")
+    return merged.unionByName(whole)
 
 
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -195,16 +206,16 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     made = ["kept_text", "n_bytes", "n_removed", "n_spans"]
     text = F.coalesce("text", F.lit(""))
     rows = docs.drop(*made).withColumn("_key", F.unhex(F.md5(text)))
-    texts = rows.select(F.col("_key").alias("key"), text.cast("binary").alias("text")).groupBy("key").agg(F.first("text").alias("text"))
+    texts = rows.select(F.col("_key").alias("key"), text.cast("binary").alias("text")).where("key is not null").groupBy("key").agg(F.first("text").alias("text"))
     copies = rows.select("_key", F.octet_length(text).alias("stop")).where(F.col("stop") >= length).groupBy("_key").agg(F.count("*").alias("n"), F.first("stop").alias("stop"))
     whole = copies.where("n > 1").select(F.col("_key").alias("key"), F.lit(0).cast("long").alias("start"), F.col("stop").cast("long").alias("stop"))
     ranges = find_repeats(texts, length).unionByName(whole).groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("ranges"))
 
-    @F.arrow_udf("struct<kept_text: binary, n_removed: bigint, n_spans: bigint>")
+    @F.arrow_udf("struct<kept_text: binary, n_spans: bigint>")
     def remove(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        kept, removed, spans = [], [], []
+        kept, spans = [], []
         for text, found in zip(texts, ranges):
-            data, parts, at, count = text.as_py(), [], 0, 0
+            data, parts, at, count = text.as_py() or b"", [], 0, 0
             for start, stop in zip(*(found.values.field(i).to_pylist() for i in (0, 1))) if found.is_valid else ():
                 if start > at or not count:
                     parts.append(data[at:start])
@@ -212,13 +223,18 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                 at = max(at, stop)
             parts.append(data[at:])
             kept.append(b"".join(parts))
-            removed.append(len(data) - len(kept[-1]))
             spans.append(count)
-        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], ["kept_text", "n_removed", "n_spans"])
-
-    cleaned = texts.join(ranges, "key", "left").select(F.col("key").alias("_key"), F.octet_length("text").cast("long").alias("n_bytes"), remove("text", "ranges").alias("_made"))
+        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(spans, pa.int64())], ["kept_text", "n_spans"])
+
+    # The texts stay where the first shuffle put them; a text that goes as a whole is not sent to its copies.
+    n_bytes = F.octet_length("text").cast("long")
+    gone = F.coalesce(F.exists("ranges", lambda r: (r["start"] == 0) & (r["stop"] == n_bytes)), F.lit(False))
+    judged = texts.join(ranges, "key", "left").select(
+        F.col("key").alias("_key"), F.when(~gone, F.col("text")).alias("_text"), n_bytes.alias("n_bytes"), F.col("ranges").alias("_ranges")
+    )
     others = [c for c in docs.columns if c not in (*made, "text")]
-    return rows.drop("text").join(cleaned, "_key").select(*others, "_made.kept_text", "n_bytes", "_made.n_removed", "_made.n_spans")
+    found = rows.drop("text", "_text", "_ranges").join(judged, "_key").withColumn("_made", remove("_text", "_ranges"))
+    return found.select(*others, "_made.kept_text", "n_bytes", (F.col("n_bytes") - F.octet_length("_made.kept_text")).alias("n_removed"), "_made.n_spans")
 
 
 def drop_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
