@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 import struct
 from itertools import chain
 
@@ -18,9 +17,8 @@ from pyspark.sql import functions as F
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How a text is cut into pre-tokens, each of which is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPACE_RUN = re.compile(r" \s|\s ")
-#: Encoded chunks that a Python worker remembers before it starts afresh.
-CACHE_SIZE = 400_000
+#: Pre-tokens that a Python worker remembers before it starts afresh.
+CACHE_SIZE = 200_000
 #: sentencepiece works on characters: byte b becomes the character U+0100 + b.
 BYTE_CHARACTERS = {b: chr(0x100 + b) for b in range(256)}
 
@@ -75,39 +73,36 @@ def model_bytes(pieces: list[bytes]) -> bytes:
     return b"".join([*out, _field(2, trainer), _field(3, normalizer)])
 
 
-class Encoder(dict):
-    """Token ids of texts; as a mapping, the remembered ids of chunks between spaces."""
+class Encoder:
+    """Token ids of texts. Ids of recent pre-tokens are remembered."""
 
     def __init__(self, pieces: list[bytes]):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model_bytes(pieces))
-        self.whole = {p: i for i, p in enumerate(pieces)}
         self.split = regex.compile(SPLIT_PATTERN).findall
+        self.pieces = {p.decode("latin-1").translate(BYTE_CHARACTERS): (i,) for i, p in enumerate(pieces)}
+        self.known: dict[str, tuple[int, ...]] = {}
 
-    def pre_token(self, token: str) -> list[int]:
+    def learn(self, tokens: list[str]) -> None:
         """A pre-token that is itself a piece is that piece; others are merged by score."""
-        data = token.encode()
-        if (rank := self.whole.get(data)) is not None:
-            return [rank]
-        return [i - 1 for i in self.model.encode(data.decode("latin-1").translate(BYTE_CHARACTERS))]
-
-    def __missing__(self, chunk: str) -> tuple[int, ...]:
-        if len(self) >= CACHE_SIZE:
-            self.clear()
-        self[chunk] = ids = tuple(chain.from_iterable(map(self.pre_token, self.split(chunk))))
-        return ids
+        mapped = [t.encode().decode("latin-1").translate(BYTE_CHARACTERS) for t in tokens]
+        for token, text, ids in zip(tokens, mapped, self.model.encode(mapped, num_threads=1)):
+            self.known[token] = self.pieces.get(text) or tuple([i - 1 for i in ids])
 
     def encode(self, text: str) -> np.ndarray:
-        """Where no space touches other white space, no pre-token spans the place before a
-        space; the chunks between those places are then encoded by themselves."""
-        if SPACE_RUN.search(text):
-            return np.fromiter(chain.from_iterable(map(self.pre_token, self.split(text))), np.int32)
-        first, *others = text.split(" ")
-        spaced = [first, *[" " + c for c in others]]
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, spaced)), np.int32)
+        tokens = self.split(text)
+        if len(self.known) > CACHE_SIZE:
+            self.known.clear()
+        if new := set(tokens).difference(self.known):
+            self.learn(list(new))
+        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, tokens)), np.int32)
 
 
 def encode(text: Column | str, pieces: list[bytes]) -> Column:
-    """The token ids (array<int>) of a text column, without special tokens; NULL gives none."""
+    """The token ids (array<int>) of a text column, without special tokens; NULL gives none.
+
+    The function is declared nondeterministic only so that Spark evaluates it once where
+    its result is used several times.
+    """
     worker: list[Encoder] = []
 
     @F.arrow_udf("array<int>")
@@ -118,7 +113,7 @@ def encode(text: Column | str, pieces: list[bytes]) -> Column:
         offsets = np.r_[0, np.cumsum([len(x) for x in found], dtype=np.int64)].astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
 
-    return ids(F.col(text) if isinstance(text, str) else text)
+    return ids.asNondeterministic()(F.col(text) if isinstance(text, str) else text)
 
 
 def decode(ids: Column | str, pieces: list[bytes]) -> Column:
