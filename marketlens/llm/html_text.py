@@ -139,7 +139,7 @@ def train_weights(pages: DataFrame) -> Weights:
     """Learn word and tag weights from pages that mark their text with `<article>` or `<main>`.
 
     A weight is the log odds of being inside the marked element, kept in WORD_WEIGHTS or
-    TAG_WEIGHTS. At most TRAINING_PAGES pages are used, chosen by a hash. Without any,
+    TAG_WEIGHTS. TRAINING_PAGES different pages are used, those with the smallest hashes. Without any,
     words score 1 and tags -0.4.
     """
 
@@ -149,7 +149,9 @@ def train_weights(pages: DataFrame) -> Weights:
                 rows = [(t.tag, t.labelled, 1 if t.tag else len(t.text.split())) for t in tokens(page.as_py())]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["tag", "inside", "n"])
 
-    sample = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select("html").orderBy(F.xxhash64("html")).limit(TRAINING_PAGES)
+    marked = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select("html", F.xxhash64("html").alias("hash"))
+    last = marked.select("hash").distinct().orderBy("hash").limit(TRAINING_PAGES).agg(F.max("hash")).first()[0]
+    sample = marked.where(F.col("hash") <= F.lit(last)).select("html")
     inside, outside = (F.sum(F.when(F.col("inside") == side, F.col("n")).otherwise(0)) for side in (True, False))
     counted = sample.mapInArrow(count, "tag string, inside boolean, n long").groupBy("tag").agg(F.log((inside + 1) / (outside + 1)).alias("odds"), F.sum("n").alias("n"))
     odds = {row.tag: row.odds for row in counted.orderBy(F.desc("n"), "tag").limit(TRAINING_PAGES).collect()}

@@ -88,14 +88,15 @@ def judge_templates(tree: DataFrame, smoothing: float, max_deviation: float) ->
     """
     branches = tree.groupBy("host", "template").agg(F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled"))
     merged = branches.groupBy("template").agg(F.sum("blocked").alias("all_blocked"), F.sum("labelled").alias("all_labelled"))
-    total = merged.agg(F.coalesce(F.sum("all_blocked") / F.nullif(F.sum("all_labelled"), F.lit(0)), F.lit(0.0)).alias("prior"))
+    total = merged.agg(F.sum("all_blocked").alias("blocked"), F.sum("all_labelled").alias("labelled")).first()
+    prior = total.blocked / total.labelled if total.labelled else 0.0
     share = F.col("all_blocked") / F.nullif(F.col("all_labelled"), F.lit(0))
     error = F.sqrt(share * (1 - share) / F.nullif(F.col("labelled"), F.lit(0)))
     own = F.abs(F.col("blocked") / F.nullif(F.col("labelled"), F.lit(0)) - share) > max_deviation * error
     blocked, labelled = (F.when(own, F.col(c)).otherwise(F.col(f"all_{c}")) for c in ("blocked", "labelled"))
-    judged = branches.join(merged, "template").join(F.broadcast(total))  # one row
+    judged = branches.join(merged, "template")
     return tree.select("host", "parts", "template").join(
-        judged.select("host", "template", ((blocked + smoothing * F.col("prior")) / (labelled + smoothing)).alias("impurity")),
+        judged.select("host", "template", ((blocked + smoothing * prior) / (labelled + smoothing)).alias("impurity")),
         ["host", "template"],
     )
 
