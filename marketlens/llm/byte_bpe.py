@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import struct
+from array import array
 from itertools import chain
 
 import numpy as np
@@ -18,7 +19,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How a text is cut into pre-tokens, each of which is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pre-tokens that a Python worker remembers before it starts afresh.
-CACHE_SIZE = 200_000
+CACHE_SIZE = 100_000
 #: sentencepiece works on characters: byte b becomes the character U+0100 + b.
 BYTE_CHARACTERS = {b: chr(0x100 + b) for b in range(256)}
 
@@ -109,9 +110,11 @@ def encode(text: Column | str, pieces: list[bytes]) -> Column:
     def ids(texts: pa.Array) -> pa.Array:
         if not worker:
             worker.append(Encoder(pieces))
-        found = [worker[0].encode(t.as_py() or "") for t in texts]
-        offsets = np.r_[0, np.cumsum([len(x) for x in found], dtype=np.int64)].astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
+        found, offsets = array("i"), [0]
+        for text in texts:
+            found.frombytes(worker[0].encode(text.as_py() or "").tobytes())
+            offsets.append(len(found))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(found, np.int32)))
 
     return ids.asNondeterministic()(F.col(text) if isinstance(text, str) else text)
 
