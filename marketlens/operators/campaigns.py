@@ -15,7 +15,7 @@ already aggregated, so the final shuffle moves only grain-level rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from functools import reduce
 
@@ -26,9 +26,9 @@ from marketlens.functions.columns import money_sum, safe_ratio
 from marketlens.sources.schemas import FACT_COLUMNS, GRAIN, LABELS
 
 
-def daily_event_metrics(events: DataFrame) -> DataFrame:
-    """Page views (impressions) and clicks per export date and labels."""
-    return events.groupBy(*GRAIN).agg(
+def daily_event_metrics(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Page views (impressions) and clicks per export date and labels, and per columns in ``by``."""
+    return events.groupBy(*by, *GRAIN).agg(
         F.count_if(F.col("event_name") == "page_view").alias("impressions"),
         F.count_if(F.col("event_name") == "click").alias("clicks"),
     )

@@ -9,6 +9,8 @@ stage, so nothing here shuffles except the session rollup.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,8 +47,8 @@ STG_EVENT_COLUMNS = [
 ]
 
 
-def stg_events(raw: DataFrame) -> DataFrame:
-    """One typed row per raw event; no row is dropped or merged."""
+def stg_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One typed row per raw event; no row is dropped or merged. Columns in ``keep`` are passed on."""
     return raw.select(
         export_date("event_date").alias("event_date"),
         event_time("event_timestamp").alias("event_ts"),
@@ -67,11 +69,12 @@ def stg_events(raw: DataFrame) -> DataFrame:
         F.col("geo.region").alias("region"),
         F.col("geo.city").alias("city"),
         "platform",
+        *keep,
     )
 
 
-def session_events(raw: DataFrame) -> DataFrame:
-    """The few event columns a session rollup needs, read straight from raw."""
+def session_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The few event columns a session rollup needs, read straight from raw, and those in ``keep``."""
     return raw.select(
         "user_pseudo_id",
         event_param("ga_session_id", INT_SLOT).alias("ga_session_id"),
@@ -82,6 +85,7 @@ def session_events(raw: DataFrame) -> DataFrame:
         event_param("campaign", STRING_SLOT).alias("campaign"),
         F.col("device.category").alias("device_category"),
         F.col("geo.country").alias("country"),
+        *keep,
     )
 
 
@@ -124,8 +128,11 @@ def stg_sessions(raw: DataFrame) -> DataFrame:
     return session_rollup(session_events(raw))
 
 
-def stg_purchases(raw: DataFrame) -> DataFrame:
-    """One row per item of each purchase event; an empty item list keeps one NULL row."""
+def stg_purchases(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per item of each purchase event; an empty item list keeps one NULL row.
+
+    Columns in ``keep`` are passed on.
+    """
     purchases = raw.where(F.col("event_name") == "purchase").select(
         export_date("event_date").alias("event_date"),
         event_time("event_timestamp").alias("purchase_ts"),
@@ -137,6 +144,7 @@ def stg_purchases(raw: DataFrame) -> DataFrame:
         event_param("source", STRING_SLOT).alias("source"),
         event_param("medium", STRING_SLOT).alias("medium"),
         event_param("campaign", STRING_SLOT).alias("campaign"),
+        *keep,
     )
     return purchases.select(
         "event_date",
@@ -155,6 +163,7 @@ def stg_purchases(raw: DataFrame) -> DataFrame:
         "source",
         "medium",
         "campaign",
+        *keep,
     )
 
 

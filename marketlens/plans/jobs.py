@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import campaigns, customers, quality, staging
 from marketlens.plans.models import DEFAULT_AS_OF, ExportModels
+from marketlens.session import is_written
 from marketlens.sources import fact_store
 from marketlens.sources.events import ingest_events
 from marketlens.sources.reports import export_csv, read_report_text
@@ -94,9 +95,9 @@ def campaign_fact_null_safe_build(spark: SparkSession, source_dir: str) -> DataF
 
 
 def last_export_dates(raw_models: dict[str, DataFrame], days: int) -> list[dt.date]:
-    """The ``days`` calendar days ending at the latest export date."""
-    latest = raw_models["stg_events"].agg(F.max("event_date")).first()[0]
-    return [latest - dt.timedelta(days=i) for i in range(days - 1, -1, -1)]
+    """The latest ``days`` different export dates that have events."""
+    dates = raw_models["stg_events"].select("event_date").where("event_date is not null").distinct()
+    return [row[0] for row in dates.orderBy(F.desc("event_date")).limit(days).collect()]
 
 
 def refresh_fact(p: ExportModels, path: str, dates: list[dt.date | None]) -> None:
@@ -108,32 +109,31 @@ def refresh_fact(p: ExportModels, path: str, dates: list[dt.date | None]) -> Non
     whose export-date text does not parse.
     """
     m = p.models
-    known = [F.lit(d) for d in dates if d is not None]
-    wanted = F.col("event_date").isin(known) if known else F.lit(False)
-    if any(d is None for d in dates):
-        wanted = wanted | F.col("event_date").isNull()
+    wanted = fact_store.date_is_in("event_date", dates)
     ev = campaigns.daily_event_metrics(m["stg_events"].where(wanted))
     sess = campaigns.daily_session_metrics(m["stg_sessions"]).where(wanted)
     tx = campaigns.daily_transaction_metrics(m["stg_purchases"].where(wanted))
-    fact_store.replace_fact_dates(campaigns.campaign_fact(ev, sess, tx), path)
+    fact_store.replace_fact_dates(campaigns.campaign_fact(ev, sess, tx), path, dates)
 
 
-def fact_partition_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refresh the last seven export dates of the fact table; other dates stay as written."""
+def fact_partition_refresh(spark: SparkSession, source_dir: str, days: int = 7) -> DataFrame:
+    """Refresh the last ``days`` export dates of the fact table; other dates stay as written."""
     p = ExportModels(spark, source_dir)
     path = p.path("fact_campaign_performance")
-    if not _exists(spark, path):
+    if not is_written(spark, path):
         fact_store.write_fact(p.fact(), path)
-    refresh_fact(p, path, last_export_dates(p.models, 7))
+    refresh_fact(p, path, last_export_dates(p.models, days))
     return fact_store.load_fact(spark, path)
 
 
-def fact_window_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The written fact for March 2026 (inclusive), read through partition pruning."""
+def fact_window_load(
+    spark: SparkSession, source_dir: str, start: dt.date = dt.date(2026, 3, 1), end: dt.date = dt.date(2026, 3, 31)
+) -> DataFrame:
+    """The written fact from ``start`` to ``end`` (inclusive), read through partition pruning."""
     p = ExportModels(spark, source_dir)
     path = p.path("fact_campaign_performance")
-    fact_store.write_fact(p.fact(), path)
-    return fact_store.load_fact(spark, path, dt.date(2026, 3, 1), dt.date(2026, 3, 31))
+    fact_store.refresh_changed_dates(p.fact(), path)
+    return fact_store.load_fact(spark, path, start, end)
 
 
 def clean_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -303,13 +303,6 @@ def coerce_types(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def label_variant_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Label texts that differ only by case, spaces or accents, with rows and users per variant."""
     return quality.label_variant_audit(ExportModels(spark, source_dir).models["stg_events"])

@@ -52,13 +52,14 @@ class ExportModels:
         self,
         spark: SparkSession,
         source_dir: str,
-        events_path: str | None = None,
+        events: DataFrame | None = None,
         as_of: dt.date | None = DEFAULT_AS_OF,
     ) -> None:
         self.spark = configure_session(spark)
         checkpoint_root(spark)
         self.source_dir = source_dir.rstrip("/")
-        self.events_path = events_path or f"{self.source_dir}/web_events.parquet"
+        self.events_path = f"{self.source_dir}/web_events.parquet"
+        self.events = events
         self.as_of = as_of
 
     def path(self, *parts: str) -> str:
@@ -67,7 +68,8 @@ class ExportModels:
 
     @cached_property
     def raw(self) -> DataFrame:
-        return read_events(self.spark, self.events_path)
+        """The events given, or else those of the daily export."""
+        return self.events if self.events is not None else read_events(self.spark, self.events_path)
 
     @cached_property
     def intraday_raw(self) -> DataFrame:

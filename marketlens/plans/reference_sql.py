@@ -3,7 +3,8 @@
 Each ``sql/<name>.sql`` file computes one model or query from the raw tables,
 registered as views under their own names (``web_events``,
 ``intraday_events``, ``launch_calendar``). A first-line ``-- uses:`` comment
-names the other files it builds on; ``reference_sql`` inlines them as CTEs.
+names what it builds on; ``reference_sql`` inlines other files as CTEs, and
+``given_tables`` lists the names without a file, which the caller provides as tables.
 The tests run these with DuckDB and compare the Spark results against them.
 """
 
@@ -27,9 +28,18 @@ def _uses(name: str) -> list[str]:
     return []
 
 
+def _has_file(name: str) -> bool:
+    return (SQL_DIR / f"{name}.sql").exists()
+
+
+def given_tables(name: str) -> set[str]:
+    """Tables other than the raw ones that must exist before ``name`` can run."""
+    return set().union(*(given_tables(u) if _has_file(u) else {u} for u in _uses(name)))
+
+
 def _order(name: str, seen: list[str]) -> None:
     for dep in _uses(name):
-        if dep not in seen:
+        if dep not in seen and _has_file(dep):
             _order(dep, seen)
             seen.append(dep)
 

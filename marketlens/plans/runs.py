@@ -7,18 +7,14 @@ midway) converges to the same tables.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.operators import approx, attribution, campaigns, customers, lift, ltv, quality, segments, staging
-from marketlens.functions.params import export_date
 from marketlens.plans import analysis
-from marketlens.plans.jobs import refresh_fact
 from marketlens.plans.models import ExportModels
-from marketlens.session import path_exists, remove_run_scoped_dir, run_scoped_dir
+from marketlens.session import remove_run_scoped_dir, run_scoped_dir
 from marketlens.sources import fact_store, intraday
 from marketlens.sources.reports import export_csv
 from marketlens.sources.schemas import CUSTOMER_SCHEMA
@@ -31,7 +27,7 @@ def fact_path(p: ExportModels) -> str:
     return p.path("fact_campaign_performance")
 
 
-def materialised_models(p: ExportModels) -> dict[str, DataFrame]:
+def materialised_models(p: ExportModels, folder: str = "staging") -> dict[str, DataFrame]:
     """Staging models with sessions and purchase lines written once to the shared folder.
 
     The session rollup shuffles every event; the fact, the customer activity
@@ -42,7 +38,7 @@ def materialised_models(p: ExportModels) -> dict[str, DataFrame]:
     spark = p.spark
     models = dict(p.models)
     for name in ("stg_sessions", "stg_purchases"):
-        path = p.path("staging", name)
+        path = p.path(folder, name)
         models[name].write.mode("overwrite").parquet(path)
         models[name] = spark.read.parquet(path)
     for name, df in models.items():
@@ -135,7 +131,7 @@ def check_suite(
     results = parts[0]
     for part in parts[1:]:
         results = results.unionByName(part)
-    out = run_scoped_dir(spark, scratch, "check_results")
+    out = f"{scratch}/check_results"
     results.coalesce(1).write.mode("overwrite").parquet(out)
     remove_run_scoped_dir(spark, helpers)
     return spark.read.parquet(out)
@@ -214,54 +210,30 @@ def intraday_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return intraday.merge_summary(intraday.read_merged(spark, target, with_origin=True))
 
 
-def affected_fact_dates(daily: DataFrame, merged_all: DataFrame) -> list[dt.date | None]:
-    """Fact dates whose rows can change when intraday rows join the daily events.
-
-    Event and purchase sides change on the export dates of the new rows.
-    Sessions change on the UTC start dates, before and after the merge, of
-    every session that a new row belongs to; those sessions are found through
-    their keys, so only their events are re-read.
-    """
-    new_rows = merged_all.where(F.col("origin") == "intraday")
-    export_days = [r[0] for r in new_rows.select(export_date("event_date")).distinct().collect()]
-    touched = (
-        staging.session_events(new_rows).where(F.col("ga_session_id").isNotNull())
-        .select(*staging.SESSION_KEY).distinct()
-    )
-
-    def start_days(events: DataFrame) -> set:
-        keyed = staging.session_events(events).join(touched, staging.SESSION_KEY, "left_semi")
-        starts = keyed.groupBy(*staging.SESSION_KEY).agg(F.min("event_ts").alias("s"))
-        return {r[0] for r in starts.select(F.to_date("s")).distinct().collect()}
-
-    session_days = start_days(merged_all) | start_days(daily)
-    return sorted(set(export_days) | session_days, key=lambda d: (d is None, d))
+def merged_models(p: ExportModels) -> ExportModels:
+    """Models over the daily events and the intraday rows of dates without a daily export."""
+    merged = intraday.merged_events(p.raw, p.intraday_raw).drop("origin")
+    return ExportModels(p.spark, p.source_dir, events=merged, as_of=p.as_of)
 
 
 def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the intraday export, refresh the affected fact dates, rebuild customers, rerun checks.
 
-    The fact table written from the daily export stays in place for every date
-    the new rows cannot change; only the affected date partitions are replaced.
-    Returns the fact table read back in full.
+    The fact over all merged events is compared date by date with the written
+    table, and only dates whose rows differ are replaced. This finds every
+    effect of new, late, replaced and withdrawn events, also on the start dates
+    of older sessions, and needs no record of earlier nights: a rerun after a
+    stop replaces what is still different. Returns the fact table read back in full.
     """
-    p = ExportModels(spark, source_dir)
-    target = merged_path(p)
-    intraday.write_merged(p.raw, p.intraday_raw, target)
-    merged_all = intraday.read_merged(spark, target, with_origin=True)
-    merged = ExportModels(spark, source_dir, events_path=target)
-    path = p.path("fact_nightly")
-    if not path_exists(spark, path):
-        # First run: the table as the daily export alone built it.
-        fact_store.write_fact(campaigns.build_fact(p.models), path)
-    days = affected_fact_dates(p.raw, merged_all)
-    refresh_fact(merged, path, days)
-    dim = customers.build_customers(merged.models, merged.as_of)
-    dim_path = p.path("dim_customers_nightly")
-    dim.write.mode("overwrite").parquet(dim_path)
+    merged = merged_models(ExportModels(spark, source_dir))
+    models = materialised_models(merged, "staging_nightly")
+    path = merged.path("fact_nightly")
+    fact_store.refresh_changed_dates(campaigns.build_fact(models), path)
+    dim_path = merged.path("dim_customers_nightly")
+    customers.build_customers(models, merged.as_of).write.mode("overwrite").parquet(dim_path)
     dim_written = spark.read.schema(CUSTOMER_SCHEMA).parquet(dim_path)
     fact = fact_store.load_fact(spark, path)
-    check_suite(spark, merged.models, fact, dim_written, p.path("checks_nightly"))
+    check_suite(spark, models, fact, dim_written, merged.path("checks_nightly"))
     return fact
 
 
@@ -280,12 +252,12 @@ def approx_session_duration_quantiles(spark: SparkSession, source_dir: str) -> D
 
 
 def _stream(p: ExportModels, name: str, builders: incremental.PartialBuilders) -> incremental.IncrementalStore:
-    """Land the merged events once as arriving files, process whatever is new,
-    and compact the partials once enough batches have piled up."""
-    landing = p.path("landing", "events")
-    incremental.land_events(intraday.merged_events(p.raw, p.intraday_raw), landing)
-    store = incremental.IncrementalStore(p.spark, p.path("stream", name), builders)
-    store.run(landing, max_files_per_trigger=2)
+    """Land the export dates that changed as arriving files, process whatever is
+    new, and compact the partials once enough batches have piled up."""
+    landing = incremental.Landing(p.spark, p.path("landing"))
+    landing.land_changes(intraday.merged_events(p.raw, p.intraday_raw))
+    store = incremental.IncrementalStore(p.spark, p.path("stream", name), landing, builders)
+    store.run(max_files_per_trigger=2)
     store.compact()
     return store
 

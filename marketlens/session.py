@@ -8,7 +8,6 @@ the cluster names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -51,13 +50,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and without relative parts, as Hadoop names it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hpath).toString().rstrip("/")
+
+
 def workspace_dir(spark: SparkSession, source_dir: str, *parts: str) -> str:
     """A stable folder under the shared root for outputs derived from ``source_dir``.
 
     The same input always maps to the same folder, so reruns replace earlier
     outputs instead of adding new copies.
     """
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(qualified_path(spark, source_dir).encode()).hexdigest()[:12]
     base = f"{checkpoint_root(spark)}/marketlens/{tag}"
     return "/".join([base, *parts]) if parts else base
 
@@ -82,6 +88,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` to the end; a stopped first write leaves no marker."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
 def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path``; empty when it does not exist."""
     jvm = spark.sparkContext._jvm

@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.session import is_written, path_exists
 from marketlens.sources.schemas import FACT_COLUMNS, FACT_SCHEMA, GRAIN
 
 
@@ -28,13 +29,14 @@ def write_fact(fact: DataFrame, path: str) -> None:
     )
 
 
-def replace_fact_dates(fact: DataFrame, path: str) -> None:
-    """Replace only the date partitions present in ``fact``; other dates stay.
+def replace_fact_dates(fact: DataFrame, path: str, dates: Iterable[dt.date | None]) -> None:
+    """Replace the partitions of ``dates`` with the rows of ``fact``; other dates stay.
 
     Dynamic partition overwrite stages new files and swaps whole partitions at
     commit, so a stopped run leaves the old partitions and a rerun converges
-    to the same table.
+    to the same table. Dates without rows any more are replaced by empty partitions.
     """
+    fact = fact.where(date_is_in("event_date", dates)).checkpoint()
     (
         _clustered(fact)
         .write.mode("overwrite")
@@ -42,6 +44,53 @@ def replace_fact_dates(fact: DataFrame, path: str) -> None:
         .partitionBy("event_date")
         .parquet(path)
     )
+    filled = {row[0] for row in fact.select("event_date").distinct().collect()}
+    blank_partitions(fact, path, "event_date", set(dates) - filled)
+
+
+def blank_partitions(table: DataFrame, path: str, column: str, days: Iterable[dt.date | None]) -> None:
+    """Replace the existing partitions of ``days`` at ``path`` by ones without rows."""
+    for day in days:
+        folder = f"{path}/{column}={'__HIVE_DEFAULT_PARTITION__' if day is None else day}"
+        if path_exists(table.sparkSession, folder):
+            table.limit(0).drop(column).write.mode("overwrite").parquet(folder)
+
+
+def date_is_in(column: str, dates: Iterable[dt.date | None]) -> F.Column:
+    """Whether a date column holds one of ``dates``; None stands for NULL."""
+    dates = list(dates)
+    known = F.col(column).isin([F.lit(d) for d in dates if d is not None])
+    return F.when(F.col(column).isNull(), F.lit(None in dates)).otherwise(known)
+
+
+def daily_digests(rows: DataFrame, day: str) -> DataFrame:
+    """Row count and content digest per value of ``day``; the order of rows does not matter."""
+    columns = rows.columns
+    digest = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns]).cast("decimal(38,0)")
+    return rows.groupBy(day).agg(F.count(F.lit(1)).alias("rows"), F.sum(digest).alias("digest"))
+
+
+def changed_days(before: DataFrame, now: DataFrame, day: str) -> DataFrame:
+    """Rows of ``now`` (see ``daily_digests``) that differ from ``before``; vanished days have 0 rows."""
+    old = before.select(F.col(day).alias("old_day"), F.col("rows").alias("old_rows"), F.col("digest").alias("old_digest"))
+    both = now.join(old, F.col(day).eqNullSafe(F.col("old_day")), "full")
+    same = F.col("rows").eqNullSafe(F.col("old_rows")) & F.col("digest").eqNullSafe(F.col("old_digest"))
+    gone = F.col("rows").isNull() & (F.col("old_rows") == 0)
+    return both.where(~same & ~gone).select(
+        F.when(F.col("rows").isNull(), F.col("old_day")).otherwise(F.col(day)).alias(day), F.coalesce("rows", F.lit(0)).alias("rows"), "digest"
+    )
+
+
+def refresh_changed_dates(fact: DataFrame, path: str) -> None:
+    """Bring the table at ``path`` in line with ``fact``, rewriting only dates whose rows differ."""
+    spark = fact.sparkSession
+    if not is_written(spark, path):
+        return write_fact(fact, path)
+    fact = fact.select(*FACT_COLUMNS).checkpoint()
+    changes = changed_days(daily_digests(load_fact(spark, path), "event_date"), daily_digests(fact, "event_date"), "event_date")
+    days = [row[0] for row in changes.select("event_date").collect()]
+    if days:
+        replace_fact_dates(fact, path, days)
 
 
 def load_fact(

@@ -11,13 +11,14 @@ a stop, converges to the merge computed from scratch.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.params import export_date
+from marketlens.session import list_subfolders
+from marketlens.sources.fact_store import blank_partitions
 from marketlens.sources.schemas import RAW_EVENT_COLUMNS, RAW_EVENT_SCHEMA
 
 PARTITION = "export_day"
@@ -36,29 +37,8 @@ def merged_events(daily: DataFrame, intraday: DataFrame) -> DataFrame:
     )
 
 
-def _day_filter(days: Iterable[dt.date | None]) -> F.Column:
-    wanted = list(days)
-    known = [d for d in wanted if d is not None]
-    cond = export_date("event_date").isin([F.lit(d) for d in known]) if known else F.lit(False)
-    if any(d is None for d in wanted):
-        cond = cond | export_date("event_date").isNull()
-    return cond
-
-
-def write_merged(
-    daily: DataFrame,
-    intraday: DataFrame,
-    target: str,
-    days: Iterable[dt.date | None] | None = None,
-) -> None:
-    """Write the merge to ``target``, replacing only the day partitions written.
-
-    With ``days`` only those export days (``None`` for unparseable text) are
-    recomputed and replaced; both inputs are filtered before the merge.
-    """
-    if days is not None:
-        cond = _day_filter(days)
-        daily, intraday = daily.where(cond), intraday.where(cond)
+def write_merged(daily: DataFrame, intraday: DataFrame, target: str) -> None:
+    """Write the merge to ``target`` by whole day partitions; days that vanished are emptied."""
     merged = merged_events(daily, intraday).withColumn(PARTITION, export_date("event_date"))
     (
         merged.hint("rebalance", PARTITION)
@@ -67,6 +47,10 @@ def write_merged(
         .partitionBy(PARTITION)
         .parquet(target)
     )
+    filled = {row[0] for row in merged.select(PARTITION).distinct().collect()}
+    names = [f.removeprefix(f"{PARTITION}=") for f in list_subfolders(daily.sparkSession, target) if f.startswith(f"{PARTITION}=")]
+    there = {None if n == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(n) for n in names}
+    blank_partitions(merged, target, PARTITION, there - filled)
 
 
 def read_merged(spark: SparkSession, target: str, with_origin: bool = False) -> DataFrame:

@@ -7,7 +7,12 @@ written to a folder named by its batch id. Spark's checkpoint records which
 files each batch id covered, and a replayed batch overwrites its own folder,
 so a stop and restart neither loses nor double-counts an event.
 
-The current tables are read by merging all partials: sums add, minima and
+Each run lands only the export dates whose events changed since they were
+last landed, whole and under a new version. Partials keep the date text and
+version of their events, and reads use the newest finished version of each
+date, so a corrected, replaced or withdrawn date corrects the tables.
+
+The current tables are read by merging these partials: sums add, minima and
 maxima combine, distinct keys are counted once. Compaction folds the batch
 folders up to some id into one snapshot at the same partial grain, so a read
 takes the newest complete snapshot plus only the later batches and its cost
@@ -25,11 +30,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.columns import MONEY_DECIMAL
-from marketlens.functions.params import export_date
 from marketlens.operators import campaigns, staging
-from marketlens.session import list_subfolders, path_exists
+from marketlens.session import is_written, list_subfolders
+from marketlens.sources.fact_store import changed_days, daily_digests
 from marketlens.sources.schemas import FACT_COLUMNS, GRAIN, RAW_EVENT_COLUMNS, RAW_EVENT_SCHEMA
 
+#: Which landed file set an event came from; part of the key of every partial aggregate.
+LANDED = ["landed_day", "landed_version"]
 LABEL_FIELDS = ["source", "medium", "campaign", "device_category", "country"]
 
 
@@ -38,14 +45,14 @@ LABEL_FIELDS = ["source", "medium", "campaign", "device_category", "country"]
 
 def session_partials(raw: DataFrame) -> DataFrame:
     """Per (user, session id): time range, counts and earliest non-NULL (time, value) per label."""
-    ev = staging.session_events(raw).where(F.col("ga_session_id").isNotNull())
+    ev = staging.session_events(raw, LANDED).where(F.col("ga_session_id").isNotNull())
     firsts = [
         F.min(F.when(F.col(c).isNotNull(), F.struct(F.col("event_ts").alias("ts"), F.col(c).alias("v")))).alias(
             f"first_{c}"
         )
         for c in LABEL_FIELDS
     ]
-    return ev.groupBy(*staging.SESSION_KEY).agg(
+    return ev.groupBy(*LANDED, *staging.SESSION_KEY).agg(
         F.min("event_ts").alias("start"),
         F.max("event_ts").alias("end"),
         F.count(F.lit(1)).alias("events"),
@@ -85,13 +92,14 @@ def merge_sessions(partials: DataFrame) -> DataFrame:
 
 def event_partials(raw: DataFrame) -> DataFrame:
     """Impressions and clicks per export date and labels."""
-    return campaigns.daily_event_metrics(staging.stg_events(raw))
+    return campaigns.daily_event_metrics(staging.stg_events(raw, LANDED), LANDED)
 
 
 def transaction_partials(raw: DataFrame) -> DataFrame:
     """Per export date, labels and transaction keys: line revenue and line count."""
-    lines = staging.stg_purchases(raw)
+    lines = staging.stg_purchases(raw, LANDED)
     return lines.groupBy(
+        *LANDED,
         *GRAIN,
         "transaction_id",
         campaigns.inclusive_transaction_key(lines).alias("incl_key"),
@@ -103,17 +111,17 @@ def transaction_partials(raw: DataFrame) -> DataFrame:
 
 def user_partials(raw: DataFrame) -> DataFrame:
     """Per user: events, and per transaction id: line revenue (NULL id kept as a row)."""
-    events = raw.groupBy("user_pseudo_id").agg(F.count(F.lit(1)).alias("events"))
-    lines = staging.stg_purchases(raw)
-    txns = lines.groupBy("user_pseudo_id", "transaction_id").agg(
+    events = raw.groupBy(*LANDED, "user_pseudo_id").agg(F.count(F.lit(1)).alias("events"))
+    lines = staging.stg_purchases(raw, LANDED)
+    txns = lines.groupBy(*LANDED, "user_pseudo_id", "transaction_id").agg(
         F.sum(F.col("line_revenue").try_cast(MONEY_DECIMAL)).alias("revenue")
     )
     return events.select(
-        "user_pseudo_id", "events", F.lit(None).cast("string").alias("transaction_id"),
+        *LANDED, "user_pseudo_id", "events", F.lit(None).cast("string").alias("transaction_id"),
         F.lit(None).cast(MONEY_DECIMAL).alias("revenue"), F.lit(False).alias("is_txn"),
     ).unionByName(
         txns.select(
-            "user_pseudo_id", F.lit(0).cast("bigint").alias("events"), "transaction_id", "revenue",
+            *LANDED, "user_pseudo_id", F.lit(0).cast("bigint").alias("events"), "transaction_id", "revenue",
             F.lit(True).alias("is_txn"),
         )
     )
@@ -124,7 +132,7 @@ def user_partials(raw: DataFrame) -> DataFrame:
 
 def combine_session_partials(partials: DataFrame) -> DataFrame:
     """Session partials of many batches as one partial per session."""
-    return partials.groupBy(*staging.SESSION_KEY).agg(
+    return partials.groupBy(*LANDED, *staging.SESSION_KEY).agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
         F.sum("events").alias("events"),
@@ -135,21 +143,21 @@ def combine_session_partials(partials: DataFrame) -> DataFrame:
 
 
 def combine_event_partials(partials: DataFrame) -> DataFrame:
-    return partials.groupBy(*GRAIN).agg(
+    return partials.groupBy(*LANDED, *GRAIN).agg(
         F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks")
     )
 
 
 def combine_transaction_partials(partials: DataFrame) -> DataFrame:
-    return partials.groupBy(*GRAIN, "transaction_id", "incl_key").agg(
+    return partials.groupBy(*LANDED, *GRAIN, "transaction_id", "incl_key").agg(
         F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines")
     )
 
 
 def combine_user_partials(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("user_pseudo_id", "transaction_id", "is_txn").agg(
+    return partials.groupBy(*LANDED, "user_pseudo_id", "transaction_id", "is_txn").agg(
         F.sum("events").alias("events"), F.sum("revenue").alias("revenue")
-    ).select("user_pseudo_id", "events", "transaction_id", "revenue", "is_txn")
+    ).select(*LANDED, "user_pseudo_id", "events", "transaction_id", "revenue", "is_txn")
 
 
 COMBINERS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -198,6 +206,53 @@ def merge_customer_totals(sessions: DataFrame, users: DataFrame) -> DataFrame:
 PartialBuilders = dict[str, Callable[[DataFrame], DataFrame]]
 
 
+class Landing:
+    """Event files in the order they arrived, one folder per version.
+
+    ``root`` holds ``events/version=<n>/`` and ``record/version=<n>/``, which
+    lists the dates of that version with their row counts and digests. A
+    version counts once its record is finished; what a stopped run left of an
+    unfinished one is never read back, and its number is not used again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.events_path = f"{root.rstrip('/')}/events"
+        self.record_path = f"{root.rstrip('/')}/record"
+
+    def newest(self) -> DataFrame:
+        """Newest finished version of each date text: landed_day, landed_version, rows, digest."""
+        schema = "event_date string, rows bigint, digest decimal(38,0)"
+        found = self.spark.createDataFrame([], f"{schema}, version bigint")
+        for version in _ids(list_subfolders(self.spark, self.record_path), "version="):
+            path = f"{self.record_path}/version={version}"
+            if is_written(self.spark, path):
+                found = found.unionByName(self.spark.read.schema(schema).parquet(path).withColumn("version", F.lit(version).cast("bigint")))
+        last = found.groupBy("event_date").agg(F.max(F.struct("version", "rows", "digest")).alias("last"))
+        return last.select(
+            F.col("event_date").alias("landed_day"), F.col("last.version").alias("landed_version"), "last.rows", "last.digest"
+        )
+
+    def land_changes(self, events: DataFrame) -> bool:
+        """Land the dates of ``events`` that differ from what was landed last; False if none does.
+
+        A date that vanished is recorded without rows. Spark sets the number of
+        files by the volume that changed.
+        """
+        events = events.select(*RAW_EVENT_COLUMNS)
+        before = self.newest().withColumnRenamed("landed_day", "event_date")
+        changes = changed_days(before, daily_digests(events, "event_date"), "event_date").checkpoint()
+        if changes.isEmpty():
+            return False
+        used = [i for path in (self.events_path, self.record_path) for i in _ids(list_subfolders(self.spark, path), "version=")]
+        version = max(used, default=0) + 1
+        days = F.broadcast(changes.select(F.col("event_date").alias("changed_day")))  # one row per export date
+        changed = events.join(days, F.col("event_date").eqNullSafe(F.col("changed_day")), "left_semi")
+        changed.hint("rebalance").write.parquet(f"{self.events_path}/version={version}")
+        changes.coalesce(1).write.parquet(f"{self.record_path}/version={version}")
+        return True
+
+
 class IncrementalStore:
     """Partial aggregates of a stream of event files, one folder per micro-batch.
 
@@ -207,9 +262,10 @@ class IncrementalStore:
     Compaction runs between stream runs, not during one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, builders: PartialBuilders) -> None:
+    def __init__(self, spark: SparkSession, root: str, landing: Landing, builders: PartialBuilders) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.landing = landing
         self.builders = builders
 
     def partial_path(self, name: str) -> str:
@@ -219,17 +275,17 @@ class IncrementalStore:
         return f"{self.root}/compacted/{name}/upto={upto}"
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        raw = batch.select(*RAW_EVENT_COLUMNS)
+        raw = batch.select(*RAW_EVENT_COLUMNS, F.col("event_date").alias("landed_day"), F.col("version").alias("landed_version"))
         for name, build in self.builders.items():
             build(raw).write.mode("overwrite").parquet(f"{self.partial_path(name)}/batch={batch_id}")
 
-    def run(self, landing: str, max_files_per_trigger: int = 1) -> None:
-        """Process every file now in ``landing`` that earlier runs have not processed."""
-        schema = T.StructType([*RAW_EVENT_SCHEMA.fields, T.StructField("export_day", T.DateType())])
+    def run(self, max_files_per_trigger: int = 1) -> None:
+        """Process every landed file that earlier runs have not processed."""
+        schema = T.StructType([*RAW_EVENT_SCHEMA.fields, T.StructField("version", T.LongType())])
         stream = (
             self.spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing)
+            .parquet(self.landing.events_path)
         )
         query = (
             stream.writeStream.foreachBatch(self._write_batch)
@@ -253,7 +309,7 @@ class IncrementalStore:
         done = [
             i
             for i in _ids(list_subfolders(self.spark, base), "upto=")
-            if path_exists(self.spark, f"{self.snapshot_path(name, i)}/_SUCCESS")
+            if is_written(self.spark, self.snapshot_path(name, i))
         ]
         return max(done) if done else None
 
@@ -281,12 +337,21 @@ class IncrementalStore:
         if batches is not None:
             parts.append(batches)
         if not parts:
-            return self.builders[name](self.spark.createDataFrame([], RAW_EVENT_SCHEMA))
+            none = self.spark.createDataFrame([], RAW_EVENT_SCHEMA)
+            return self.builders[name](none.withColumns({"landed_day": F.col("event_date"), "landed_version": F.lit(0).cast("bigint")}))
         out = parts[0]
         for extra in parts[1:]:
             out = out.unionByName(extra)
         return out
 
+    def current(self, name: str) -> DataFrame:
+        """The partials of the newest finished version of every date."""
+        newest = F.broadcast(  # one row per export date
+            self.landing.newest().select(F.col("landed_day").alias("newest_day"), F.col("landed_version").alias("newest_version"))
+        )
+        same = F.col("landed_day").eqNullSafe(F.col("newest_day")) & (F.col("landed_version") == F.col("newest_version"))
+        return self.partials(name).join(newest, same, "left_semi").drop(*LANDED)
+
     def compact(self, min_batches: int = 8) -> dict[str, int]:
         """Fold the partials of each kind into a new snapshot once at least
         ``min_batches`` batch folders lie beyond the newest snapshot.
@@ -315,19 +380,6 @@ def _ids(folders: list[str], prefix: str) -> list[int]:
     return out
 
 
-def land_events(events: DataFrame, landing: str, files: int = 6) -> None:
-    """Drop the events as ``files`` new Parquet files into a landing folder, once.
-
-    A landing folder already present is left alone, since the stream treats
-    every new file as new data.
-    """
-    if path_exists(events.sparkSession, landing):
-        return
-    events.select(*RAW_EVENT_COLUMNS, export_date("event_date").alias("export_day")).repartition(
-        files
-    ).write.parquet(landing)
-
-
 SESSION_BUILDERS: PartialBuilders = {"sessions": session_partials}
 CUSTOMER_BUILDERS: PartialBuilders = {"sessions": session_partials, "users": user_partials}
 FACT_BUILDERS: PartialBuilders = {
@@ -338,12 +390,12 @@ FACT_BUILDERS: PartialBuilders = {
 
 
 def current_sessions(store: IncrementalStore) -> DataFrame:
-    return merge_sessions(store.partials("sessions"))
+    return merge_sessions(store.current("sessions"))
 
 
 def current_customer_totals(store: IncrementalStore) -> DataFrame:
-    return merge_customer_totals(current_sessions(store), store.partials("users"))
+    return merge_customer_totals(current_sessions(store), store.current("users"))
 
 
 def current_fact(store: IncrementalStore) -> DataFrame:
-    return merge_fact(current_sessions(store), store.partials("events"), store.partials("transactions"))
+    return merge_fact(current_sessions(store), store.current("events"), store.current("transactions"))

@@ -9,7 +9,8 @@ import os
 import duckdb
 
 from marketlens.operators import lift, regression
-from marketlens.plans.reference_sql import reference_sql
+from marketlens.plans.reference_sql import given_tables, reference_sql
+from tests.plain_models import PLAIN_MODELS
 
 TABLES = ["web_events", "intraday_events", "launch_calendar"]
 
@@ -25,7 +26,13 @@ def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def duck_rows(sf_dir: str, name: str) -> tuple[list[str], list[tuple]]:
+    """Expected columns and rows of a model, from its reference SQL or its plain Python form."""
     con = duck(sf_dir)
+    if name in PLAIN_MODELS:
+        table = PLAIN_MODELS[name](con)
+        return table.column_names, [tuple(r.values()) for r in table.to_pylist()]
+    for given in given_tables(name):
+        con.register(given, PLAIN_MODELS[given](con))
     cur = con.execute(reference_sql(name))
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()

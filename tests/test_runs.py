@@ -2,37 +2,48 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 import numpy as np
 import pytest
 
 from marketlens.plans import jobs, runs
-from marketlens.plans.reference_sql import reference_sql
-from tests.helpers import assert_matches_sql, duck, duck_rows, same_rows
+from marketlens.plans.models import ExportModels
+from marketlens.session import workspace_dir
+from marketlens.sources import fact_store
+from tests.helpers import assert_matches_sql, duck_rows, same_rows
+
 
-MERGED_VIEW = """
-CREATE OR REPLACE VIEW merged AS
-SELECT * FROM read_parquet('{d}/web_events.parquet')
-UNION ALL
-SELECT * FROM read_parquet('{d}/intraday_events.parquet')
-WHERE event_date NOT IN (SELECT DISTINCT event_date FROM read_parquet('{d}/web_events.parquet'))
-"""
+def rows(df):
+    return [tuple(r) for r in df.collect()]
 
 
 def test_intraday_merge(spark, sf_medium):
     assert_matches_sql(runs.intraday_merge(spark, sf_medium), sf_medium, "intraday_merge")
 
 
-def test_nightly_refresh_equals_build_over_merged_events(spark, sf_medium):
-    got = runs.nightly_refresh(spark, sf_medium)
-    con = duck(sf_medium)
-    con.execute(MERGED_VIEW.format(d=sf_medium))
-    sql = reference_sql("campaign_fact").replace("FROM web_events", "FROM merged")
-    cur = con.execute(sql)
-    expected = cur.fetchall()
-    same_rows([tuple(r) for r in got.collect()], expected)
-    # A second run changes nothing.
-    again = runs.nightly_refresh(spark, sf_medium)
-    same_rows([tuple(r) for r in again.collect()], expected)
+def test_nightly_refresh_over_several_nights(spark, sf_small, tmp_path):
+    """New, replaced and withdrawn days change the fact as a build from scratch would."""
+    source = str(tmp_path / "exports")
+    daily = spark.read.parquet(os.path.join(sf_small, "web_events.parquet"))
+    intraday = spark.read.parquet(os.path.join(sf_small, "intraday_events.parquet"))
+    intraday.write.parquet(f"{source}/intraday_events.parquet")
+    nights = [daily.where("event_date < '20260422'"), daily.where("event_date < '20260424'"), daily, daily.where("event_date <> '20260310'"), daily]
+    for exported in nights:
+        exported.write.mode("overwrite").parquet(f"{source}/web_events.parquet")
+        merged = runs.merged_models(ExportModels(spark, source))
+        same_rows(rows(runs.nightly_refresh(spark, source)), rows(merged.fact()))
+
+
+def test_merge_empties_days_that_vanished(spark, sf_small, tmp_path):
+    source = str(tmp_path / "exports")
+    daily = spark.read.parquet(os.path.join(sf_small, "web_events.parquet"))
+    spark.read.parquet(os.path.join(sf_small, "intraday_events.parquet")).limit(0).write.parquet(f"{source}/intraday_events.parquet")
+    for exported in (daily, daily.where("event_date <> '20260310'")):
+        exported.write.mode("overwrite").parquet(f"{source}/web_events.parquet")
+        found = runs.intraday_merge(spark, source)
+        same_rows(rows(found.select("event_date", "rows")), rows(exported.groupBy("event_date").count()))
 
 
 def test_fact_partition_refresh_and_window(spark, sf_medium):
@@ -41,6 +52,37 @@ def test_fact_partition_refresh_and_window(spark, sf_medium):
     assert_matches_sql(jobs.fact_window_load(spark, sf_medium), sf_medium, "fact_window")
 
 
+def test_refresh_after_a_stopped_first_write(spark, sf_small, tmp_path):
+    source = str(tmp_path / "exports")
+    spark.read.parquet(os.path.join(sf_small, "web_events.parquet")).write.parquet(f"{source}/web_events.parquet")
+    p = ExportModels(spark, source)
+    path = p.path("fact_campaign_performance")
+    fact_store.write_fact(p.fact().where("event_date > '2026-04-20'"), path)
+    os.remove(os.path.join(path.removeprefix("file:"), "_SUCCESS"))  # as a stopped write leaves it
+    same_rows(rows(jobs.fact_partition_refresh(spark, source)), rows(p.fact()))
+
+
+def test_refresh_empties_dates_without_rows(spark, sf_small, tmp_path):
+    fact, path = ExportModels(spark, sf_small).fact(), str(tmp_path / "fact")
+    fact_store.write_fact(fact, path)
+    day = dt.date(2026, 3, 10)
+    others = fact.where("event_date is null or event_date <> '2026-03-10'")
+    fact_store.replace_fact_dates(others, path, [day, None])
+    same_rows(rows(fact_store.load_fact(spark, path)), rows(others))
+
+
+def test_last_export_dates_skips_missing_days(spark):
+    days = [dt.date(2026, 4, d) for d in (1, 3, 3, 9)]
+    events = spark.createDataFrame([(d,) for d in [*days, None]], "event_date date")
+    assert jobs.last_export_dates({"stg_events": events}, 3) == [days[3], days[1], days[0]]
+
+
+def test_workspace_does_not_depend_on_the_working_folder(spark, sf_small, monkeypatch, tmp_path):
+    folder = workspace_dir(spark, sf_small)
+    monkeypatch.chdir(tmp_path)
+    assert workspace_dir(spark, f"file://{sf_small}/") == folder
+
+
 def test_window_load_prunes_partitions(spark, sf_medium):
     plan = jobs.fact_window_load(spark, sf_medium)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan

@@ -1,176 +1,137 @@
 """Streamed sessions, customer totals and fact equal their batch builds over the
-merged events, also when files arrive in waves and when the stream restarts."""
+merged events: on later days, after corrections, and after a stop."""
 
 from __future__ import annotations
 
 import os
-import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import campaigns, customers, staging
 from marketlens.plans import runs
 from marketlens.plans.models import ExportModels
-from marketlens.sources import intraday
-from marketlens.sources.schemas import FACT_COLUMNS
 from marketlens.streaming import incremental
-from tests.helpers import duck, same_rows
-
-MERGED_VIEW = """
-CREATE OR REPLACE VIEW web_events AS
-SELECT * FROM read_parquet('{d}/web_events.parquet')
-UNION ALL
-SELECT * FROM read_parquet('{d}/intraday_events.parquet')
-WHERE event_date NOT IN (SELECT DISTINCT event_date FROM read_parquet('{d}/web_events.parquet'))
-"""
-
-
-def _merged_sql(sf_dir, name):
-    from marketlens.plans.reference_sql import reference_sql
-
-    con = duck(sf_dir)
-    con.execute("DROP VIEW IF EXISTS web_events")
-    con.execute(MERGED_VIEW.format(d=sf_dir))
-    return con.execute(reference_sql(name)).fetchall()
-
-
-def test_stream_sessions_and_fact_equal_batch(spark, sf_medium):
-    same_rows([tuple(r) for r in runs.stream_sessions(spark, sf_medium).collect()], _merged_sql(sf_medium, "stg_sessions"))
-    fact = runs.stream_campaign_fact(spark, sf_medium)
-    assert fact.columns == FACT_COLUMNS
-    same_rows([tuple(r) for r in fact.collect()], _merged_sql(sf_medium, "campaign_fact_null_safe"))
-    # A rerun finds no new files: nothing is counted twice.
-    same_rows([tuple(r) for r in runs.stream_campaign_fact(spark, sf_medium).collect()], _merged_sql(sf_medium, "campaign_fact_null_safe"))
-
-
-def test_stream_customer_totals_equal_batch(spark, sf_medium):
-    got = runs.stream_customer_totals(spark, sf_medium)
-    p = ExportModels(spark, sf_medium)
-    merged = intraday.merged_events(p.raw, p.intraday_raw).drop("origin")
-    models = {
-        "stg_events": staging.stg_events(merged),
-        "stg_sessions": staging.stg_sessions(merged),
-        "stg_purchases": staging.stg_purchases(merged),
+from tests.helpers import same_rows
+
+ALL_BUILDERS = {**incremental.FACT_BUILDERS, **incremental.CUSTOMER_BUILDERS}
+
+
+def rows(df):
+    return [tuple(r) for r in df.collect()]
+
+
+def models(events):
+    return {
+        "stg_events": staging.stg_events(events),
+        "stg_sessions": staging.stg_sessions(events),
+        "stg_purchases": staging.stg_purchases(events),
     }
-    dim = customers.build_customers(models).select(
-        "user_pseudo_id", "sessions_count", "total_events", "purchases_count", "total_revenue"
-    )
-    same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in dim.collect()])
-
-
-def test_waves_and_restart(spark, sf_small):
-    p = ExportModels(spark, sf_small)
-    events = p.raw
-    root = tempfile.mkdtemp(prefix="stream-test-")
-    landing = os.path.join(root, "landing")
-    # Two waves of files; the second holds rows of every date, so late rows
-    # update sessions and dates the first wave already produced.
+
+
+def assert_equals_batch(store, events):
+    m = models(events)
+    same_rows(rows(incremental.current_sessions(store)), rows(m["stg_sessions"]))
+    same_rows(rows(incremental.current_fact(store)), rows(campaigns.build_fact(m, null_safe=True)))
+    if "users" in store.builders:
+        totals = customers.build_customers(m).select(
+            "user_pseudo_id", "sessions_count", "total_events", "purchases_count", "total_revenue"
+        )
+        same_rows(rows(incremental.current_customer_totals(store)), rows(totals))
+
+
+@pytest.fixture
+def events(spark, sf_small):
+    return ExportModels(spark, sf_small).raw
+
+
+@pytest.fixture
+def landing(spark, tmp_path):
+    return incremental.Landing(spark, str(tmp_path / "landing"))
+
+
+def test_jobs_equal_batch_and_take_in_a_second_day(spark, sf_small, tmp_path):
+    source = str(tmp_path / "exports")
+    daily = spark.read.parquet(os.path.join(sf_small, "web_events.parquet"))
+    intraday = spark.read.parquet(os.path.join(sf_small, "intraday_events.parquet"))
+    intraday.write.parquet(f"{source}/intraday_events.parquet")
+    # First the last three days have no daily export yet, then they do.
+    for days in (daily.where("event_date < '20260422'"), daily):
+        days.write.mode("overwrite").parquet(f"{source}/web_events.parquet")
+        merged = runs.merged_models(ExportModels(spark, source))
+        same_rows(rows(runs.stream_sessions(spark, source)), rows(merged.models["stg_sessions"]))
+        same_rows(rows(runs.stream_campaign_fact(spark, source)), rows(merged.fact(null_safe=True)))
+        totals = merged.customers().select("user_pseudo_id", "sessions_count", "total_events", "purchases_count", "total_revenue")
+        same_rows(rows(runs.stream_customer_totals(spark, source)), rows(totals))
+
+
+def test_late_corrected_and_withdrawn_days(spark, events, landing, tmp_path):
+    store = incremental.IncrementalStore(spark, str(tmp_path / "state"), landing, ALL_BUILDERS)
     first = events.where(F.col("event_timestamp") % 3 != 0)
-    second = events.where(F.col("event_timestamp") % 3 == 0)
-    incremental.land_events(first, os.path.join(landing, "wave=1"))
-    store = incremental.IncrementalStore(spark, os.path.join(root, "state"), incremental.FACT_BUILDERS)
-    store.run(landing, max_files_per_trigger=2)
-    incremental.land_events(second, os.path.join(landing, "wave=2"))
-    store.run(landing, max_files_per_trigger=2)
-    # Restart with no new files.
-    incremental.IncrementalStore(spark, os.path.join(root, "state"), incremental.FACT_BUILDERS).run(landing)
-    expected = campaigns.build_fact(
-        {"stg_events": staging.stg_events(events), "stg_sessions": staging.stg_sessions(events),
-         "stg_purchases": staging.stg_purchases(events)},
-        null_safe=True,
-    )
-    same_rows([tuple(r) for r in incremental.current_fact(store).collect()], [tuple(r) for r in expected.collect()])
-    same_rows(
-        [tuple(r) for r in incremental.current_sessions(store).collect()],
-        [tuple(r) for r in staging.stg_sessions(events).collect()],
-    )
-
-
-def test_stop_midway_then_restart(spark, sf_small):
-    import pytest
-
-    events = ExportModels(spark, sf_small).raw
-    root = tempfile.mkdtemp(prefix="stream-stop-")
-    landing = os.path.join(root, "landing")
-    incremental.land_events(events, landing, files=4)
+    withdrawn = events.where("event_date <> '20260301'")
+    for current in (first, events, withdrawn, events):
+        assert landing.land_changes(current)
+        store.run(max_files_per_trigger=2)
+        assert_equals_batch(store, current)
+    assert not landing.land_changes(events)
+
+
+def test_stop_while_landing_then_restart(spark, events, landing, tmp_path):
+    # What a stopped landing leaves: files of a version without its record.
+    events.limit(200).write.parquet(f"{landing.events_path}/version=1")
+    store = incremental.IncrementalStore(spark, str(tmp_path / "state"), landing, incremental.FACT_BUILDERS)
+    store.run()
+    assert landing.land_changes(events)
+    store.run()
+    assert_equals_batch(store, events)
+
+
+def test_stop_midway_then_restart(spark, events, landing, tmp_path):
+    landing.land_changes(events.where("event_date < '20260301'"))
+    landing.land_changes(events)
     calls = {"n": 0}
 
     def failing_events(raw):
-        # Simulated crash: the third micro-batch stops after its session partial is written.
+        # Simulated crash: the second micro-batch stops after its session partial is written.
         calls["n"] += 1
-        if calls["n"] == 3:
+        if calls["n"] == 2:
             raise RuntimeError("stopped midway")
         return incremental.event_partials(raw)
 
-    builders = {"sessions": incremental.session_partials, "events": failing_events,
-                "transactions": incremental.transaction_partials}
+    builders = {**incremental.FACT_BUILDERS, "events": failing_events}
     with pytest.raises(Exception):
-        incremental.IncrementalStore(spark, os.path.join(root, "state"), builders).run(landing, 1)
-    store = incremental.IncrementalStore(spark, os.path.join(root, "state"), incremental.FACT_BUILDERS)
-    store.run(landing, 1)
-    expected = campaigns.build_fact(
-        {"stg_events": staging.stg_events(events), "stg_sessions": staging.stg_sessions(events),
-         "stg_purchases": staging.stg_purchases(events)},
-        null_safe=True,
-    )
-    same_rows([tuple(r) for r in incremental.current_fact(store).collect()], [tuple(r) for r in expected.collect()])
-
-
-def _batch_fact(events):
-    return campaigns.build_fact(
-        {"stg_events": staging.stg_events(events), "stg_sessions": staging.stg_sessions(events),
-         "stg_purchases": staging.stg_purchases(events)},
-        null_safe=True,
-    )
-
-
-def test_compaction_keeps_every_merged_table(spark, sf_small):
-    events = ExportModels(spark, sf_small).raw
-    root = tempfile.mkdtemp(prefix="stream-compact-")
-    landing = os.path.join(root, "landing")
-    builders = {**incremental.FACT_BUILDERS, **incremental.CUSTOMER_BUILDERS}
-    first = events.where(F.col("event_timestamp") % 2 == 0)
-    incremental.land_events(first, os.path.join(landing, "wave=1"), files=4)
-    store = incremental.IncrementalStore(spark, os.path.join(root, "state"), builders)
-    store.run(landing, max_files_per_trigger=1)
-    assert store.compact(min_batches=5) == {}
-    assert store.compact(min_batches=2) == {name: 3 for name in builders}
+        incremental.IncrementalStore(spark, str(tmp_path / "state"), landing, builders).run(1)
+    store = incremental.IncrementalStore(spark, str(tmp_path / "state"), landing, incremental.FACT_BUILDERS)
+    store.run(1)
+    assert_equals_batch(store, events)
+
+
+def test_compaction_keeps_every_merged_table(spark, events, landing, tmp_path):
+    store = incremental.IncrementalStore(spark, str(tmp_path / "state"), landing, ALL_BUILDERS)
+    first = events.where("event_date < '20260320'")
+    landing.land_changes(first)
+    store.run()
+    last = store.batch_ids("sessions")[-1]
+    assert store.compact(min_batches=last + 2) == {}
+    assert store.compact(min_batches=1) == dict.fromkeys(ALL_BUILDERS, last)
     assert store.compact(min_batches=1) == {}
-    same_rows([tuple(r) for r in incremental.current_fact(store).collect()],
-              [tuple(r) for r in _batch_fact(first).collect()])
-
-    # A later wave lands on top of the snapshot: the read is snapshot plus new batches.
-    incremental.land_events(events.where(F.col("event_timestamp") % 2 != 0), os.path.join(landing, "wave=2"), files=2)
-    store.run(landing, max_files_per_trigger=1)
-    assert store.batch_ids("sessions") == [0, 1, 2, 3, 4, 5]
-    same_rows([tuple(r) for r in incremental.current_fact(store).collect()],
-              [tuple(r) for r in _batch_fact(events).collect()])
-    assert store.compact(min_batches=2) == {name: 5 for name in builders}
-    same_rows([tuple(r) for r in incremental.current_fact(store).collect()],
-              [tuple(r) for r in _batch_fact(events).collect()])
-    same_rows([tuple(r) for r in incremental.current_sessions(store).collect()],
-              [tuple(r) for r in staging.stg_sessions(events).collect()])
-    totals = customers.build_customers(
-        {"stg_events": staging.stg_events(events), "stg_sessions": staging.stg_sessions(events),
-         "stg_purchases": staging.stg_purchases(events)}
-    ).select("user_pseudo_id", "sessions_count", "total_events", "purchases_count", "total_revenue")
-    same_rows([tuple(r) for r in incremental.current_customer_totals(store).collect()],
-              [tuple(r) for r in totals.collect()])
-
-
-def test_unfinished_snapshot_is_ignored(spark, sf_small):
-    events = ExportModels(spark, sf_small).raw
-    root = tempfile.mkdtemp(prefix="stream-compact-stop-")
-    landing = os.path.join(root, "landing")
-    incremental.land_events(events, landing, files=3)
-    store = incremental.IncrementalStore(spark, os.path.join(root, "state"), incremental.FACT_BUILDERS)
-    store.run(landing, max_files_per_trigger=1)
+    assert_equals_batch(store, first)
+    # Later versions of the same dates land on top of the snapshot.
+    changed = events.where(F.col("event_timestamp") % 2 == 0)
+    landing.land_changes(changed)
+    store.run()
+    assert_equals_batch(store, changed)
+    assert set(store.compact(min_batches=1)) == set(ALL_BUILDERS)
+    assert_equals_batch(store, changed)
+
+
+def test_unfinished_snapshot_is_ignored(spark, events, landing, tmp_path):
+    landing.land_changes(events)
+    store = incremental.IncrementalStore(spark, str(tmp_path / "state"), landing, incremental.FACT_BUILDERS)
+    store.run()
     # An interrupted compaction leaves a snapshot folder without its commit marker.
-    os.makedirs(store.snapshot_path("sessions", 2).replace("file:", ""))
+    os.makedirs(store.snapshot_path("sessions", 0))
     assert store.snapshot_id("sessions") is None
-    same_rows([tuple(r) for r in incremental.current_fact(store).collect()],
-              [tuple(r) for r in _batch_fact(events).collect()])
-    assert store.compact(min_batches=1)["sessions"] == 2
-    assert store.snapshot_id("sessions") == 2
-    same_rows([tuple(r) for r in incremental.current_fact(store).collect()],
-              [tuple(r) for r in _batch_fact(events).collect()])
+    assert_equals_batch(store, events)
+    assert store.compact(min_batches=1)["sessions"] == store.snapshot_id("sessions")
+    assert_equals_batch(store, events)
