@@ -20,8 +20,14 @@ def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
 
 
 def money_sum(c: Column | str) -> Column:
-    """Sum of a money column ignoring NULLs; NULL when every value is NULL."""
-    return F.sum(_col(c).try_cast(MONEY_DECIMAL)).cast("double")
+    """Exact sum of a money column ignoring NULLs; NULL when every value is NULL.
+
+    A value that is no amount (NaN, infinite or too large) is not dropped: the sum is
+    then that of plain doubles, so the fault shows.
+    """
+    exact = _col(c).try_cast(MONEY_DECIMAL)
+    broken = F.count_if(_col(c).isNotNull() & exact.isNull())
+    return F.when(broken > 0, F.sum(_col(c).cast("double"))).otherwise(F.sum(exact).cast("double"))
 
 
 def earliest_non_null(value: Column | str, ts: Column | str) -> Column:

@@ -7,17 +7,18 @@ unpenalised intercept and the penalty chosen by leave-one-out error gives
 each channel's marginal conversions per click; positive coefficients become
 shares.
 
-The design grows with the number of dates and channels, not with events: the
-fact is aggregated to (date, channel) before anything else, channel names
-stay values (never column names, so dots and spaces are safe), and the
-channel count is checked against ``max_channels`` before the dense design is
-built.
+The fit works on a date-by-date matrix, which the calendar bounds, however many
+channels there are: ridge coefficients are combinations of the observed dates,
+so each channel's coefficient is the sum of its clicks times one weight per
+date. The fact is aggregated to (date, channel) before anything else, and
+channel names stay values (never column names, so dots and spaces are safe).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +26,6 @@ from pyspark.sql import types as T
 from marketlens.operators import regression
 
 DEFAULT_ALPHAS = (0.1, 1.0, 10.0)
-MAX_CHANNELS = 2000
 
 
 def date_trend(fact: DataFrame) -> DataFrame:
@@ -38,11 +38,6 @@ def date_trend(fact: DataFrame) -> DataFrame:
     return dates.select("event_date", trend.alias("trend"), (trend + 1).alias("date_num"))
 
 
-def observed_weekdays(dates: DataFrame) -> list[int]:
-    rows = dates.select(F.weekday("event_date").alias("w")).distinct().collect()
-    return sorted(r["w"] for r in rows)
-
-
 def time_controls(fact: DataFrame) -> DataFrame:
     """Per observed date: trend, weekday (Monday = 0) and dummies ``dow_1`` .. ``dow_6``."""
     trend = date_trend(fact)
@@ -55,27 +50,14 @@ def time_controls(fact: DataFrame) -> DataFrame:
     )
 
 
-def channel_list(clean: DataFrame, max_channels: int = MAX_CHANNELS) -> list[str]:
-    """Distinct channels, sorted; fails clearly above ``max_channels``."""
-    channels = clean.select("channel").distinct()
-    found = [r["channel"] for r in channels.limit(max_channels + 1).collect()]
-    if len(found) > max_channels:
-        raise ValueError(
-            f"more than {max_channels} channels; raise max_channels or clean the labels"
-        )
-    return sorted(c for c in found if c is not None)
-
-
-def exposure_matrix(clean: DataFrame, channels: Sequence[str] | None = None) -> DataFrame:
+def exposure_matrix(clean: DataFrame) -> DataFrame:
     """Long date-by-channel clicks over every (observed date, channel) pair,
     plus the date's total conversions; gaps are 0."""
-    chans = list(channels) if channels is not None else channel_list(clean)
     dated = clean.where(F.col("event_date").isNotNull())
     clicks = dated.groupBy("event_date", "channel").agg(F.sum("clicks").alias("clicks"))
     conversions = dated.groupBy("event_date").agg(F.sum("conversions").alias("conversions"))
-    grid = conversions.select(
-        "event_date", "conversions", F.explode(F.lit(chans)).alias("channel")
-    )
+    channels = clean.select("channel").where(F.col("channel").isNotNull()).distinct()
+    grid = channels.crossJoin(F.broadcast(conversions))  # one row per date; the result is this grid
     return grid.join(clicks, ["event_date", "channel"], "left").select(
         "event_date",
         "channel",
@@ -84,32 +66,12 @@ def exposure_matrix(clean: DataFrame, channels: Sequence[str] | None = None) ->
     )
 
 
-def attribution_design(clean: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
-    """``(design, channels, term names)``; ``x`` = [1, clicks per channel, trend, dummies]."""
-    channels = channel_list(clean)
-    index = {c: i for i, c in enumerate(channels)}
-    idx_map = F.create_map(*[x for c in channels for x in (F.lit(c), F.lit(index[c]))])
-    long = exposure_matrix(clean, channels).withColumn("idx", idx_map[F.col("channel")])
-    # Each date carries exactly one entry per channel, a bounded vector.
-    vectors = long.groupBy("event_date").agg(
-        F.max("conversions").alias("y"),
-        F.array_sort(F.collect_list(F.struct("idx", F.col("clicks").cast("double").alias("v")))).alias("cells"),
-    )
-    controls = time_controls(clean)
-    days = observed_weekdays(controls)
-    kept = [k for k in days if k != days[0]] if days else []
-    rows = vectors.join(controls, "event_date")
-    x = F.concat(
-        F.array(F.lit(1.0)),
-        F.transform("cells", lambda c: c["v"]),
-        F.array(
-            F.col("trend").cast("double"),
-            *[(F.col("weekday") == k).cast("double") for k in kept],
-        ),
-    )
-    design = rows.select(x.alias("x"), F.col("y").cast("double").alias("y"))
-    names = ["const", *channels, "trend", *[f"dow_{k}" for k in kept]]
-    return design, channels, names
+def daily_channel_clicks(clean: DataFrame) -> DataFrame:
+    """(channel, cells) with one (trend, clicks) cell per date on which a channel has rows."""
+    clicks = clean.groupBy("event_date", "channel").agg(F.sum("clicks").cast("double").alias("clicks"))
+    numbered = clicks.where(F.col("channel").isNotNull()).join(F.broadcast(date_trend(clean)), "event_date", "left")  # one row per date
+    cell = F.when(F.col("trend").isNotNull(), F.struct("trend", F.coalesce("clicks", F.lit(0.0)).alias("clicks")))
+    return numbered.groupBy("channel").agg(F.collect_list(cell).alias("cells"))
 
 
 RIDGE_CV_SCHEMA = T.StructType(
@@ -122,10 +84,16 @@ RIDGE_CV_SCHEMA = T.StructType(
 
 
 def _fits(clean: DataFrame, alphas: Sequence[float]):
-    design, channels, names = attribution_design(clean)
-    fits = regression.ridge_loo(design, len(names), alphas)
+    """Ridge fits per penalty, the best one's index, and each channel's daily clicks."""
+    conversions = clean.groupBy("event_date").agg(F.coalesce(F.sum("conversions"), F.lit(0)).alias("y"))
+    days = time_controls(clean).join(conversions, "event_date").orderBy("trend").collect()  # one row per date
+    cells = daily_channel_clicks(clean)
+    weekdays = sorted({d.weekday for d in days})[1:]
+    controls = np.array([[d.trend, *[d.weekday == k for k in weekdays]] for d in days], float).reshape(len(days), -1)
+    gram = regression.sparse_gram(cells, len(days)) + controls @ controls.T
+    fits = regression.ridge_dual_loo(gram, np.array([float(d.y) for d in days]), alphas)
     best = min(range(len(fits)), key=lambda j: (fits[j].loo_mse, j))
-    return fits, best, channels
+    return fits, best, cells
 
 
 def ridge_cv(clean: DataFrame, alphas: Sequence[float] = DEFAULT_ALPHAS) -> DataFrame:
@@ -135,17 +103,12 @@ def ridge_cv(clean: DataFrame, alphas: Sequence[float] = DEFAULT_ALPHAS) -> Data
     return clean.sparkSession.createDataFrame(rows, RIDGE_CV_SCHEMA)
 
 
-COEF_SCHEMA = T.StructType(
-    [T.StructField("channel", T.StringType()), T.StructField("coef", T.DoubleType())]
-)
-
-
 def channel_coefficients(clean: DataFrame, alphas: Sequence[float] = DEFAULT_ALPHAS) -> DataFrame:
     """Fitted slope of each channel's clicks at the chosen penalty."""
-    fits, best, channels = _fits(clean, alphas)
-    coef = fits[best].coef
-    rows = [(c, float(coef[1 + i])) for i, c in enumerate(channels)]
-    return clean.sparkSession.createDataFrame(rows, COEF_SCHEMA)
+    fits, best, cells = _fits(clean, alphas)
+    weights = F.lit(fits[best].coef.tolist())
+    coef = F.aggregate("cells", F.lit(0.0), lambda total, c: total + c["clicks"] * F.get(weights, c["trend"].cast("int")))
+    return cells.select("channel", coef.alias("coef"))
 
 
 def attribution_shares(coefs: DataFrame) -> DataFrame:

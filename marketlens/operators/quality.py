@@ -317,12 +317,13 @@ def raw_duplicate_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and export-date text: rows, distinct rows (all columns, nested
     included, NULL equal to NULL) and the repeats between them.
 
-    Repeats are collapsed map-side by the partial aggregation of the first
-    grouping, so only distinct rows cross the shuffle.
+    Rows are compared by a 256-bit digest of their JSON form, which leaves NULLs out
+    and keeps empty text, so only dates and digests cross the shuffle.
     """
     parts = []
     for name, df in tables.items():
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*df.columns)), 256))
+        copies = df.groupBy("event_date", digest.alias("digest")).agg(F.count(F.lit(1)).alias("copies"))
         parts.append(
             copies.groupBy("event_date").agg(
                 F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
@@ -352,23 +353,13 @@ def fact_columns(df: DataFrame) -> DataFrame:
 
 # --- label and currency audits --------------------------------------------------------
 
-# Accented letters and the plain letters they fold to, position by position.
-ACCENTED = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ"
-PLAIN = "aaaaaaceeeeiiiinooooouuuuyy"
-
-
-def label_key(c: str):
-    """Label text folded for comparison: trimmed, lower case, accents removed."""
-    return F.translate(F.lower(F.trim(F.col(c))), ACCENTED, PLAIN)
-
-
 def label_variant_audit(events: DataFrame) -> DataFrame:
     """Labels whose stored text differs only by case, surrounding spaces or accents.
 
-    One row per label field, folded key and stored variant, for keys with more
-    than one variant: event rows and distinct users of that variant, and how
-    many variants the key has. The per-key window runs over aggregated
-    variants only.
+    One row per label field and stored variant that has others: event rows and
+    distinct users of that variant, and how many variants there are. Texts are
+    compared by a Unicode collation that ignores case and accents; ``label_key``
+    is the smallest lower-case variant. The window runs over aggregated variants only.
     """
     from pyspark.sql import Window
 
@@ -377,19 +368,21 @@ def label_variant_audit(events: DataFrame) -> DataFrame:
         parts.append(
             events.where(F.col(field).isNotNull()).select(
                 F.lit(field).alias("field"),
-                label_key(field).alias("label_key"),
                 F.col(field).alias("variant"),
                 "user_pseudo_id",
             )
         )
     labels = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    variants = labels.groupBy("field", "label_key", "variant").agg(
+    variants = labels.groupBy("field", "variant").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("user_pseudo_id").alias("users"),
     )
-    per_key = Window.partitionBy("field", "label_key")
+    per_key = Window.partitionBy("field", F.collate(F.trim("variant"), "UNICODE_CI_AI"))
     return (
-        variants.withColumn("variants", F.count(F.lit(1)).over(per_key))
+        variants.select(
+            "field", F.min(F.lower(F.trim("variant"))).over(per_key).alias("label_key"), "variant", "rows", "users",
+            F.count(F.lit(1)).over(per_key).alias("variants"),
+        )
         .where(F.col("variants") > 1)
         .orderBy("field", "label_key", F.desc("rows"), "variant")
     )

@@ -264,3 +264,43 @@ def ridge_loo(des: DataFrame, p: int, alphas: Sequence[float]) -> list[RidgeFit]
 
     sse = _sum_partials(des.mapInArrow(partial, _PARTIAL_SCHEMA), k)
     return [RidgeFit(float(a), coefs[j], float(sse[j] / m.n)) for j, a in enumerate(alphas)]
+
+
+def sparse_gram(columns: DataFrame, n: int) -> np.ndarray:
+    """X X' (n by n) of a design whose columns are given as ``cells`` of (row number, value).
+
+    Each task adds up its columns' outer products, so only n-by-n matrices leave it.
+    """
+
+    def partial(batches):
+        import numpy
+
+        gram = numpy.zeros((n, n))
+        for b in batches:
+            for cells in b.column(0):
+                rows = cells.values.field(0).to_numpy(zero_copy_only=False)
+                values = cells.values.field(1).to_numpy(zero_copy_only=False)
+                gram[numpy.ix_(rows, rows)] += numpy.outer(values, values)
+        yield pa.RecordBatch.from_pydict({"v": [gram.ravel()]}, schema=pa.schema([("v", pa.list_(pa.float64()))]))
+
+    return _sum_partials(columns.select("cells").mapInArrow(partial, _PARTIAL_SCHEMA), n * n).reshape(n, n)
+
+
+def ridge_dual_loo(gram: np.ndarray, y: np.ndarray, alphas: Sequence[float]) -> list[RidgeFit]:
+    """The fits of ``ridge_loo`` from X X' instead of X' X, for few rows and many columns.
+
+    ``coef`` holds one weight per row; a column's slope is the sum of its values
+    times these weights. Penalties must be positive.
+    """
+    n = len(y)
+    if n < 2:
+        raise DesignError("leave-one-out needs at least two rows")
+    centring = np.eye(n) - 1 / n
+    centred, yc = centring @ gram @ centring, y - y.mean()
+    fits = []
+    for alpha in alphas:
+        inverse = np.linalg.inv(centred + alpha * np.eye(n))
+        weights = inverse @ yc
+        leverage = 1 / n + 1 - alpha * np.diag(inverse)
+        fits.append(RidgeFit(float(alpha), centring @ weights, float(np.mean((alpha * weights / (1 - leverage)) ** 2))))
+    return fits

@@ -81,53 +81,35 @@ def rfm_standardize(rfm: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return rfm.select("user_id", *cols, *(keep or []))
 
 
-def _relabel(df: DataFrame, ids: list[int], centres: list[list[float]]) -> DataFrame:
-    """Adds ``_own_d`` (squared distance to the own cluster's mean), ``_near_d``
-    (to the nearest mean) and ``_near`` (that mean's cluster id)."""
-    dists = F.array(
-        *[sum((F.col(z) - F.lit(c[j])) ** 2 for j, z in enumerate(Z)) for c in centres]
-    )
-    id_array = F.array(*[F.lit(i) for i in ids])
-    return (
-        df.withColumn("_d", dists)
-        .withColumn("_own_d", F.element_at("_d", F.array_position(id_array, F.col("cluster")).cast("int")))
-        .withColumn("_near_d", F.array_min("_d"))
-        .withColumn("_near", F.element_at(id_array, F.array_position("_d", F.col("_near_d")).cast("int")))
-        .drop("_d")
-    )
+def _nearest(centres: list[list[float]]) -> F.Column:
+    """Number of the nearest of ``centres`` to a user's z-scores; the first on ties."""
+    distances = F.array(*[sum((F.col(z) - F.lit(c[j])) ** 2 for j, z in enumerate(Z)) for c in centres])
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def kmeans_clusters(
-    scaled: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 300, polish_rounds: int = 30
+    scaled: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 300, tolerance: float = 1e-9
 ) -> DataFrame:
     """Adds ``cluster`` (int) by Euclidean k-means on ``R_z, F_z, M_z``.
 
-    MLlib fits the centres (k-means|| start). Lloyd rounds then continue until
-    no user is strictly closer to another cluster's mean than to its own, so
-    the result is a converged clustering. ``scaled`` should be a materialised
-    table, since it is read once per round; each changed round is
-    checkpointed to cut the lineage.
+    MLlib fits the centres (k-means|| start). Lloyd rounds then go on, on the k
+    centres only, until each centre is the mean of its users; users are assigned
+    once, at the end. ``scaled`` should be a materialised table, since it is read
+    once per round. Raises an error if ``max_iter`` rounds do not suffice.
     """
     assembler = VectorAssembler(inputCols=Z, outputCol="_features")
-    model = KMeans(
-        k=k, seed=seed, maxIter=max_iter, featuresCol="_features", predictionCol="cluster"
-    ).fit(assembler.transform(scaled))
-    current = model.transform(assembler.transform(scaled)).drop("_features")
-    current = current.withColumn("cluster", F.col("cluster").cast("int"))
-    for _ in range(polish_rounds):
-        means = current.groupBy("cluster").agg(*[F.avg(z).alias(z) for z in Z]).collect()
-        ids = [r["cluster"] for r in means]
-        centres = [[r[z] for z in Z] for r in means]
-        scored = _relabel(current, ids, centres)
-        closer = F.col("_near_d") < F.col("_own_d")
-        if scored.where(closer).limit(1).count() == 0:
-            break
-        current = (
-            scored.withColumn("cluster", F.when(closer, F.col("_near")).otherwise(F.col("cluster")))
-            .drop("_own_d", "_near_d", "_near")
-            .checkpoint()
-        )
-    return current
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features").fit(assembler.transform(scaled))
+    centres = [[float(x) for x in c] for c in model.clusterCenters()]
+    for _ in range(max_iter):
+        means = scaled.groupBy(_nearest(centres).alias("cluster")).agg(*[F.avg(z).alias(z) for z in Z]).collect()
+        moved = list(centres)
+        for r in means:
+            moved[r["cluster"]] = [r[z] for z in Z]
+        shift = max(abs(a - b) for old, new in zip(centres, moved) for a, b in zip(old, new))
+        centres = moved
+        if shift <= tolerance:
+            return scaled.withColumn("cluster", _nearest(centres))
+    raise RuntimeError(f"k-means did not converge within {max_iter} rounds")
 
 
 def segment_labels(assigned: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """Runnable jobs: each takes ``(spark, source_dir)`` and returns a DataFrame.
 
+Further keyword arguments are the options of ``ExportModels``: the run date
+``as_of`` and the ``launch`` to evaluate.
+
 ``source_dir`` holds the exports (``web_events.parquet``,
 ``intraday_events.parquet``, ``launch_calendar.parquet``). Tables, reports and
 streaming progress go to a stable folder under ``spark.checkpoint.dir``
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import campaigns, customers, quality, staging
-from marketlens.plans.models import DEFAULT_AS_OF, ExportModels
+from marketlens.plans.models import ExportModels
 from marketlens.session import is_written
 from marketlens.sources import fact_store
 from marketlens.sources.events import ingest_events
@@ -24,58 +27,58 @@ from marketlens.sources.schemas import FACT_SCHEMA
 # --- ingest and staging ---------------------------------------------------------
 
 
-def raw_event_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+def raw_event_ingest(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Validate every raw event and count rows per outcome; quarantine bad dates."""
-    p = ExportModels(spark, source_dir)
+    p = ExportModels(spark, source_dir, **options)
     return ingest_events(spark, p.events_path, p.path("quarantine", "bad_date"))
 
 
-def stg_events_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = ExportModels(spark, source_dir)
+def stg_events_build(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    p = ExportModels(spark, source_dir, **options)
     return staging.register_staging_views(p.raw)["stg_events"]
 
 
-def sessions_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = ExportModels(spark, source_dir)
+def sessions_build(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    p = ExportModels(spark, source_dir, **options)
     return staging.register_staging_views(p.raw)["stg_sessions"]
 
 
-def purchase_lines_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = ExportModels(spark, source_dir)
+def purchase_lines_build(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    p = ExportModels(spark, source_dir, **options)
     return staging.register_staging_views(p.raw)["stg_purchases"]
 
 
-def traffic_touches_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = ExportModels(spark, source_dir)
+def traffic_touches_build(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    p = ExportModels(spark, source_dir, **options)
     return staging.register_staging_views(p.raw)["stg_traffic_touches"]
 
 
-def param_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staging.param_catalog(ExportModels(spark, source_dir).raw)
+def param_catalog(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return staging.param_catalog(ExportModels(spark, source_dir, **options).raw)
 
 
-def unnest_params(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staging.unnest_params(ExportModels(spark, source_dir).raw)
+def unnest_params(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return staging.unnest_params(ExportModels(spark, source_dir, **options).raw)
 
 
-def unnest_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staging.unnest_items(ExportModels(spark, source_dir).raw)
+def unnest_items(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return staging.unnest_items(ExportModels(spark, source_dir, **options).raw)
 
 
 # --- fact ------------------------------------------------------------------------
 
 
-def daily_event_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return campaigns.daily_event_metrics(ExportModels(spark, source_dir).models["stg_events"])
+def daily_event_metrics(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return campaigns.daily_event_metrics(ExportModels(spark, source_dir, **options).models["stg_events"])
 
 
-def daily_session_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return campaigns.daily_session_metrics(ExportModels(spark, source_dir).models["stg_sessions"])
+def daily_session_metrics(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return campaigns.daily_session_metrics(ExportModels(spark, source_dir, **options).models["stg_sessions"])
 
 
-def daily_transaction_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_transaction_metrics(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     return campaigns.daily_transaction_metrics(
-        ExportModels(spark, source_dir).models["stg_purchases"]
+        ExportModels(spark, source_dir, **options).models["stg_purchases"]
     )
 
 
@@ -85,13 +88,13 @@ def write_and_load_fact(p: ExportModels, null_safe: bool = False) -> DataFrame:
     return fact_store.load_fact(p.spark, path)
 
 
-def campaign_fact_build(spark: SparkSession, source_dir: str) -> DataFrame:
+def campaign_fact_build(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Build the fact, replace the date-partitioned table and read it back."""
-    return write_and_load_fact(ExportModels(spark, source_dir))
+    return write_and_load_fact(ExportModels(spark, source_dir, **options))
 
 
-def campaign_fact_null_safe_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    return write_and_load_fact(ExportModels(spark, source_dir), null_safe=True)
+def campaign_fact_null_safe_build(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return write_and_load_fact(ExportModels(spark, source_dir, **options), null_safe=True)
 
 
 def last_export_dates(raw_models: dict[str, DataFrame], days: int) -> list[dt.date]:
@@ -116,9 +119,9 @@ def refresh_fact(p: ExportModels, path: str, dates: list[dt.date | None]) -> Non
     fact_store.replace_fact_dates(campaigns.campaign_fact(ev, sess, tx), path, dates)
 
 
-def fact_partition_refresh(spark: SparkSession, source_dir: str, days: int = 7) -> DataFrame:
+def fact_partition_refresh(spark: SparkSession, source_dir: str, days: int = 7, **options) -> DataFrame:
     """Refresh the last ``days`` export dates of the fact table; other dates stay as written."""
-    p = ExportModels(spark, source_dir)
+    p = ExportModels(spark, source_dir, **options)
     path = p.path("fact_campaign_performance")
     if not is_written(spark, path):
         fact_store.write_fact(p.fact(), path)
@@ -127,47 +130,47 @@ def fact_partition_refresh(spark: SparkSession, source_dir: str, days: int = 7)
 
 
 def fact_window_load(
-    spark: SparkSession, source_dir: str, start: dt.date = dt.date(2026, 3, 1), end: dt.date = dt.date(2026, 3, 31)
+    spark: SparkSession, source_dir: str, start: dt.date = dt.date(2026, 3, 1), end: dt.date = dt.date(2026, 3, 31), **options
 ) -> DataFrame:
     """The written fact from ``start`` to ``end`` (inclusive), read through partition pruning."""
-    p = ExportModels(spark, source_dir)
+    p = ExportModels(spark, source_dir, **options)
     path = p.path("fact_campaign_performance")
     fact_store.refresh_changed_dates(p.fact(), path)
     return fact_store.load_fact(spark, path, start, end)
 
 
-def clean_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ExportModels(spark, source_dir).clean
+def clean_fact(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return ExportModels(spark, source_dir, **options).clean
 
 
-def row_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return campaigns.row_kpis(ExportModels(spark, source_dir).clean)
+def row_kpis(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return campaigns.row_kpis(ExportModels(spark, source_dir, **options).clean)
 
 
-def fact_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.fact_daily_totals(ExportModels(spark, source_dir).fact())
+def fact_daily_totals(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return quality.fact_daily_totals(ExportModels(spark, source_dir, **options).fact())
 
 
-def staging_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = ExportModels(spark, source_dir).models
+def staging_daily_totals(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    m = ExportModels(spark, source_dir, **options).models
     return quality.staging_daily_totals(m["stg_events"], m["stg_sessions"], m["stg_purchases"])
 
 
-def channel_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
-    return campaigns.channel_baseline(ExportModels(spark, source_dir).clean)
+def channel_baseline(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return campaigns.channel_baseline(ExportModels(spark, source_dir, **options).clean)
 
 
-def campaign_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
-    return campaigns.campaign_baseline(ExportModels(spark, source_dir).clean)
+def campaign_baseline(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return campaigns.campaign_baseline(ExportModels(spark, source_dir, **options).clean)
 
 
-def top_channels(spark: SparkSession, source_dir: str) -> DataFrame:
-    return campaigns.top_channels(campaigns.channel_baseline(ExportModels(spark, source_dir).clean))
+def top_channels(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return campaigns.top_channels(campaigns.channel_baseline(ExportModels(spark, source_dir, **options).clean))
 
 
-def channel_leaderboard_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def channel_leaderboard_report(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Raw events to the written fact to the channel leaderboard CSV."""
-    p = ExportModels(spark, source_dir)
+    p = ExportModels(spark, source_dir, **options)
     fact = write_and_load_fact(p)
     board = campaigns.channel_baseline(campaigns.clean_fact(fact)).orderBy(
         F.desc_nulls_last("revenue"), F.asc("channel")
@@ -176,8 +179,8 @@ def channel_leaderboard_report(spark: SparkSession, source_dir: str) -> DataFram
     return board
 
 
-def campaign_leaderboard_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = ExportModels(spark, source_dir)
+def campaign_leaderboard_report(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    p = ExportModels(spark, source_dir, **options)
     fact = write_and_load_fact(p)
     board = campaigns.campaign_baseline(campaigns.clean_fact(fact)).orderBy(
         F.desc_nulls_last("revenue"), F.asc("channel"), F.asc("campaign")
@@ -189,25 +192,25 @@ def campaign_leaderboard_report(spark: SparkSession, source_dir: str) -> DataFra
 # --- profiles and checks -----------------------------------------------------------
 
 
-def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+def profile_columns(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Exact profile of the fact; the fact is checkpointed since the profile reads it four times."""
-    return quality.profile_columns(ExportModels(spark, source_dir).fact().checkpoint())
+    return quality.profile_columns(ExportModels(spark, source_dir, **options).fact().checkpoint())
 
 
-def profile_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.profile_date_range(ExportModels(spark, source_dir).fact())
+def profile_date_range(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return quality.profile_date_range(ExportModels(spark, source_dir, **options).fact())
 
 
-def profile_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.profile_nulls(ExportModels(spark, source_dir).fact())
+def profile_nulls(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return quality.profile_nulls(ExportModels(spark, source_dir, **options).fact())
 
 
-def approx_profile_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.approx_profile_quartiles(ExportModels(spark, source_dir).fact())
+def approx_profile_quartiles(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return quality.approx_profile_quartiles(ExportModels(spark, source_dir, **options).fact())
 
 
-def check_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = ExportModels(spark, source_dir)
+def check_reconciliation(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    p = ExportModels(spark, source_dir, **options)
     m = p.models
     return quality.check_reconciliation(
         quality.fact_daily_totals(p.fact()),
@@ -215,84 +218,84 @@ def check_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def check_kpi_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_kpi_bounds(ExportModels(spark, source_dir).fact())
+def check_kpi_bounds(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return quality.check_kpi_bounds(ExportModels(spark, source_dir, **options).fact())
 
 
-def check_negative_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_negative_metrics(ExportModels(spark, source_dir).fact())
+def check_negative_metrics(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return quality.check_negative_metrics(ExportModels(spark, source_dir, **options).fact())
 
 
-def check_multiday_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_multiday_transactions(ExportModels(spark, source_dir).models["stg_purchases"])
+def check_multiday_transactions(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return quality.check_multiday_transactions(ExportModels(spark, source_dir, **options).models["stg_purchases"])
 
 
-def check_channel_labels(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_channel_labels(ExportModels(spark, source_dir).fact())
+def check_channel_labels(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return quality.check_channel_labels(ExportModels(spark, source_dir, **options).fact())
 
 
-def check_conversions_vs_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_conversions_vs_sessions(ExportModels(spark, source_dir).fact())
+def check_conversions_vs_sessions(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return quality.check_conversions_vs_sessions(ExportModels(spark, source_dir, **options).fact())
 
 
-def check_fact_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = ExportModels(spark, source_dir)
+def check_fact_completeness(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    p = ExportModels(spark, source_dir, **options)
     return quality.check_fact_completeness(p.models["stg_events"], p.fact())
 
 
-def check_customer_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_customer_nulls(ExportModels(spark, source_dir).customers())
+def check_customer_nulls(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return quality.check_customer_nulls(ExportModels(spark, source_dir, **options).customers())
 
 
-def check_rfm_sanity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_rfm_sanity(ExportModels(spark, source_dir).customers())
+def check_rfm_sanity(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return quality.check_rfm_sanity(ExportModels(spark, source_dir, **options).customers())
 
 
-def check_touch_readiness(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_touch_readiness(ExportModels(spark, source_dir).models["stg_traffic_touches"])
+def check_touch_readiness(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return quality.check_touch_readiness(ExportModels(spark, source_dir, **options).models["stg_traffic_touches"])
 
 
-def raw_duplicate_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = ExportModels(spark, source_dir)
+def raw_duplicate_audit(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    p = ExportModels(spark, source_dir, **options)
     return quality.raw_duplicate_audit({"web_events": p.raw, "intraday_events": p.intraday_raw})
 
 
-def late_event_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.late_event_audit(ExportModels(spark, source_dir).raw)
+def late_event_audit(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return quality.late_event_audit(ExportModels(spark, source_dir, **options).raw)
 
 
 # --- customers ---------------------------------------------------------------------
 
 
-def user_activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.user_activity(ExportModels(spark, source_dir).models["stg_sessions"])
+def user_activity(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return customers.user_activity(ExportModels(spark, source_dir, **options).models["stg_sessions"])
 
 
-def user_event_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.user_event_totals(ExportModels(spark, source_dir).models["stg_events"])
+def user_event_totals(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return customers.user_event_totals(ExportModels(spark, source_dir, **options).models["stg_events"])
 
 
-def user_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.user_purchases(ExportModels(spark, source_dir).models["stg_purchases"])
+def user_purchases(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return customers.user_purchases(ExportModels(spark, source_dir, **options).models["stg_purchases"])
 
 
-def user_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.user_attributes(ExportModels(spark, source_dir).models["stg_events"])
+def user_attributes(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return customers.user_attributes(ExportModels(spark, source_dir, **options).models["stg_events"])
 
 
-def customer_dimension_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim = ExportModels(spark, source_dir, as_of=DEFAULT_AS_OF).customers()
+def customer_dimension_build(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    dim = ExportModels(spark, source_dir, **options).customers()
     dim.createOrReplaceTempView("dim_customers")
     return dim
 
 
-def customer_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ExportModels(spark, source_dir).customer_load()
+def customer_load(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return ExportModels(spark, source_dir, **options).customer_load()
 
 
-def coerce_types(spark: SparkSession, source_dir: str) -> DataFrame:
+def coerce_types(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Write the fact as text, read it back and convert it to typed columns."""
-    p = ExportModels(spark, source_dir)
+    p = ExportModels(spark, source_dir, **options)
     path = p.path("reports", "fact_as_text")
     export_csv(p.fact(), path)
     text = read_report_text(spark, path)
@@ -303,11 +306,11 @@ def coerce_types(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def label_variant_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def label_variant_audit(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Label texts that differ only by case, spaces or accents, with rows and users per variant."""
-    return quality.label_variant_audit(ExportModels(spark, source_dir).models["stg_events"])
+    return quality.label_variant_audit(ExportModels(spark, source_dir, **options).models["stg_events"])
 
 
-def purchase_currency_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def purchase_currency_audit(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Purchase lines, transactions and revenue per stored currency text."""
-    return quality.purchase_currency_audit(ExportModels(spark, source_dir).models["stg_purchases"])
+    return quality.purchase_currency_audit(ExportModels(spark, source_dir, **options).models["stg_purchases"])

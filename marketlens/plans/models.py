@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,16 @@ from marketlens.operators import campaigns, customers, staging
 from marketlens.session import checkpoint_root, configure_session, workspace_dir
 from marketlens.sources.events import read_events, read_launch_calendar
 
-# The run date used for recency when a job is not given one: the day after the
-# last event of the exports the jobs are pointed at in the examples.
-DEFAULT_AS_OF = dt.date(2026, 4, 27)
+@dataclass(frozen=True)
+class Launch:
+    """One planned launch to evaluate."""
+
+    launch_id: int
+    field: str
+    value: str
+    launch_date: dt.date
+    outcome: str
+    period: str
 
 
 class LazyModels(Mapping):
@@ -46,14 +54,20 @@ class LazyModels(Mapping):
 
 
 class ExportModels:
-    """Lazy models over ``<source_dir>/web_events.parquet`` and friends."""
+    """Lazy models over ``<source_dir>/web_events.parquet`` and friends.
+
+    ``events`` takes the place of the daily export, ``as_of`` is the day that
+    recency counts from (default: today), and ``launch`` is the one that the
+    single-launch jobs evaluate (default: the calendar's first).
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         source_dir: str,
         events: DataFrame | None = None,
-        as_of: dt.date | None = DEFAULT_AS_OF,
+        as_of: dt.date | None = None,
+        launch: Launch | None = None,
     ) -> None:
         self.spark = configure_session(spark)
         checkpoint_root(spark)
@@ -61,6 +75,7 @@ class ExportModels:
         self.events_path = f"{self.source_dir}/web_events.parquet"
         self.events = events
         self.as_of = as_of
+        self.launch = launch
 
     def path(self, *parts: str) -> str:
         """A folder in the shared workspace for this input."""

@@ -55,9 +55,9 @@ def build_models(p: ExportModels) -> dict[str, DataFrame]:
     return {**models, "dim_customers": dim}
 
 
-def model_build_run(spark: SparkSession, source_dir: str) -> DataFrame:
+def model_build_run(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Raw events to the staging views, the written fact and the customer view, with row counts."""
-    p = ExportModels(spark, source_dir)
+    p = ExportModels(spark, source_dir, **options)
     models = build_models(p)
     fact = fact_store.load_fact(spark, fact_path(p))
     counted = [
@@ -137,9 +137,9 @@ def check_suite(
     return spark.read.parquet(out)
 
 
-def sanity_check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+def sanity_check_suite(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Build the models, then run every check and report its counts."""
-    p = ExportModels(spark, source_dir)
+    p = ExportModels(spark, source_dir, **options)
     models = build_models(p)
     fact = fact_store.load_fact(spark, fact_path(p))
     return check_suite(spark, models, fact, models["dim_customers"], p.path("checks"))
@@ -150,13 +150,9 @@ def sanity_check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
 REPORT_SCHEMA = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows", T.LongType())])
 
 
-def _count_report(spark: SparkSession, path: str) -> int:
-    return spark.read.option("header", True).csv(path).count()
-
-
-def marketing_analysis_run(spark: SparkSession, source_dir: str) -> DataFrame:
+def marketing_analysis_run(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """From the written fact and customer table to all nine reports; rows per report."""
-    p = ExportModels(spark, source_dir)
+    p = ExportModels(spark, source_dir, **options)
     models = build_models(p)
     fact = fact_store.load_fact(spark, fact_path(p))
     clean = campaigns.clean_fact(fact).checkpoint()
@@ -189,9 +185,7 @@ def marketing_analysis_run(spark: SparkSession, source_dir: str) -> DataFrame:
     per_user = {"rfm_assignments", "rfm_enriched"}
     counts = []
     for name, df in reports.items():
-        path = p.path("reports", name)
-        export_csv(df, path, single_file=name not in per_user)
-        counts.append((name, _count_report(spark, path)))
+        counts.append((name, export_csv(df, p.path("reports", name), single_file=name not in per_user)))
     return spark.createDataFrame(counts, REPORT_SCHEMA)
 
 
@@ -202,9 +196,9 @@ def merged_path(p: ExportModels) -> str:
     return p.path("merged_events")
 
 
-def intraday_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+def intraday_merge(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Fold intraday rows of dates without a daily export into the events; rows per date text."""
-    p = ExportModels(spark, source_dir)
+    p = ExportModels(spark, source_dir, **options)
     target = merged_path(p)
     intraday.write_merged(p.raw, p.intraday_raw, target)
     return intraday.merge_summary(intraday.read_merged(spark, target, with_origin=True))
@@ -216,7 +210,7 @@ def merged_models(p: ExportModels) -> ExportModels:
     return ExportModels(p.spark, p.source_dir, events=merged, as_of=p.as_of)
 
 
-def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def nightly_refresh(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Merge the intraday export, refresh the affected fact dates, rebuild customers, rerun checks.
 
     The fact over all merged events is compared date by date with the written
@@ -225,7 +219,7 @@ def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     of older sessions, and needs no record of earlier nights: a rerun after a
     stop replaces what is still different. Returns the fact table read back in full.
     """
-    merged = merged_models(ExportModels(spark, source_dir))
+    merged = merged_models(ExportModels(spark, source_dir, **options))
     models = materialised_models(merged, "staging_nightly")
     path = merged.path("fact_nightly")
     fact_store.refresh_changed_dates(campaigns.build_fact(models), path)
@@ -240,12 +234,12 @@ def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- approximate dashboards ------------------------------------------------------
 
 
-def approx_channel_reach(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.approx_channel_reach(ExportModels(spark, source_dir).models["stg_events"])
+def approx_channel_reach(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return approx.approx_channel_reach(ExportModels(spark, source_dir, **options).models["stg_events"])
 
 
-def approx_session_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.approx_session_duration_quantiles(ExportModels(spark, source_dir).models["stg_sessions"])
+def approx_session_duration_quantiles(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    return approx.approx_session_duration_quantiles(ExportModels(spark, source_dir, **options).models["stg_sessions"])
 
 
 # --- streaming ------------------------------------------------------------------
@@ -262,19 +256,19 @@ def _stream(p: ExportModels, name: str, builders: incremental.PartialBuilders) -
     return store
 
 
-def stream_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_sessions(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Sessions maintained by a stream over the merged events."""
-    store = _stream(ExportModels(spark, source_dir), "sessions", incremental.SESSION_BUILDERS)
+    store = _stream(ExportModels(spark, source_dir, **options), "sessions", incremental.SESSION_BUILDERS)
     return incremental.current_sessions(store)
 
 
-def stream_customer_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_customer_totals(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Per-user session, event, purchase and revenue totals maintained by a stream."""
-    store = _stream(ExportModels(spark, source_dir), "customer_totals", incremental.CUSTOMER_BUILDERS)
+    store = _stream(ExportModels(spark, source_dir, **options), "customer_totals", incremental.CUSTOMER_BUILDERS)
     return incremental.current_customer_totals(store)
 
 
-def stream_campaign_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_campaign_fact(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """The null-safe campaign fact maintained by a stream, late rows included."""
-    store = _stream(ExportModels(spark, source_dir), "campaign_fact", incremental.FACT_BUILDERS)
+    store = _stream(ExportModels(spark, source_dir, **options), "campaign_fact", incremental.FACT_BUILDERS)
     return incremental.current_fact(store)

@@ -1,14 +1,14 @@
 -- uses: stg_events
-SELECT field, label_key, variant, rows, users, variants FROM (
-  SELECT *, CAST(count(*) OVER (PARTITION BY field, label_key) AS BIGINT) AS variants FROM (
-    SELECT field, label_key, variant, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT user_pseudo_id) AS BIGINT) AS users
-    FROM (
-      SELECT 'source' AS field, translate(lower(trim(source)), 'àáâãäåçèéêëìíîïñòóôõöùúûüýÿ', 'aaaaaaceeeeiiiinooooouuuuyy') AS label_key, source AS variant, user_pseudo_id FROM stg_events WHERE source IS NOT NULL
-      UNION ALL
-      SELECT 'medium', translate(lower(trim(medium)), 'àáâãäåçèéêëìíîïñòóôõöùúûüýÿ', 'aaaaaaceeeeiiiinooooouuuuyy'), medium, user_pseudo_id FROM stg_events WHERE medium IS NOT NULL
-      UNION ALL
-      SELECT 'campaign', translate(lower(trim(campaign)), 'àáâãäåçèéêëìíîïñòóôõöùúûüýÿ', 'aaaaaaceeeeiiiinooooouuuuyy'), campaign, user_pseudo_id FROM stg_events WHERE campaign IS NOT NULL
-    ) GROUP BY 1, 2, 3
-  )
-) WHERE variants > 1
+SELECT field, min(lower(trim(variant))) OVER same AS label_key, variant, rows, users, count(*) OVER same AS variants
+FROM (
+  SELECT field, variant, count(*) AS rows, count(DISTINCT user_pseudo_id) AS users
+  FROM (
+    SELECT user_pseudo_id,
+      unnest([{'field': 'source', 'variant': source}, {'field': 'medium', 'variant': medium}, {'field': 'campaign', 'variant': campaign}], recursive := true)
+    FROM stg_events
+  ) AS labels
+  WHERE variant IS NOT NULL GROUP BY ALL
+) AS variants
+WINDOW same AS (PARTITION BY field, strip_accents(lower(trim(variant))))
+QUALIFY count(*) OVER same > 1
 ORDER BY field, label_key, rows DESC, variant

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as CSV with a header line and no index column.
+def export_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
+    """Write ``df`` as CSV with a header line and no index column; returns the rows written.
 
     Text with commas or quotes is quoted, and an inner quote is doubled. Small
     ordered reports may ask for ``single_file``; per-user reports keep one
     file per task so no single task writes them whole.
     """
-    out = df.coalesce(1) if single_file else df
+    written = Observation()
+    out = (df.coalesce(1) if single_file else df).observe(written, F.count(F.lit(1)).alias("rows"))
     (
         out.write.mode("overwrite")
         .option("header", True)
@@ -23,6 +25,7 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    return written.get["rows"]
 
 
 def read_report_text(spark: SparkSession, path: str) -> DataFrame:

@@ -11,13 +11,14 @@ import pytest
 from marketlens.operators import segments
 from marketlens.plans import analysis, jobs
 from tests.helpers import assert_matches_sql, duck_rows, same_rows
+from tests.plain_models import AS_OF
 
 
 @pytest.mark.parametrize(
     "name", ["label_treatment", "did_panel", "did_trends", "did_prepost", "date_trend", "time_controls", "exposure_matrix"]
 )
 def test_lift_and_design_tables(spark, sf_medium, name):
-    assert_matches_sql(getattr(analysis, name)(spark, sf_medium), sf_medium, name, ordered=name == "did_panel")
+    assert_matches_sql(getattr(analysis, name)(spark, sf_medium, as_of=AS_OF), sf_medium, name, ordered=name == "did_panel")
 
 
 def test_profiles(spark, sf_medium):
@@ -111,7 +112,7 @@ def test_top_attribution_order(spark, sf_medium):
 def assigned(spark, sf_medium):
     from marketlens.plans.models import ExportModels
 
-    return analysis.clustered(ExportModels(spark, sf_medium)).toPandas()
+    return analysis.clustered(ExportModels(spark, sf_medium, as_of=AS_OF)).toPandas()
 
 
 def test_kmeans_is_a_converged_clustering(assigned):
@@ -125,8 +126,8 @@ def test_kmeans_is_a_converged_clustering(assigned):
 
 
 def test_rfm_features_and_zscores(spark, sf_medium, assigned):
-    feats = analysis.rfm_features(spark, sf_medium).toPandas()
-    dim = jobs.customer_load(spark, sf_medium).toPandas()
+    feats = analysis.rfm_features(spark, sf_medium, as_of=AS_OF).toPandas()
+    dim = jobs.customer_load(spark, sf_medium, as_of=AS_OF).toPandas()
     rec = dim.recency_days.astype(float)
     expected = rec.fillna(rec.median())
     merged = feats.merge(dim.assign(exp=expected), on="user_id")
@@ -138,8 +139,8 @@ def test_rfm_features_and_zscores(spark, sf_medium, assigned):
 
 
 def test_segment_tables_add_up(spark, sf_medium):
-    summary = analysis.segment_summary(spark, sf_medium).collect()
-    feats = analysis.rfm_features(spark, sf_medium).toPandas()
+    summary = analysis.segment_summary(spark, sf_medium, as_of=AS_OF).collect()
+    feats = analysis.rfm_features(spark, sf_medium, as_of=AS_OF).toPandas()
     assert sum(r["size"] for r in summary) == len(feats)
     assert sum(r.Monetary_sum for r in summary) == pytest.approx(feats.Monetary.sum())
     labels = [r.segment_label for r in summary]
@@ -148,10 +149,10 @@ def test_segment_tables_add_up(spark, sf_medium):
 
 
 def test_ltv_regression_matches_numpy(spark, sf_medium):
-    feats = analysis.drop_nonfinite(spark, sf_medium).toPandas()
+    feats = analysis.drop_nonfinite(spark, sf_medium, as_of=AS_OF).toPandas()
     X = np.column_stack([np.ones(len(feats)), feats[["early_sessions", "early_events", "early_purchases", "days_since_first"]].to_numpy()])
     b, se = _ols(X, feats.revenue_total.to_numpy())
-    got = analysis.ltv_regression(spark, sf_medium).collect()
+    got = analysis.ltv_regression(spark, sf_medium, as_of=AS_OF).collect()
     assert [r.variable for r in got] == ["const", "early_sessions", "early_events", "early_purchases", "days_since_first"]
     for i, r in enumerate(got):
         assert r.coef == pytest.approx(b[i], rel=1e-7, abs=1e-9)
@@ -159,8 +160,8 @@ def test_ltv_regression_matches_numpy(spark, sf_medium):
 
 
 def test_ltv_caps_use_exact_quantile(spark, sf_medium):
-    dim = jobs.customer_load(spark, sf_medium).toPandas()
-    feats = analysis.ltv_features(spark, sf_medium).toPandas().set_index("user_id")
+    dim = jobs.customer_load(spark, sf_medium, as_of=AS_OF).toPandas()
+    feats = analysis.ltv_features(spark, sf_medium, as_of=AS_OF).toPandas().set_index("user_id")
     for name, src in [("early_sessions", "sessions_count"), ("early_events", "total_events"), ("early_purchases", "purchases_count")]:
         x = dim.set_index("user_id")[src].astype(float)
         cap = x.quantile(0.99)
@@ -184,9 +185,9 @@ def test_user_attributes_pick_values_the_user_has(spark, sf_medium):
 
 
 def test_kmeans_sweep_errors_are_bounded(spark, sf_medium):
-    sweep = analysis.kmeans_k_sweep(spark, sf_medium).orderBy("k").collect()
+    sweep = analysis.kmeans_k_sweep(spark, sf_medium, as_of=AS_OF).orderBy("k").collect()
     assert [r.k for r in sweep] == list(range(2, 9))
-    z = analysis.rfm_standardize(spark, sf_medium).toPandas()
+    z = analysis.rfm_standardize(spark, sf_medium, as_of=AS_OF).toPandas()
     total = float((z[list(segments.Z)] ** 2).to_numpy().sum())
     for r in sweep:
         assert 0 <= r.within_cluster_sse <= total + 1e-6

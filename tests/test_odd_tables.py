@@ -10,11 +10,12 @@ from marketlens.plans import jobs
 from marketlens.plans.models import ExportModels
 from tests.helpers import assert_matches_sql, lift_per_launch
 from tests.test_checks_customers_sql import CASES, ORDERED
+from tests.plain_models import AS_OF
 
 
 @pytest.fixture(scope="module")
 def models(spark, sf_odd):
-    return ExportModels(spark, sf_odd)
+    return ExportModels(spark, sf_odd, as_of=AS_OF)
 
 
 @pytest.mark.parametrize(
@@ -33,11 +34,11 @@ def test_fact_both_join_modes_and_leaderboards(models, sf_odd):
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0] for c in CASES])
 def test_checks_and_rollups(spark, sf_odd, job, sql):
-    assert_matches_sql(getattr(jobs, job)(spark, sf_odd), sf_odd, sql, ordered=job in ORDERED)
+    assert_matches_sql(getattr(jobs, job)(spark, sf_odd, as_of=AS_OF), sf_odd, sql, ordered=job in ORDERED)
 
 
 def test_customer_dimension(spark, sf_odd):
-    dim = jobs.customer_dimension_build(spark, sf_odd)
+    dim = jobs.customer_dimension_build(spark, sf_odd, as_of=AS_OF)
     cols = [c for c in dim.columns if c not in ("device_category", "country", "platform")]
     assert_matches_sql(dim.select(*cols), sf_odd, "dim_customers")
 

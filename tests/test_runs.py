@@ -13,6 +13,7 @@ from marketlens.plans.models import ExportModels
 from marketlens.session import workspace_dir
 from marketlens.sources import fact_store
 from tests.helpers import assert_matches_sql, duck_rows, same_rows
+from tests.plain_models import AS_OF
 
 
 def rows(df):
@@ -32,8 +33,8 @@ def test_nightly_refresh_over_several_nights(spark, sf_small, tmp_path):
     nights = [daily.where("event_date < '20260422'"), daily.where("event_date < '20260424'"), daily, daily.where("event_date <> '20260310'"), daily]
     for exported in nights:
         exported.write.mode("overwrite").parquet(f"{source}/web_events.parquet")
-        merged = runs.merged_models(ExportModels(spark, source))
-        same_rows(rows(runs.nightly_refresh(spark, source)), rows(merged.fact()))
+        merged = runs.merged_models(ExportModels(spark, source, as_of=AS_OF))
+        same_rows(rows(runs.nightly_refresh(spark, source, as_of=AS_OF)), rows(merged.fact()))
 
 
 def test_merge_empties_days_that_vanished(spark, sf_small, tmp_path):
@@ -55,7 +56,7 @@ def test_fact_partition_refresh_and_window(spark, sf_medium):
 def test_refresh_after_a_stopped_first_write(spark, sf_small, tmp_path):
     source = str(tmp_path / "exports")
     spark.read.parquet(os.path.join(sf_small, "web_events.parquet")).write.parquet(f"{source}/web_events.parquet")
-    p = ExportModels(spark, source)
+    p = ExportModels(spark, source, as_of=AS_OF)
     path = p.path("fact_campaign_performance")
     fact_store.write_fact(p.fact().where("event_date > '2026-04-20'"), path)
     os.remove(os.path.join(path.removeprefix("file:"), "_SUCCESS"))  # as a stopped write leaves it
@@ -63,7 +64,7 @@ def test_refresh_after_a_stopped_first_write(spark, sf_small, tmp_path):
 
 
 def test_refresh_empties_dates_without_rows(spark, sf_small, tmp_path):
-    fact, path = ExportModels(spark, sf_small).fact(), str(tmp_path / "fact")
+    fact, path = ExportModels(spark, sf_small, as_of=AS_OF).fact(), str(tmp_path / "fact")
     fact_store.write_fact(fact, path)
     day = dt.date(2026, 3, 10)
     others = fact.where("event_date is null or event_date <> '2026-03-10'")
@@ -89,21 +90,21 @@ def test_window_load_prunes_partitions(spark, sf_medium):
 
 
 def test_coerce_types_round_trip(spark, sf_medium):
-    assert_matches_sql(jobs.coerce_types(spark, sf_medium), sf_medium, "coerce_types")
+    assert_matches_sql(jobs.coerce_types(spark, sf_medium, as_of=AS_OF), sf_medium, "coerce_types")
 
 
 def test_check_suite_counts_match_checks(spark, sf_medium):
-    suite = {(r.check, r.metric): r.value for r in runs.sanity_check_suite(spark, sf_medium).collect()}
+    suite = {(r.check, r.metric): r.value for r in runs.sanity_check_suite(spark, sf_medium, as_of=AS_OF).collect()}
     for name in runs.ROW_CHECKS:
-        assert suite[(name, "rows")] == getattr(jobs, name)(spark, sf_medium).count()
-    labels = jobs.check_channel_labels(spark, sf_medium).first().asDict()
+        assert suite[(name, "rows")] == getattr(jobs, name)(spark, sf_medium, as_of=AS_OF).count()
+    labels = jobs.check_channel_labels(spark, sf_medium, as_of=AS_OF).first().asDict()
     for k, v in labels.items():
         assert suite[("check_channel_labels", k)] == v
     assert len(suite) == 6 + 4 + 4 + 3 + 2
 
 
 def test_model_build_counts(spark, sf_medium):
-    counts = {r.object: r.rows for r in runs.model_build_run(spark, sf_medium).collect()}
+    counts = {r.object: r.rows for r in runs.model_build_run(spark, sf_medium, as_of=AS_OF).collect()}
     for obj, sql in [("stg_events", "stg_events"), ("stg_sessions", "stg_sessions"), ("stg_purchases", "stg_purchases"),
                      ("stg_traffic_touches", "stg_traffic_touches"), ("fact_campaign_performance", "campaign_fact"),
                      ("dim_customers", "dim_customers")]:

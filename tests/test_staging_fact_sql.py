@@ -7,11 +7,12 @@ import pytest
 from marketlens.operators import campaigns
 from marketlens.plans.models import ExportModels
 from tests.helpers import assert_matches_sql
+from tests.plain_models import AS_OF
 
 
 @pytest.fixture(scope="module")
 def pipe(spark, sf_medium):
-    return ExportModels(spark, sf_medium)
+    return ExportModels(spark, sf_medium, as_of=AS_OF)
 
 
 @pytest.mark.parametrize(

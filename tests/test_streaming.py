@@ -13,6 +13,7 @@ from marketlens.plans import runs
 from marketlens.plans.models import ExportModels
 from marketlens.streaming import incremental
 from tests.helpers import same_rows
+from tests.plain_models import AS_OF
 
 ALL_BUILDERS = {**incremental.FACT_BUILDERS, **incremental.CUSTOMER_BUILDERS}
 
@@ -42,7 +43,7 @@ def assert_equals_batch(store, events):
 
 @pytest.fixture
 def events(spark, sf_small):
-    return ExportModels(spark, sf_small).raw
+    return ExportModels(spark, sf_small, as_of=AS_OF).raw
 
 
 @pytest.fixture
@@ -58,7 +59,7 @@ def test_jobs_equal_batch_and_take_in_a_second_day(spark, sf_small, tmp_path):
     # First the last three days have no daily export yet, then they do.
     for days in (daily.where("event_date < '20260422'"), daily):
         days.write.mode("overwrite").parquet(f"{source}/web_events.parquet")
-        merged = runs.merged_models(ExportModels(spark, source))
+        merged = runs.merged_models(ExportModels(spark, source, as_of=AS_OF))
         same_rows(rows(runs.stream_sessions(spark, source)), rows(merged.models["stg_sessions"]))
         same_rows(rows(runs.stream_campaign_fact(spark, source)), rows(merged.fact(null_safe=True)))
         totals = merged.customers().select("user_pseudo_id", "sessions_count", "total_events", "purchases_count", "total_revenue")
