@@ -88,7 +88,7 @@ class Matcher:
         return {i: distance for item, distance in best.items() for i in self.items[item]}
 
 
-def find_benchmark(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.06, min_characters: int = 50) -> DataFrame:
+def find_benchmark(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.08, min_characters: int = 50) -> DataFrame:
     """(doc_id, item_id, distance) for each benchmark item that occurs in a document.
 
     An item occurs when some part of the text equals it but for edits of at most
@@ -139,7 +139,7 @@ def _blocks(benchmark: DataFrame, min_characters: int) -> Iterator[dict[str, lis
         yield block
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.06) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.08) -> DataFrame:
     """`docs` without the documents that hold a benchmark item. Rows without an id stay."""
     leaks = saved(find_benchmark(docs, benchmark, error_rate).select("doc_id").where("doc_id is not null").distinct())
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)

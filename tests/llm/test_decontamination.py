@@ -46,7 +46,7 @@ def test_finds_exactly_the_items_within_budget(spark, monkeypatch):
             if wanted and len(wanted) >= 50:
                 wanted = d.normalised(wanted)
                 distance = slow_distance(wanted, d.normalised(text or ""))
-                if distance <= int(len(wanted) * 0.06):
+                if distance <= int(len(wanted) * 0.08):
                     expected[i, item] = distance
     found = d.find_benchmark(docs, bench).collect()
     assert {(r.doc_id, r.item_id): r.distance for r in found} == expected and len(found) == len(expected)
