@@ -189,13 +189,14 @@ def find_repeats(texts: DataFrame, length: int) -> DataFrame:
     return merged.unionByName(whole)
 
 
-def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, whole_characters: bool = False) -> DataFrame:
     """`docs` with `kept_text` in place of `text`, and n_bytes, n_removed and n_spans.
 
     Texts are UTF-8 bytes; every byte of a `length`-byte string that starts anywhere else
     too, in the same or another document, is removed. Strings are judged on the texts as
     given, occurrences may overlap, and none crosses documents. `kept_text` is binary, as
-    a cut may split a character. n_spans counts the maximal runs removed.
+    a cut may split a character; with `whole_characters` the rest of such a character goes
+    too. n_spans counts the maximal runs removed.
 
     A NULL text counts as empty and texts under `length` bytes stay whole. Repeated rows
     are copies of each other, so they lose everything if long enough. Copies are found
@@ -222,7 +223,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                     count += 1
                 at = max(at, stop)
             parts.append(data[at:])
-            kept.append(b"".join(parts))
+            left = b"".join(parts)
+            kept.append(left.decode("utf-8", "ignore").encode() if whole_characters and count else left)
             spans.append(count)
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(spans, pa.int64())], ["kept_text", "n_spans"])
 
@@ -242,10 +244,5 @@ def drop_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
     A character that a cut split is left out whole. All rows and columns stay.
     """
-
-    @F.arrow_udf("string")
-    def readable(texts: pa.Array) -> pa.Array:
-        return pa.array([t.as_py().decode("utf-8", "ignore") for t in texts], pa.string())
-
-    found = remove_repeats(docs, length).withColumn("text", readable("kept_text"))
+    found = remove_repeats(docs, length, whole_characters=True).withColumn("text", F.col("kept_text").cast("string"))
     return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
