@@ -12,7 +12,7 @@ from collections.abc import Mapping
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import latest_non_null, money_sum, safe_ratio
@@ -100,6 +100,56 @@ def dim_customers(
     )
 
 
+def customer_history(
+    events: DataFrame, lines: DataFrame, as_of: dt.date | str | None = None, weeks: int = 12
+) -> DataFrame:
+    """The dimension's dates, counts and revenue as known on ``as_of`` and each of the weeks before.
+
+    ``events`` are those of ``staging.session_events`` and ``lines`` the purchase
+    lines. All snapshots come from one pass: each event belongs to the oldest
+    snapshot that knows it, users are summed per such snapshot, and only these few
+    rows per user are repeated for the later ones. Sessions and transactions count from
+    the snapshot that knows their first event on.
+    """
+    end = F.current_date() if as_of is None else F.lit(as_of).cast("date")
+
+    def known(rows: DataFrame, ts: str) -> DataFrame:
+        age = F.datediff(end, F.to_date(ts))
+        return rows.where(age > 0).withColumn("back", F.least(F.lit(weeks - 1), F.floor((age - 1) / 7)).cast("int"))
+
+    def first_known(*key: str):
+        """1 on the row of the oldest snapshot; a key has at most one row per snapshot."""
+        oldest = F.max("back").over(Window.partitionBy(*key)) == F.col("back")
+        return F.when(F.col(key[-1]).isNotNull() & oldest, 1).otherwise(0)
+
+    in_session = F.col("ga_session_id").isNotNull()
+    day = F.when(in_session, F.to_date("event_ts"))
+    activity = (
+        known(events, "event_ts").groupBy(USER, "ga_session_id", "back")
+        .agg(F.count(F.lit(1)).alias("events"), F.min(day).alias("first_seen"), F.max(day).alias("last_seen"))
+        .withColumn("sessions", first_known(USER, "ga_session_id"))
+        .groupBy(USER, "back")
+        .agg(*[F.sum(c).alias(c) for c in ("events", "sessions")], F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+    )
+    bought = (
+        known(lines.where(F.col(USER).isNotNull()), "purchase_ts").groupBy(USER, "transaction_id", "back")
+        .agg(money_sum("line_revenue").alias("revenue"))
+        .withColumn("purchases", first_known(USER, "transaction_id"))
+        .groupBy(USER, "back").agg(F.sum("purchases").alias("purchases"), money_sum("revenue").alias("revenue"))
+    )
+    weekly = activity.unionByName(bought, allowMissingColumns=True)
+    snapshots = weekly.withColumn("back", F.explode(F.sequence(F.lit(0), "back"))).groupBy(USER, "back").agg(
+        F.min("first_seen").alias("first_seen_date"), F.max("last_seen").alias("last_seen_date"),
+        F.sum("sessions").alias("sessions_count"), F.sum("events").alias("total_events"),
+        F.coalesce(F.sum("purchases"), F.lit(0)).alias("purchases_count"), F.coalesce(money_sum("revenue"), F.lit(0.0)).alias("total_revenue"),
+    )
+    date = F.date_sub(end, F.col("back") * 7)
+    return snapshots.where("sessions_count > 0").select(
+        date.alias("as_of"), USER, "first_seen_date", "last_seen_date", F.datediff(date, "last_seen_date").cast("bigint").alias("recency_days"),
+        "sessions_count", F.when(F.col(USER).isNotNull(), F.col("total_events")).alias("total_events"), "purchases_count", "total_revenue",
+    )
+
+
 def build_customers(models: Mapping[str, DataFrame], as_of=None) -> DataFrame:
     """The dimension from the staging models."""
     return dim_customers(

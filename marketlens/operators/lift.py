@@ -280,3 +280,34 @@ def did_launch_batch(clean: DataFrame, calendar: DataFrame) -> DataFrame:
     fitted = launch_panels(clean, calendar).groupBy("launch_id").applyInPandas(fit_launch, BATCH_SCHEMA)
     launches = calendar.select(F.col("launch_id").cast("bigint")).distinct()
     return launches.join(fitted, "launch_id", "left")
+
+
+PRETREND_TERMS = ["Intercept", "treated", "date_num", "treated:date_num"]
+
+
+def launch_pretrends(clean: DataFrame, calendar: DataFrame) -> DataFrame:
+    """How much faster the treated outcome grew than the control's before each launch.
+
+    ``trend_gap`` is the ``treated:date_num`` coefficient on the panel periods that
+    ended before the launch, with HC1 errors. It is NULL where those periods do not
+    identify it. A gap unlike 0 speaks against the lift estimate.
+    """
+    fit = regression.hc1_fitter(PRETREND_TERMS)
+
+    def fit_launch(pdf):
+        import numpy
+        import pandas
+
+        t, date = (pdf[c].to_numpy(dtype=numpy.float64) for c in ("treated", "date_num"))
+        y = pdf["y"].to_numpy(dtype=numpy.float64, na_value=numpy.nan)
+        rows = fit(numpy.column_stack([numpy.ones(len(pdf)), t, date, t * date]), y)
+        gap = rows[-1][1:5] if rows else (None,) * 4
+        columns = ["launch_id", "periods", "trend_gap", "std_err", "z", "p_value"]
+        return pandas.DataFrame([(int(pdf["launch_id"].iloc[0]), pdf["date"].nunique(), *gap)], columns=columns)
+
+    last_day = F.date_add("date", F.when(F.col("period") == "week", 6).otherwise(0))
+    before = launch_panels(clean, calendar).join(calendar.select("launch_id", "launch_date", "period"), "launch_id").where(last_day < F.col("launch_date"))
+    fitted = before.select("launch_id", "date", "treated", "y", "date_num").groupBy("launch_id").applyInPandas(
+        fit_launch, "launch_id bigint, periods bigint, trend_gap double, std_err double, z double, p_value double"
+    )
+    return calendar.select(F.col("launch_id").cast("bigint")).distinct().join(fitted, "launch_id", "left").fillna(0, ["periods"])

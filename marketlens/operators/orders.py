@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import money_sum, safe_ratio
 from marketlens.functions.params import STRING_SLOT, event_param, event_time
+from marketlens.operators.approx import channel_of
 
 FUNNEL_STEPS = ("view_item", "add_to_cart", "begin_checkout", "purchase")
 USER = "user_pseudo_id"
@@ -129,3 +130,43 @@ def early_value(events: DataFrame, sessions: DataFrame, lines: DataFrame, early_
         joined = joined.join(part, USER, "left")
     counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("early_sessions", "early_events", "early_purchases")]
     return joined.select(F.col(USER).alias("user_id"), *counts, F.coalesce("later_revenue", F.lit(0.0)).alias("later_revenue"))
+
+
+def multi_touch_attribution(ledger: DataFrame, touches: DataFrame) -> DataFrame:
+    """Orders and revenue per channel by first, last and equal-share (linear) credit.
+
+    An order's path is every labelled touch of its user up to the order. Orders and
+    touches are laid on one timeline per user and passed twice: forwards to know an
+    order's first, last and number of touches, and backwards to add up what each touch
+    earns from later orders. So orders are never multiplied by touches.
+    """
+    labelled = F.coalesce("source", "medium", "campaign").isNotNull() & F.col(USER).isNotNull()
+    seen = touches.where(labelled).select(USER, F.col("event_ts").alias("ts"), channel_of("source", "medium").alias("channel")).distinct()
+    orders = ledger.select(USER, F.col("order_ts").alias("ts"), "revenue", F.lit(1).alias("is_order"))
+    timeline = seen.withColumn("is_order", F.lit(0)).unionByName(orders.where(F.col(USER).isNotNull()), allowMissingColumns=True)
+
+    # Of touches at the same time, the channel that sorts first comes last.
+    so_far = Window.partitionBy(USER).orderBy("ts", "is_order", F.desc("channel")).rowsBetween(Window.unboundedPreceding, 0)
+    from_here = Window.partitionBy(USER).orderBy(F.desc("ts"), F.desc("is_order")).rowsBetween(Window.unboundedPreceding, 0)
+    is_touch = F.col("is_order") == 0
+    path = timeline.select(
+        "*", F.count_if(is_touch).over(so_far).alias("touches"), F.last("channel", ignorenulls=True).over(so_far).alias("last"),
+        F.min(F.when(is_touch, F.struct("ts", "channel"))).over(so_far)["channel"].alias("first"),
+    )
+    share = F.when(~is_touch & (F.col("touches") > 0), 1 / F.col("touches"))
+    earned = path.select("*", F.sum(share).over(from_here).alias("orders"), F.sum(share * F.col("revenue")).over(from_here).alias("earned"))
+
+    credits = ["first_orders", "last_orders", "linear_orders", "first_revenue", "last_revenue", "linear_revenue"]
+
+    def credit(channel, **given):
+        return F.struct(channel.alias("channel"), *[given.get(c, F.lit(0)).cast("double" if "revenue" in c or c == "linear_orders" else "bigint").alias(c) for c in credits])
+
+    one, revenue, none = F.lit(1), F.col("revenue"), F.lit("(none) / (none)")
+    whole = credit(none, **{c: revenue if "revenue" in c else one for c in credits})
+    of_order = F.when(F.col("touches") == 0, F.array(whole)).otherwise(
+        F.array(credit(F.col("first"), first_orders=one, first_revenue=revenue), credit(F.col("last"), last_orders=one, last_revenue=revenue))
+    )
+    of_touch = F.when(F.col("orders").isNotNull(), F.array(credit(F.col("channel"), linear_orders=F.col("orders"), linear_revenue=F.col("earned"))))
+    found = earned.select(F.inline(F.when(is_touch, of_touch).otherwise(of_order)))
+    unknown = orders.where(F.col(USER).isNull()).select(F.inline(F.array(whole)))
+    return found.unionByName(unknown).groupBy("channel").agg(*[F.sum(c).alias(c) for c in credits])

@@ -97,6 +97,12 @@ def did_launch_batch(spark: SparkSession, source_dir: str, **options) -> DataFra
     return lift.did_launch_batch(_clean(p), p.launch_calendar)
 
 
+def launch_pretrend_check(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Whether treated and control moved in parallel before every planned launch."""
+    p = ExportModels(spark, source_dir, **options)
+    return lift.launch_pretrends(_clean(p), p.launch_calendar)
+
+
 # --- attribution ---------------------------------------------------------------
 
 

@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import attribution, campaigns, orders, spend
+from marketlens.operators import attribution, campaigns, customers, ltv, orders, spend, staging
 from marketlens.plans.models import ExportModels
 from marketlens.sources.reports import export_csv
 
@@ -56,6 +56,28 @@ def early_ltv_features_build(spark: SparkSession, source_dir: str, **options) ->
     return orders.early_value(p.models["stg_events"], p.models["stg_sessions"].checkpoint(), p.models["stg_purchases"])
 
 
+def ltv_forecast_run(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Which first-week behaviour tells the revenue of the weeks after it."""
+    p = ExportModels(spark, source_dir, **options)
+    early = early_ltv_features_build(spark, source_dir, **options).checkpoint()
+    return _reported(p, ltv.ltv_forecast(early), "ltv_forecast_coefficients")
+
+
+def multi_touch_attribution_report(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Orders and revenue credited to the channels that customers touched before buying."""
+    p = ExportModels(spark, source_dir, **options)
+    ledger = orders.order_ledger(orders.purchase_events(p.raw))
+    return _reported(p, orders.multi_touch_attribution(ledger, p.models["stg_traffic_touches"]), "multi_touch_attribution")
+
+
+def customer_history_build(spark: SparkSession, source_dir: str, weeks: int = 12, **options) -> DataFrame:
+    """Write the weekly history of the customer dimension; a rerun replaces it."""
+    p = ExportModels(spark, source_dir, **options)
+    history = customers.customer_history(staging.session_events(p.raw), p.models["stg_purchases"], p.as_of, weeks)
+    history.write.mode("overwrite").parquet(p.path("customer_history"))
+    return spark.read.parquet(p.path("customer_history"))
+
+
 def _costs(p: ExportModels) -> DataFrame:
     return p.spark.read.parquet(f"{p.source_dir}/ad_costs.parquet")
 

@@ -7,11 +7,13 @@ import os
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from marketlens.operators import attribution, campaigns
+from marketlens.operators import attribution, campaigns, lift, ltv
 from marketlens.operators.orders import FUNNEL_STEPS
-from marketlens.plans import commerce
+from marketlens.plans import analysis, commerce
 from marketlens.plans.models import ExportModels
 from tests.helpers import same_rows
 
@@ -166,3 +168,75 @@ def test_scorecard_window(spark, folder):
         assert r.revenue == pytest.approx(b.revenue) and (r.CTR, r.CVR) == (b.CTR, b.CVR)
         assert r.conversion_share == pytest.approx(r.conversions / total)
         assert (r.coef, r.attribution_share) == (pytest.approx(e.coef, abs=1e-9), pytest.approx(e.attribution_share, abs=1e-9))
+
+
+def test_customer_history_equals_a_build_per_snapshot(spark, folder):
+    last, columns = dt.date(2026, 4, 27), ["user_pseudo_id", "first_seen_date", "last_seen_date", "recency_days", "sessions_count", "total_events", "purchases_count", "total_revenue"]
+    found = commerce.customer_history_build(spark, folder, as_of=last).collect()
+    assert len({r.as_of for r in found}) == 12
+    raw = ExportModels(spark, folder).raw
+    for back in (0, 3, 11):
+        day = last - dt.timedelta(7 * back)
+        known = raw.where(F.timestamp_micros("event_timestamp") < F.lit(day).cast("timestamp"))
+        expected = ExportModels(spark, folder, events=known, as_of=day).customers().select(columns)
+        same_rows([tuple(r)[1:] for r in found if r.as_of == day], rows(expected))
+
+
+def test_multi_touch_attribution(spark, folder):
+    touches = defaultdict(set)
+    for t in ExportModels(spark, folder).models["stg_traffic_touches"].collect():
+        if t.user_pseudo_id is not None and (t.source, t.medium, t.campaign) != (None,) * 3:
+            touches[t.user_pseudo_id].add((t.event_ts, " / ".join("(none)" if x is None else x for x in (t.source, t.medium))))
+    expected = defaultdict(lambda: [0, 0, 0.0, 0.0, 0.0, 0.0])
+    ledger = commerce.order_ledger_build(spark, folder).collect()
+    for order in ledger:
+        path = sorted(t for t in touches[order.user_pseudo_id] if t[0] <= order.order_ts) or [(None, "(none) / (none)")]
+        latest = min(channel for ts, channel in path if ts == path[-1][0])
+        for at, channel in ((0, path[0][1]), (1, latest)):
+            expected[channel][at] += 1
+            expected[channel][at + 3] += order.revenue
+        for _, channel in path:
+            expected[channel][2] += 1 / len(path)
+            expected[channel][5] += order.revenue / len(path)
+    found = rows(commerce.multi_touch_attribution_report(spark, folder))
+    same_rows(found, [(channel, *credit) for channel, credit in expected.items()])
+    assert sum(r[1] for r in found) == len(ledger) == pytest.approx(sum(r[3] for r in found))
+
+
+def test_forecast_of_later_revenue(spark, folder):
+    early = commerce.early_ltv_features_build(spark, folder).toPandas()
+    found = commerce.ltv_forecast_run(spark, folder).collect()
+    x = early[["early_sessions", "early_events", "early_purchases"]].astype(float)
+    for c in x:
+        cap = x[c].quantile(0.99)
+        x[c] = x[c].clip(upper=cap) if cap != x[c].min() else x[c]
+    x = np.column_stack([np.ones(len(x)), x])
+    assert [r.variable for r in found] == ["const", "early_sessions", "early_events", "early_purchases"]
+    if np.linalg.matrix_rank(x) < 4 or len(x) <= 4:
+        assert all(r.coef is None for r in found)
+    else:
+        assert [r.coef for r in found] == pytest.approx(np.linalg.lstsq(x, early.later_revenue, rcond=None)[0].tolist(), abs=1e-6)
+
+
+def test_forecast_without_enough_customers(spark):
+    few = spark.createDataFrame([("a", 1, 2, 0, 5.0)], "user_id string, early_sessions long, early_events long, early_purchases long, later_revenue double")
+    assert [tuple(r)[1:] for r in ltv.ltv_forecast(few).collect()] == [(None,) * 6] * 4
+
+
+def test_pretrends_per_launch(spark, folder):
+    found = {r.launch_id: r for r in analysis.launch_pretrend_check(spark, folder).collect()}
+    p = ExportModels(spark, folder)
+    clean, launches = p.clean.checkpoint(), p.launch_calendar.collect()
+    assert len(found) == len(launches)
+    for launch in launches:
+        length = dt.timedelta(6 if launch.period == "week" else 0)
+        panel = lift.did_panel(clean, launch.treated_field, launch.treated_value, launch.launch_date, launch.outcome, launch.period).collect()
+        panel = [r for r in panel if r.date + length < launch.launch_date]
+        r = found[launch.launch_id]
+        assert r.periods == len({c.date for c in panel})
+        x = np.array([(1, c.treated, c.date_num, c.treated * c.date_num) for c in panel], float).reshape(-1, 4)
+        if len(x) <= 4 or np.linalg.matrix_rank(x) < 4:
+            assert (r.trend_gap, r.std_err, r.z, r.p_value) == (None,) * 4
+        else:
+            y = np.array([c[launch.outcome] for c in panel], float)
+            assert r.trend_gap == pytest.approx(np.linalg.lstsq(x, y, rcond=None)[0][3], abs=1e-6)
