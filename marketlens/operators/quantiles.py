@@ -2,31 +2,47 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, and a global sort funnels ranks through one ordering.
-Instead we:
-
-1. bracket each target rank with ``percentile_approx`` (rank error at most
-   ``n / accuracy``) widened on both sides, one sketch per group and column;
-2. count, in one pass, the rows below and at each bracket end;
-3. rank only the rows strictly inside a bracket (a few per ten thousand of the
-   group) with a window, to read the exact order statistics.
-
-Values equal to a bracket end are resolved from the counts, so a hot value
-(for example a zero revenue shared by most users) never lands in the window.
-If a bracket ever misses its rank, that group falls back to ranking all its
-rows, which is slower but still exact. Only per-group statistics reach the
-driver.
+Instead each group starts as one span of values that holds all wanted ranks:
+
+1. a span with more than ``RANKED_ROWS`` rows is cut near its wanted ranks, at
+   values that ``percentile_approx`` gives;
+2. one count of the rows on and between the cuts tells where each rank lies: on a
+   cut, which is then its value, or in a narrower span, which is cut again;
+3. small spans are ranked with a window.
+
+A cut that misses its rank only leaves a wider span, so results are exact whatever
+the sketch says. A hot value (for example a zero revenue shared by most users) becomes
+a cut and is never ranked. Only counts and cuts reach the driver.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ACCURACY = 10_000
-_MARGIN = 3.0 / ACCURACY
+#: Evenly spaced percentages whose values a span can be cut at.
+GRID = 1000
+#: Rows of a span that one task ranks at most.
+RANKED_ROWS = 100_000
+
+
+class Span(NamedTuple):
+    """The ``size`` values of a group between ``low`` and ``high`` (exclusive; None is open).
+
+    ``before`` values of the group come before them; ``ranks`` are those wanted, counted from 0.
+    """
+
+    key: tuple
+    low: float | None
+    high: float | None
+    before: int
+    size: int
+    ranks: list[int]
 
 
 def long_values(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
@@ -47,6 +63,38 @@ def _targets(n: int, q: float) -> tuple[int, int, float]:
     return lo, min(lo + 1, n - 1) if h > lo else lo, h - lo
 
 
+def _inside(values: DataFrame, keys: list[str], spans: list[Span], cuts: list[list[float]] | None = None) -> DataFrame:
+    """The values of each span with its number and ``cuts``; there are at most two spans per quantile."""
+    rows = [(*s.key, i, s.low, s.high, cuts[i] if cuts else None) for i, s in enumerate(spans)]
+    types = [f"`{c}` {values.schema[c].dataType.simpleString()}" for c in keys]
+    table = values.sparkSession.createDataFrame(rows, ", ".join([*types, "span int, low double, high double, cuts array<double>"]))
+    above, below = F.col("low").isNull() | (F.col("v") > F.col("low")), F.col("high").isNull() | (F.col("v") < F.col("high"))
+    return values.join(F.broadcast(table), keys).where(above & below).select("span", "v", "cuts")
+
+
+def _narrow(values: DataFrame, keys: list[str], spans: list[Span], known: dict[tuple, float]) -> list[Span]:
+    """Cut spans near their ranks. Ranks found on a cut go to ``known``; the others' spans are returned."""
+    sketch = F.percentile_approx("v", [i / GRID for i in range(GRID + 1)], ACCURACY).alias("grid")
+    grids = {r.span: r.grid for r in _inside(values, keys, spans).groupBy("span").agg(sketch).collect()}
+    cuts = []
+    for i, s in enumerate(spans):
+        near = [(r - s.before) * GRID // s.size for r in s.ranks]
+        cuts.append(sorted({float(grids[i][min(max(at, 0), GRID)]) for n in near for at in (n - 1, n + 2)}))
+    # Even slots lie between cuts, odd ones on a cut.
+    slot = 2 * F.size(F.filter("cuts", lambda c: c < F.col("v"))) + F.exists("cuts", lambda c: c == F.col("v")).cast("int")
+    counts = _inside(values, keys, spans, cuts).groupBy("span", slot.alias("slot")).agg(F.count(F.lit(1)).alias("n")).collect()
+    found, before = [], [s.before for s in spans]
+    for i, slot_number, n in sorted(map(tuple, counts)):
+        s, at = spans[i], slot_number // 2
+        ranks = [r for r in s.ranks if before[i] <= r < before[i] + n]
+        if slot_number % 2:
+            known.update({(s.key, r): cuts[i][at] for r in ranks})
+        elif ranks:
+            found.append(Span(s.key, cuts[i][at - 1] if at else s.low, cuts[i][at] if at < len(cuts[i]) else s.high, before[i], n, ranks))
+        before[i] += n
+    return found
+
+
 def exact_quantiles(
     df: DataFrame,
     columns: Sequence[str],
@@ -60,120 +108,21 @@ def exact_quantiles(
     """
     keys = [*group_cols, "column"]
     values = long_values(df, columns, group_cols)
-    qs = list(probs)
-    lows = [max(q - _MARGIN, 0.0) for q in qs]
-    highs = [min(q + _MARGIN, 1.0) for q in qs]
-    sketch = values.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", lows + highs, ACCURACY).alias("b"),
-    )
-    stats = {tuple(r[k] for k in keys): (r["n"], r["b"]) for r in sketch.collect()}
-    if not stats:
-        return {}
-
-    k = len(qs)
-    bracket_rows = [
-        (*key, [float(b[i]) for i in range(k)], [float(b[k + i]) for i in range(k)])
-        for key, (_, b) in stats.items()
-    ]
-    bracket_schema = ", ".join(
-        [f"`{c}` {values.schema[c].dataType.simpleString()}" for c in keys]
-        + ["lo array<double>", "hi array<double>"]
-    )
-    brackets = df.sparkSession.createDataFrame(bracket_rows, bracket_schema)
-
-    with_b = values.join(F.broadcast(brackets), keys, "left")
-    count_exprs = []
-    for i in range(k):
-        lo, hi = F.col("lo")[i], F.col("hi")[i]
-        count_exprs += [
-            F.count_if(F.col("v") < lo).alias(f"lt_lo{i}"),
-            F.count_if(F.col("v") <= lo).alias(f"le_lo{i}"),
-            F.count_if(F.col("v") < hi).alias(f"lt_hi{i}"),
-            F.count_if(F.col("v") <= hi).alias(f"le_hi{i}"),
-        ]
-    counts = {tuple(r[c] for c in keys): r for r in with_b.groupBy(*keys).agg(*count_exprs).collect()}
-
-    # Decide each needed order statistic from the counts, or ask for a rank
-    # inside the bracket's interior.
+    sizes = {tuple(r)[:-1]: r["n"] for r in values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).collect()}
+    spans = [Span(key, None, None, 0, n, sorted({r for q in probs for r in _targets(n, q)[:2]})) for key, n in sizes.items()]
     known: dict[tuple, float] = {}
-    wanted: list[tuple] = []  # (key..., q index, 0-based rank inside interior, global rank)
-    fallback: set[tuple] = set()
-    for key, (n, b) in stats.items():
-        c = counts[key]
-        for i in range(k):
-            lo_r, hi_r, _ = _targets(n, qs[i])
-            if not (c[f"lt_lo{i}"] <= lo_r and hi_r < c[f"le_hi{i}"]):
-                fallback.add(key)
-    for key, (n, b) in stats.items():
-        c = counts[key]
-        for i in range(k):
-            lo_v, hi_v = float(b[i]), float(b[k + i])
-            lo_r, hi_r, _ = _targets(n, qs[i])
-            for r in {lo_r, hi_r}:
-                if key in fallback:
-                    wanted.append((*key, i, r, r))
-                elif c[f"lt_lo{i}"] <= r < c[f"le_lo{i}"]:
-                    known[(*key, i, r)] = lo_v
-                elif c[f"lt_hi{i}"] <= r < c[f"le_hi{i}"]:
-                    known[(*key, i, r)] = hi_v
-                else:
-                    wanted.append((*key, i, r - c[f"le_lo{i}"], r))
-
-    if wanted:
-        want_schema = ", ".join(
-            [f"`{c}` {values.schema[c].dataType.simpleString()}" for c in keys]
-            + ["qi int", "pos bigint", "rank bigint"]
-        )
-        want = df.sparkSession.createDataFrame(wanted, want_schema)
-        fb = [(*key, True) for key in fallback]
-        open_all = (
-            df.sparkSession.createDataFrame(
-                fb,
-                ", ".join(
-                    [f"`{c}` {values.schema[c].dataType.simpleString()}" for c in keys]
-                    + ["open boolean"]
-                ),
-            )
-            if fb
-            else None
-        )
-        src = with_b
-        if open_all is not None:
-            src = src.join(F.broadcast(open_all), keys, "left")
-        else:
-            src = src.withColumn("open", F.lit(None).cast("boolean"))
-        needed_q = want.select(*keys, "qi").distinct()
-        qi_lists = needed_q.groupBy(*keys).agg(F.collect_set("qi").alias("qis"))
-        interior = (
-            src.join(F.broadcast(qi_lists), keys, "inner")
-            .select(
-                *keys,
-                "v",
-                F.explode(
-                    F.filter(
-                        "qis",
-                        lambda i: F.coalesce(F.col("open"), F.lit(False))
-                        | ((F.col("v") > F.col("lo")[i]) & (F.col("v") < F.col("hi")[i])),
-                    )
-                ).alias("qi"),
-            )
-        )
-        ranked = interior.withColumn(
-            "pos", F.row_number().over(Window.partitionBy(*keys, "qi").orderBy("v")) - 1
-        )
-        picked = ranked.join(F.broadcast(want), [*keys, "qi", "pos"], "inner").select(
-            *keys, "qi", "rank", "v"
-        )
-        for r in picked.collect():
-            known[(*[r[c] for c in keys], r["qi"], r["rank"])] = r["v"]
-
-    out: dict[tuple, list[float | None]] = {}
-    for key, (n, _) in stats.items():
-        vals = []
-        for i, q in enumerate(qs):
-            lo_r, hi_r, frac = _targets(n, q)
-            a, b2 = known[(*key, i, lo_r)], known[(*key, i, hi_r)]
-            vals.append(a + frac * (b2 - a))
-        out[key] = vals
-    return out
+    while wide := [s for s in spans if s.size > RANKED_ROWS]:
+        spans = [s for s in spans if s.size <= RANKED_ROWS] + _narrow(values, keys, wide, known)
+    if spans:
+        wanted = [(i, r - s.before + 1) for i, s in enumerate(spans) for r in s.ranks]
+        place = F.row_number().over(Window.partitionBy("span").orderBy("v")).cast("bigint")
+        ranked = _inside(values, keys, spans).select("span", "v", place.alias("place"))
+        for r in ranked.join(F.broadcast(df.sparkSession.createDataFrame(wanted, "span int, place bigint")), ["span", "place"]).collect():
+            known[spans[r.span].key, spans[r.span].before + r.place - 1] = r.v
+
+    def value(key: tuple, n: int, q: float) -> float:
+        low, high, share = _targets(n, q)
+        a, b = known[key, low], known[key, high]
+        return a + share * (b - a)
+
+    return {key: [value(key, n, q) for q in probs] for key, n in sizes.items()}

@@ -48,7 +48,7 @@ def _panel(p: ExportModels, clean: DataFrame, d: Launch) -> DataFrame:
 def did_panel(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """The default launch's panel, also exported as did_daily_conversions."""
     p = ExportModels(spark, source_dir, **options)
-    panel = _panel(p, p.clean, default_launch(p)).orderBy("date", "treated")
+    panel = _panel(p, p.clean, default_launch(p)).checkpoint().orderBy("date", "treated")
     export_csv(panel, p.path("reports", "did_daily_conversions"), single_file=True)
     return panel
 

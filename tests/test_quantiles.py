@@ -1,7 +1,7 @@
 """Exact quantiles against a brute-force NumPy computation.
 
 The groups are built to hit every branch: a hot value shared by a third of a
-group (resolved from the bracket counts), NULLs and NaNs (dropped), negative
+group (resolved from the counts), NULLs and NaNs (dropped), negative
 values, one- and two-row groups, and a column that is NULL throughout.
 """
 
@@ -70,17 +70,23 @@ def test_exact_quantiles_without_groups(values):
     _check(quantiles.exact_quantiles(df, ["x", "y"], [0.5]), expected)
 
 
-def test_coarse_sketch_ranks_wider_interiors(values, monkeypatch):
+def test_large_spans_are_narrowed_until_few_rows_are_ranked(values, monkeypatch):
     rows, df = values
+    monkeypatch.setattr(quantiles, "RANKED_ROWS", 5)
+    _check(quantiles.exact_quantiles(df, ["x", "y"], PROBS, ["g"]), _brute(rows, PROBS))
+
+
+def test_coarse_sketch_stays_exact(values, monkeypatch):
+    rows, df = values
+    monkeypatch.setattr(quantiles, "RANKED_ROWS", 50)
     monkeypatch.setattr(quantiles, "ACCURACY", 20)
-    monkeypatch.setattr(quantiles, "_MARGIN", 3.0 / 20)
     _check(quantiles.exact_quantiles(df, ["x", "y"], PROBS, ["g"]), _brute(rows, PROBS))
 
 
-def test_missed_brackets_fall_back_to_exact_ranking(values, monkeypatch):
+def test_cuts_that_miss_their_ranks_stay_exact(values, monkeypatch):
     rows, df = values
-    # A sketch that answers the group minimum for every percentage: its
-    # brackets miss most ranks, so those groups take the fallback ranking.
+    # A sketch that answers the group mean for every percentage.
     F = quantiles.F
-    monkeypatch.setattr(F, "percentile_approx", lambda col, pct, acc: F.array(*[F.min(col)] * len(pct)))
+    monkeypatch.setattr(quantiles, "RANKED_ROWS", 200)
+    monkeypatch.setattr(F, "percentile_approx", lambda col, pct, acc: F.array_repeat(F.avg(col), len(pct)))
     _check(quantiles.exact_quantiles(df, ["x", "y"], PROBS, ["g"]), _brute(rows, PROBS))
