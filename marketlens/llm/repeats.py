@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 GRAM = 32
 #: Bytes of text, and segments, that a task works on at a time.
 CHUNK_BYTES, CHUNK_SEGMENTS = 1 << 20, 20_000
+#: Repeated segments that a task remembers before it starts afresh.
+KNOWN_SEGMENTS = 200_000
 #: Fills segments beyond their text; no UTF-8 text has this byte.
 FILLER = 0xFF
 
@@ -113,7 +116,9 @@ def find_repeats(texts: DataFrame, length: int) -> DataFrame:
     """(key, start, stop) of repeated byte ranges in `texts` (key, text), whose texts all differ.
 
     1. Windows are grouped by an anchor; each group is a segment of text, known by a hash.
-       Anchors that occur only once can hold no repetition.
+       Anchors that occur only once can hold no repetition. Of equal segments a task sends
+       one to be counted, with their number; the others are known to be repeated
+       and are spread over all shards, so a common passage costs a shard a row per task.
     2. Equal segments are repeated as a whole. One of them stands for all from here on, so
        a passage that many texts share does not fill a shard.
     3. Segments with equal anchors but other text go to the shard of the anchor's hash,
@@ -122,6 +127,7 @@ def find_repeats(texts: DataFrame, length: int) -> DataFrame:
     width = length - GRAM + 1
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: set[int] = set()
         for batch in batches:
             for chunk in _cut(batch.column("text").to_pylist(), length):
                 sizes = np.array([len(piece) for _, _, piece in chunk])
@@ -129,11 +135,21 @@ def find_repeats(texts: DataFrame, length: int) -> DataFrame:
                 data = b"".join(piece for _, _, piece in chunk)
                 grams, place, first, last = anchors(np.frombuffer(data, np.uint8), ends, length)
                 bodies = [xxhash.xxh3_64_intdigest(data[a : b + length]) for a, b in zip(first.tolist(), last.tolist())]
+                number, times = Counter(bodies), []  # 0 for a copy of a segment that this task has sent
+                for body in bodies:
+                    times.append(0 if body in known else number[body])
+                    if number[body] > 1:
+                        known.add(body)
                 owner = np.searchsorted(ends, first, "right")
                 start = first - (ends - sizes)[owner] + np.array([at for _, at, _ in chunk])[owner]
                 numbers = pa.array(np.array([n for n, _, _ in chunk])[owner])
                 packed = start << 32 | (last - first) << 16 | place - first
-                yield pa.RecordBatch.from_arrays([batch.column("key").take(numbers), pa.array(grams), pa.array(np.array(bodies, np.uint64).view(np.int64)), pa.array(packed)], ["key", "gram", "body", "packed"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("key").take(numbers), pa.array(grams), pa.array(np.array(bodies, np.uint64).view(np.int64)), pa.array(packed), pa.array(times, pa.int32())],
+                    ["key", "gram", "body", "packed", "times"],
+                )
+                if len(known) > KNOWN_SEGMENTS:
+                    known.clear()
 
     def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,13 +193,14 @@ def find_repeats(texts: DataFrame, length: int) -> DataFrame:
 
     equal = Window.partitionBy("gram", "body")
     found = (
-        texts.mapInArrow(find_anchors, "key binary, gram long, body long, packed long").repartition("gram")
-        .withColumn("copy", F.row_number().over(equal.orderBy("key", "packed"))).withColumn("copies", F.count("*").over(equal))
-        .withColumn("sharing", F.count("*").over(Window.partitionBy("gram")))
+        texts.mapInArrow(find_anchors, "key binary, gram long, body long, packed long, times int")
+        .withColumn("gram", F.when(F.col("times") == 0, F.xxhash64("key", "packed")).otherwise(F.col("gram"))).repartition("gram")
+        .withColumn("copy", F.row_number().over(equal.orderBy("key", "packed"))).withColumn("equal", F.count("*").over(equal))
+        .withColumn("copies", F.sum("times").over(equal)).withColumn("sharing", F.count("*").over(Window.partitionBy("gram")))
     )
     start = F.shiftright("packed", 32)
-    whole = found.where("copies > 1").select("key", start.alias("start"), (start + F.shiftright("packed", 16).bitwiseAND(0xFFFF) + length).alias("stop"))
-    open_segments = found.where("copy = 1 and sharing > copies").groupBy("key").agg(F.collect_list(F.struct("gram", "packed")).alias("found"))
+    whole = found.where("times = 0 or copies > 1").select("key", start.alias("start"), (start + F.shiftright("packed", 16).bitwiseAND(0xFFFF) + length).alias("stop"))
+    open_segments = found.where("copy = 1 and sharing > equal and times > 0").groupBy("key").agg(F.collect_list(F.struct("gram", "packed")).alias("found"))
     segments = texts.join(open_segments, "key").select("key", "text", "found").mapInArrow(cut_segments, "key binary, gram long, packed long, segment binary")
     merged = segments.repartition("gram").sortWithinPartitions("gram").mapInArrow(merge, "key binary, start long, stop long")
     return merged.unionByName(whole)

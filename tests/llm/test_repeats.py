@@ -36,6 +36,7 @@ def check(spark, texts, length):
 def test_shared_passages_near_copies_and_periodic_texts(spark, monkeypatch):
     monkeypatch.setattr(repeats, "CHUNK_SEGMENTS", 50)
     monkeypatch.setattr(repeats, "CHUNK_BYTES", 700)
+    monkeypatch.setattr(repeats, "KNOWN_SEGMENTS", 30)
     rng = random.Random(4)
     text = lambda n: "".join(rng.choices("abcdé \n", k=n))
     passages = [text(n) for n in (40, 59, 60, 61, 150, 400)]
