@@ -17,6 +17,8 @@ GRAM = 32
 CHUNK_BYTES, CHUNK_SEGMENTS = 1 << 20, 20_000
 #: Repeated segments that a task remembers before it starts afresh.
 KNOWN_SEGMENTS = 200_000
+#: Different segments of one anchor above which its windows are counted singly, and the share of texts (one in so many) that tells.
+CROWDED, SAMPLED = 20_000, 16
 #: Fills segments beyond their text; no UTF-8 text has this byte.
 FILLER = 0xFF
 
@@ -112,6 +114,42 @@ def _cut(texts: list[bytes], length: int) -> Iterator[list[tuple[int, int, bytes
         yield chunk
 
 
+def _digests(data: bytes, first: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of each segment, given by its first and last window start."""
+    return np.array([xxhash.xxh3_64_intdigest(data[a : b + length]) for a, b in zip(first.tolist(), last.tolist())], np.uint64).view(np.int64)
+
+
+def _times(bodies: np.ndarray, weights: np.ndarray, known: set[int]) -> np.ndarray:
+    """How often each body occurs, or 0 for a copy of one that was counted before; repeated ones become `known`."""
+    number, times = Counter(), []
+    for body, weight in zip(bodies.tolist(), weights.tolist()):
+        number[body] += weight
+    for body in bodies.tolist():
+        times.append(0 if body in known else number[body])
+        if number[body] > 1:
+            known.add(body)
+    return np.array(times, np.int32)
+
+
+def crowded_anchors(texts: DataFrame, length: int) -> np.ndarray:
+    """Hashes of the anchors with more than about CROWDED different segments.
+
+    They are estimated from a sample of the texts. The estimate decides only how an
+    anchor's windows are compared, not which are found.
+    """
+
+    def list_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in _cut(batch.column("text").to_pylist(), length):
+                data = b"".join(piece for _, _, piece in chunk)
+                grams, _, first, last = anchors(np.frombuffer(data, np.uint8), np.cumsum([len(piece) for _, _, piece in chunk]), length)
+                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(_digests(data, first, last, length))], ["gram", "body"])
+
+    sample = texts.where(F.pmod(F.xxhash64("key"), F.lit(SAMPLED)) == 0)
+    counts = sample.mapInArrow(list_segments, "gram long, body long").distinct().groupBy("gram").agg(F.count("*").alias("n"))
+    return np.array([row.gram for row in counts.where(F.col("n") > CROWDED // SAMPLED).collect()], np.int64)
+
+
 def find_repeats(texts: DataFrame, length: int) -> DataFrame:
     """(key, start, stop) of repeated byte ranges in `texts` (key, text), whose texts all differ.
 
@@ -123,33 +161,52 @@ def find_repeats(texts: DataFrame, length: int) -> DataFrame:
        a passage that many texts share does not fill a shard.
     3. Segments with equal anchors but other text go to the shard of the anchor's hash,
        which merges them, aligned at their anchors, and returns the repeated ranges.
+
+    A passage that many texts share amid different text gives one anchor more segments than
+    a shard can merge. Each window of such a crowded anchor is a segment of its own, with a
+    shard of its own, so that step 1 settles it.
     """
     width = length - GRAM + 1
+    crowded = crowded_anchors(texts, length)
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: set[int] = set()
+        known_windows: set[int] = set()
         for batch in batches:
             for chunk in _cut(batch.column("text").to_pylist(), length):
                 sizes = np.array([len(piece) for _, _, piece in chunk])
                 ends = np.cumsum(sizes)
                 data = b"".join(piece for _, _, piece in chunk)
                 grams, place, first, last = anchors(np.frombuffer(data, np.uint8), ends, length)
-                bodies = [xxhash.xxh3_64_intdigest(data[a : b + length]) for a, b in zip(first.tolist(), last.tolist())]
-                number, times = Counter(bodies), []  # 0 for a copy of a segment that this task has sent
-                for body in bodies:
-                    times.append(0 if body in known else number[body])
-                    if number[body] > 1:
-                        known.add(body)
+                bodies = _digests(data, first, last, length)
+                times = _times(bodies, np.ones_like(bodies), known)
+                split = np.isin(grams, crowded) & (times > 0)
+                if split.any():
+                    counts = np.where(split, last - first + 1, 1)
+                    source = np.repeat(np.arange(len(first)), counts)
+                    single = split[source]
+                    grams, bodies, times = grams[source], bodies[source], times[source]
+                    first = first[source] + np.arange(len(source)) - np.repeat(np.cumsum(counts) - counts, counts)
+                    last, place = np.where(single, first, last[source]), np.where(single, first, place[source])
+                    bodies[single] = _digests(data, first[single], last[single], length)
+                    times[single] = _times(bodies[single], times[single], known_windows)
+                    grams[single] ^= bodies[single]
+                    # Neighbouring windows that are known to be repeated go on as one segment.
+                    settled = single & (times == 0)
+                    heads = np.flatnonzero(~(settled & np.r_[False, settled[:-1] & (source[1:] == source[:-1])]))
+                    last = last[np.r_[heads[1:], len(last)] - 1]
+                    grams, bodies, times, first, place = (x[heads] for x in (grams, bodies, times, first, place))
                 owner = np.searchsorted(ends, first, "right")
                 start = first - (ends - sizes)[owner] + np.array([at for _, at, _ in chunk])[owner]
                 numbers = pa.array(np.array([n for n, _, _ in chunk])[owner])
                 packed = start << 32 | (last - first) << 16 | place - first
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("key").take(numbers), pa.array(grams), pa.array(np.array(bodies, np.uint64).view(np.int64)), pa.array(packed), pa.array(times, pa.int32())],
+                    [batch.column("key").take(numbers), pa.array(grams), pa.array(bodies), pa.array(packed), pa.array(times)],
                     ["key", "gram", "body", "packed", "times"],
                 )
-                if len(known) > KNOWN_SEGMENTS:
-                    known.clear()
+                for seen in (known, known_windows):
+                    if len(seen) > KNOWN_SEGMENTS:
+                        seen.clear()
 
     def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

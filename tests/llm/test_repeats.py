@@ -46,6 +46,26 @@ def test_shared_passages_near_copies_and_periodic_texts(spark, monkeypatch):
     check(spark, texts, 60)
 
 
+def test_passage_amid_different_texts_is_not_merged_in_one_piece(spark, monkeypatch):
+    merge = repeats.repeated_windows
+
+    def merge_few(segments, length):
+        anchors = segments[:, length - repeats.GRAM : length]
+        assert np.unique(anchors, axis=0, return_counts=True)[1].max() <= 40
+        return merge(segments, length)
+
+    monkeypatch.setattr(repeats, "repeated_windows", merge_few)
+    monkeypatch.setattr(repeats, "CHUNK_SEGMENTS", 50)
+    monkeypatch.setattr(repeats, "CROWDED", 40, raising=False)
+    monkeypatch.setattr(repeats, "SAMPLED", 1, raising=False)
+    rng = random.Random(8)
+    text = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    shared = text(90)
+    texts = [text(rng.randrange(60, 90)) + shared + text(rng.randrange(60, 90)) for _ in range(400)]
+    texts += [t[:110] + "X" + t[111:] for t in texts[:60]] + [shared[:70], shared[1:59] + "X", shared * 2]
+    check(spark, texts, 60)
+
+
 def test_production_length(spark):
     rng = random.Random(6)
     text = lambda n: " ".join("".join(rng.choices("etaoin", k=5)) for _ in range(n))
