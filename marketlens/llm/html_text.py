@@ -34,6 +34,8 @@ EXCLUDED_NAMES = re.compile(
     r"|header|footer|sidebar|complementary|contentinfo|comments?|disqus|replies|respond|share|social|related|recommend\w*|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Parts of names that tell how a page is laid out, as in `has-sidebar`, not what the element is.
+LAYOUT_NAMES = re.compile(r"(?<![^\s_-])(?:has|no|not|with|without)[_-]\S*", re.IGNORECASE)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 LABELLED = frozenset(["article", "main"])
 #: Labelled pages that the weights are learned from at most.
@@ -61,13 +63,53 @@ class Weights(NamedTuple):
     other: float
 
 
-def tokens(page: str) -> Iterator[Token]:
-    """The text runs and tags of a page, in order. An unclosed element ends with its parent."""
+class Story:
+    """A labelled element: its tag, whether `<main>` holds it, the places of the elements excluded by name around it, and its words."""
+
+    def __init__(self, tag: str, in_main: bool, named: tuple[int, ...]):
+        self.tag, self.in_main, self.named, self.words = tag, in_main, named, 0
+
+
+def tokens(page: str) -> list[Token]:
+    """The text runs and tags of a page, in order. An unclosed element ends with its parent.
+
+    No name excludes the page's `<main>` or its article, nor an element around them. If all
+    articles (of `<main>`, if there is one) lie in elements excluded by name, the longest is
+    the page's if it has more words than all that is not excluded; otherwise they are
+    teasers or comments.
+    """
+    stories: list[Story] = []
+    found = list(_read(page, frozenset(), stories))
+    spared = frozenset(at for s in stories if s.tag == "main" for at in s.named)
+    if spared:
+        stories = []
+        found = list(_read(page, spared, stories))
+    has_main = any(s.tag == "main" for s in stories)
+    articles = [s for s in stories if s.tag == "article" and s.words and s.in_main == has_main]
+    if articles and all(s.named for s in articles):
+        longest = max(articles, key=lambda s: s.words)
+        if longest.words > sum(len(t.text.split()) for t in found if not t.excluded):
+            found = list(_read(page, spared.union(longest.named), []))
+    return found
+
+
+def _is_excluded_name(name: str) -> bool:
+    return bool(EXCLUDED_NAMES.search(name) and EXCLUDED_NAMES.search(LAYOUT_NAMES.sub("", name)))
+
+
+def _read(page: str, spared: frozenset[int], stories: list[Story]) -> Iterator[Token]:
+    """The tokens of a page whose elements at the places `spared` are not excluded by name.
+
+    Labelled elements that no tag excludes are added to `stories`.
+    """
     open_tags: list[tuple[str, bool, bool]] = [("", False, False)]
+    around: list[tuple[tuple[int, ...] | None, Story | None]] = [((), None)]  # None: in an element excluded by its tag
     at = 0
     for found in MARKUP.finditer(page):
         if found.start() > at:
             yield Token("", page[at : found.start()], *open_tags[-1][1:])
+            if around[-1][1]:
+                around[-1][1].words += len(page[at : found.start()].split())
         at = found.end()
         if found[1] or not found[3]:
             continue
@@ -75,18 +117,29 @@ def tokens(page: str) -> Iterator[Token]:
         if found[2]:
             depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag), len(open_tags))
             excluded = open_tags[min(depth, len(open_tags) - 1)][1]
-            del open_tags[depth:]
+            del open_tags[depth:], around[depth:]
             yield Token(f"/{tag}", "", excluded, open_tags[-1][2])
             continue
         if open_tags[-1][0] == "p" and tag not in INLINE or open_tags[-1][0] == tag in SIBLINGS:
             open_tags.pop()
+            around.pop()
         _, excluded, labelled = open_tags[-1]
-        marked = tag in EXCLUDED and not (tag == "header" and labelled)
-        if names and tag not in ("html", "body"):
-            marked = marked or any(EXCLUDED_NAMES.search("".join(n)) for n in NAMES.findall(names))
-        yield Token(tag, "", excluded or bool(marked), labelled)
+        heading = tag == "header" and labelled
+        by_tag = tag in EXCLUDED and not heading
+        by_name = bool(names) and not by_tag and not heading and tag not in ("html", "body") and found.start() not in spared
+        by_name = by_name and any(_is_excluded_name("".join(n)) for n in NAMES.findall(names))
+        marked = by_tag or by_name
+        yield Token(tag, "", excluded or marked, labelled)
         if tag not in VOID and (marked or tag not in INLINE) and not names.endswith("/"):
             open_tags.append((tag, excluded or marked, labelled or tag in LABELLED))
+            named, story = around[-1]
+            named = None if by_tag or named is None else (*named, found.start()) if by_name else named
+            if marked:
+                story = None
+            if tag in LABELLED and named is not None:
+                story = Story(tag, any(t == "main" for t, _, _ in open_tags[:-1]), named)
+                stories.append(story)
+            around.append((named, story))
     if at < len(page):
         yield Token("", page[at:], *open_tags[-1][1:])
 
@@ -121,7 +174,7 @@ def main_text(page: str, weights: Weights) -> str:
     Character references are decoded, white space within a block becomes one space, and
     blocks without text are left out. `<br>` is white space.
     """
-    found = list(tokens(page))
+    found = tokens(page)
     start, end = best_region(found, weights)
     blocks = [[]]
     for token in found[start:end]:

@@ -37,6 +37,19 @@ def test_page_without_article_element():
     assert html_text.main_text(page, PLAIN) == "The heading of it\nSome words that matter here.\nAnd more of these words."
 
 
+def test_names_do_not_exclude_the_article():
+    story = "<header class='entry-header'><h1>The title</h1></header><p>Some words that matter here.</p><div class=share>Tell all your friends</div>"
+    comments = "<section id=comments><article class=comment><p>A single comment of more words than the story itself has in all of its lines</p></article></section>"
+    for page in (
+        f"<div class='layout no-sidebar'><article>{story}</article></div>",
+        f"<main class='has-sidebar'>{story}</main>{comments}",
+        f"<div class='page-with-sidebar'><div class='widget'><article>{story}</article></div></div><p>Site name</p>",
+        f"<div class='sidebar left'><main><div class='widget'><article class='promo'>{story}</article></div></main></div>",
+        f"<article>{story}</article>{comments}",
+    ):
+        assert html_text.main_text(page, PLAIN) == "The title\nSome words that matter here.", page
+
+
 def test_weights_and_odd_rows(spark):
     page = "<nav><a>x</a></nav><article><p>many words are in here</p></article><footer>y</footer>"
     pages = spark.createDataFrame([(1, page), (2, None), (3, ""), (4, "<p"), (5, "only text"), (5, "only text"), (6, "<div></div>")], "page_id long, html string")
