@@ -148,10 +148,10 @@ def best_region(found: list[Token], weights: Weights) -> tuple[int, int]:
     """First and past-the-end token of the contiguous run with the largest score.
 
     Excluded elements score nothing, as their text is left out anyway. In a page that has
-    labelled elements, words outside them count against a region. Of equal regions the
-    first is taken.
+    words in labelled elements which are not excluded, words outside them count against a
+    region. Of equal regions the first is taken.
     """
-    has_label = any(t.labelled for t in found)
+    has_label = any(t.labelled and not t.excluded and t.text.strip() for t in found)
     best = total = 0.0
     start, region = 0, (0, 0)
     for i, token in enumerate(found):

@@ -50,6 +50,12 @@ def test_names_do_not_exclude_the_article():
         assert html_text.main_text(page, PLAIN) == "The title\nSome words that matter here.", page
 
 
+def test_articles_in_excluded_parts_are_not_the_label():
+    text = "<div><h2>The heading of it</h2><p>Some words that matter here.</p></div>"
+    for other in ("<aside><article><p>One more story</p></article><article><p>Another story</p></article></aside>", "<div id=comments><article class=comment><p>I liked it</p></article></div>"):
+        assert html_text.main_text(f"<body>{text}{other}</body>", PLAIN) == "The heading of it\nSome words that matter here."
+
+
 def test_weights_and_odd_rows(spark):
     page = "<nav><a>x</a></nav><article><p>many words are in here</p></article><footer>y</footer>"
     pages = spark.createDataFrame([(1, page), (2, None), (3, ""), (4, "<p"), (5, "only text"), (5, "only text"), (6, "<div></div>")], "page_id long, html string")
