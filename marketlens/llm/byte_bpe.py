@@ -5,8 +5,8 @@ from __future__ import annotations
 import base64
 import os
 import struct
-from array import array
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How a text is cut into pre-tokens, each of which is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pre-tokens that a Python worker remembers before it starts afresh.
-CACHE_SIZE = 200_000
+#: Pre-tokens that a Python worker remembers before it drops the older half, and learns in one call.
+CACHE_SIZE, LEARN_AT_ONCE = 250_000, 20_000
 #: sentencepiece works on characters: byte b becomes the character U+0100 + b.
 BYTE_CHARACTERS = {b: chr(0x100 + b) for b in range(256)}
+#: The same in UTF-16, but for byte 0xFF a character that no piece holds.
+WIDE_CHARACTERS = np.array([*range(0x100, 0x1FF), 0x200], "<u2")
 
 
 def read_ranks(spark: SparkSession, path: str | None = None) -> list[bytes]:
@@ -75,27 +77,41 @@ def model_bytes(pieces: list[bytes]) -> bytes:
 
 
 class Encoder:
-    """Token ids of texts. Ids of recent pre-tokens are remembered."""
+    """Token ids of texts. Ids of recent pre-tokens are remembered as packed 32-bit numbers."""
 
     def __init__(self, pieces: list[bytes]):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model_bytes(pieces))
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.pieces = {p.decode("latin-1").translate(BYTE_CHARACTERS): (i,) for i, p in enumerate(pieces)}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
 
     def learn(self, tokens: list[str]) -> None:
-        """A pre-token that is itself a piece is that piece; others are merged by score."""
-        mapped = [t.encode().decode("latin-1").translate(BYTE_CHARACTERS) for t in tokens]
-        for token, text, ids in zip(tokens, mapped, self.model.encode(mapped, num_threads=1)):
-            self.known[token] = self.pieces.get(text) or tuple([i - 1 for i in ids])
-
-    def encode(self, text: str) -> np.ndarray:
-        tokens = self.split(text)
-        if len(self.known) > CACHE_SIZE:
-            self.known.clear()
-        if new := set(tokens).difference(self.known):
-            self.learn(list(new))
-        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, tokens)), np.int32)
+        """Encode pre-tokens in one call, with a character between them that is in no piece."""
+        for at in range(0, len(tokens), LEARN_AT_ONCE):
+            part = tokens[at : at + LEARN_AT_ONCE]
+            text = np.frombuffer(b"\xff".join(map(str.encode, part)), np.uint8)  # a byte that UTF-8 never uses
+            ids = self.model.encode(WIDE_CHARACTERS[text].tobytes().decode("utf-16-le"), return_type="numpy")
+            ends = [*(4 * np.flatnonzero(ids == 0)).tolist(), 4 * len(ids)]
+            packed, start = (ids - 1).astype("<i4").tobytes(), 0
+            for token, end in zip(part, ends):
+                self.known[token] = packed[start:end]
+                start = end + 4
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The packed ids of each text. New pre-tokens are learned once for about a megabyte of text."""
+        waiting: list[list[str]] = []
+        size = 0
+        for text in chain(texts, [None]):
+            if text is not None:
+                waiting.append(self.split(text))
+                size += len(text)
+            if text is None or size >= 1 << 20:
+                if len(self.known) > CACHE_SIZE:
+                    for token in list(islice(self.known, CACHE_SIZE // 2)):
+                        del self.known[token]
+                self.learn(list(set(chain.from_iterable(waiting)).difference(self.known)))
+                for tokens in waiting:
+                    yield b"".join(map(self.known.__getitem__, tokens))
+                waiting, size = [], 0
 
 
 def encode(text: Column | str, pieces: list[bytes]) -> Column:
@@ -110,10 +126,10 @@ def encode(text: Column | str, pieces: list[bytes]) -> Column:
     def ids(texts: pa.Array) -> pa.Array:
         if not worker:
             worker.append(Encoder(pieces))
-        found, offsets = array("i"), [0]
-        for text in texts:
-            found.frombytes(worker[0].encode(text.as_py() or "").tobytes())
-            offsets.append(len(found))
+        found, offsets = bytearray(), [0]
+        for packed in worker[0].encode(text.as_py() or "" for text in texts):
+            found += packed
+            offsets.append(len(found) // 4)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(found, np.int32)))
 
     return ids.asNondeterministic()(F.col(text) if isinstance(text, str) else text)
@@ -124,6 +140,11 @@ def decode(ids: Column | str, pieces: list[bytes]) -> Column:
 
     @F.arrow_udf("binary")
     def data(arrays: pa.Array) -> pa.Array:
-        return pa.array([b"".join(map(pieces.__getitem__, a.values.to_numpy().tolist())) if a.is_valid else b"" for a in arrays], pa.binary())
+        arrays = arrays.fill_null([])
+        taken = pa.array(pieces, pa.binary()).take(arrays.flatten())
+        ends = np.frombuffer(taken.buffers()[1], np.int32)[: len(taken) + 1]
+        lengths = arrays.value_lengths().to_numpy(zero_copy_only=False)
+        offsets = ends[np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)]
+        return pa.Array.from_buffers(pa.binary(), len(arrays), [None, pa.py_buffer(offsets), taken.buffers()[2]])
 
     return data(F.col(ids) if isinstance(ids, str) else ids)
