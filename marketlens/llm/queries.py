@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import byte_bpe, decontamination, html_text, quality, repeats, sharding, simhash, toxicity, url_filter
+from marketlens.llm import alignment, byte_bpe, decontamination, factorisation, html_text, quality, repeats, sharding, simhash, toxicity, url_filter
 
 SHARDS = 24
 
@@ -83,3 +83,19 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     pages = read(spark, source_dir, "pages")
     text = html_text.extract_text("html", html_text.train_weights(pages))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its pairs are."""
+    found = alignment.align_documents(read(spark, source_dir, "documents"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.weigh_links(found.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document, learned from three quarters of the labels."""
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    docs = read(spark, source_dir, "documents")
+    machine = factorisation.train_classifier(docs, read(spark, source_dir, "labels").where(~apart), metadata=["n_chars"])
+    found = factorisation.classify(docs.select("doc_id", "text", "n_chars"), machine, metadata=["n_chars"])
+    return found.select("doc_id", apart.alias("held_out"), "score", "predicted")
