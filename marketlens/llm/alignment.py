@@ -2,7 +2,7 @@
 
 One tokenizer is byte-level (tokenizers), the other works on pieces (sentencepiece). Both start
 their tokens afresh at a single space between words, so a text is cut there into units, and the
-alignment of a unit is worked out once and remembered.
+alignment of a unit, with the space before it, is worked out once and remembered.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: before it starts afresh; each unit counts ten more.
 PART_CHARACTERS, KEPT_CHARACTERS = 1 << 20, 8 << 20
 SPACE = "▁"  # how pieces write a space
+#: Where units meet, and what a text holds if that isn't so at all of its spaces.
+CUT, UNEVEN = re.compile(r"(?<=\S) (?=\S)").split, r"^ | $|[\s\x0b\x1c-\x1f\x{85}\pZ] | [\s\x0b\x1c-\x1f\x{85}\pZ]"
 #: What is known of units: tokens of each kind, groups as text, links.
 UNITS = pa.schema({"n_a": pa.int64(), "n_b": pa.int64(), "groups": pa.string(), "links": pa.list_(pa.int64())})
 
@@ -63,16 +65,17 @@ class Aligner:
         self.byte_level.encode_special_tokens = True
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         bytes_of, vocabulary = byte_level_characters(), self.byte_level.get_vocab()
-        self.a = [b""] * (max(vocabulary.values()) + 1)
+        a = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
-            self.a[i] = bytes(map(bytes_of.__getitem__, token))
+            a[i] = bytes(map(bytes_of.__getitem__, token))
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
-        self.b = [bytes([int(n[3:5], 16)]) if self.pieces.is_byte(i) else n.replace(SPACE, " ").encode() for i, n in enumerate(names)]
-        self.lengths = [np.array(list(map(len, tokens)), np.int64) for tokens in (self.a, self.b)]
+        b = [bytes([int(n[3:5], 16)]) if self.pieces.is_byte(i) else n.replace(SPACE, " ").encode() for i, n in enumerate(names)]
+        self.a, self.b = pa.array(a, pa.binary()), pa.array(b, pa.binary())
+        self.lengths = [np.array(list(map(len, tokens)), np.int64) for tokens in (a, b)]
         #: Ids as text with what follows them: inside a group, and at its end.
-        self.written = pa.array([f"{i}{end}" for tokens, ends in ((self.a, ",|"), (self.b, ",;")) for end in ends for i in range(len(tokens))])
+        self.written = pa.array([f"{i}{end}" for tokens, ends in ((a, ",|"), (b, ",;")) for end in ends for i in range(len(tokens))])
         # A piece with a space behind another character would join two units.
-        self.cut = None if any(SPACE in n.lstrip(SPACE) for n in names) else re.compile(r"(?<=\S)(?= \S)").split
+        self.cuts = not any(SPACE in n.lstrip(SPACE) for n in names)
         self.forget()
 
     def forget(self) -> None:
@@ -81,15 +84,16 @@ class Aligner:
         self.size = 0
 
     def learn(self, units: list[str]) -> None:
-        """Align units that start with a space; those whose tokens don't give their bytes get no row."""
+        """Align units; those whose tokens don't give their bytes get no row."""
         if not units:
             return
-        found = self.byte_level.encode(units, is_pretokenized=True, add_special_tokens=False)
-        pieces = self.pieces.encode([u[1:] for u in units], num_threads=1, return_type="offset_mapping")
-        a, b = found.ids, list(chain.from_iterable(p["ids"] for p in pieces))
+        spaced = [f" {u}" for u in units]
+        found = self.byte_level.encode(spaced, is_pretokenized=True, add_special_tokens=False)
+        pieces = self.pieces.encode(units, num_threads=1, return_type="offset_mapping")  # puts the space there itself
+        a, b = np.array(found.ids, np.int64), np.fromiter(chain.from_iterable(p["ids"] for p in pieces), np.int64)
         a_counts, b_counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(units)), np.array([len(p["ids"]) for p in pieces])
-        text = "".join(units).encode()
-        if b"".join(map(self.a.__getitem__, a)) != text or b"".join(map(self.b.__getitem__, b)) != text:
+        text = "".join(spaced).encode()
+        if any(tokens.take(pa.array(ids)).buffers()[2].to_pybytes() != text for tokens, ids in ((self.a, a), (self.b, b))):
             if len(units) == 1:
                 self.known[units[0]] = -1
             else:
@@ -97,8 +101,7 @@ class Aligner:
                 self.learn(units[len(units) // 2 :])
             return
         # All units as one text: spans and ends count from its start.
-        a, b = np.array(a), np.array(b)
-        sizes = np.array(list(map(len, units)))
+        sizes = np.fromiter(map(len, spaced), np.int64)
         before = np.cumsum(sizes) - sizes
         spans = np.fromiter(chain.from_iterable(found.offsets), np.int64).reshape(-1, 2) + np.repeat(before, a_counts)[:, None]
         a_ends = token_ends(self.lengths[0][a], spans[:, 0], spans[:, 1], text)
@@ -127,11 +130,17 @@ class Aligner:
 
     def align(self, texts: list[str]) -> list[pa.Array]:
         """The columns of UNITS for whole texts; a text without tokens has zeros and nothing."""
-        cut = [(self.cut(f" {t}") if self.cut else [f" {t}"]) if t else [] for t in texts]
         if self.size > KEPT_CHARACTERS:
             self.forget()
-        units = pa.array(list(chain.from_iterable(cut)), pa.string()).dictionary_encode()
-        distinct, counts = units.dictionary.to_pylist(), np.fromiter(map(len, cut), np.int64)
+        found = pa.array(texts, pa.string())
+        # The plain cut at every space is right unless one stands beside other white space.
+        if self.cuts and not pc.any(pc.match_substring_regex(found, UNEVEN)).as_py():
+            cut = pc.split_pattern(found, " ")
+        else:
+            cut = pa.array([CUT(t) if self.cuts else [t] for t in texts], pa.list_(pa.string()))
+        counts = np.where(pc.equal(found, "").to_numpy(zero_copy_only=False), 0, cut.value_lengths().to_numpy())
+        units = cut.filter(pc.not_equal(found, "")).flatten().dictionary_encode()
+        distinct = units.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
         self.learn([u for u in distinct if u not in self.known])
         at = np.fromiter(map(self.known.__getitem__, distinct), np.int64)[units.indices.to_numpy()]
         if at.min(initial=0) < 0:
