@@ -7,7 +7,6 @@ branches are pruned, and only what is left is compared letter by letter.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -19,8 +18,8 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.components import saved
 
-#: Runs of Latin letters in UTF-8 whose A-Z are lower-cased: a-z and U+00C0 to U+00FF.
-RUN = re.compile(rb"(?:[a-z]|\xc3[\x80-\xbf])+")
+#: For Latin-1 text: letters are a-z and U+00C0 to U+00FF, A-Z become a-z, and all else is a space.
+ONLY_LETTERS = bytes(b if b >= 0xC0 or 97 <= b < 123 else b + 32 if 65 <= b < 91 else 32 for b in range(256))
 #: Words from which the trees are grown, and words in a shard and in a leaf inside it, on average.
 SAMPLE, SHARD, LEAF = 100_000, 4096, 16
 #: One number for each of a-z and one for all other letters.
@@ -117,6 +116,11 @@ def _groups(keys: np.ndarray, rows: np.ndarray) -> tuple[list[int], list[np.ndar
     return distinct.tolist(), np.split(rows[order], starts[1:]) if len(rows) else []
 
 
+def words_of(text: str) -> list[bytes]:
+    """The runs of letters in a text, in Latin-1; characters beyond it are no letters."""
+    return text.encode("latin-1", "replace").translate(ONLY_LETTERS).split()
+
+
 def count_words(docs: DataFrame, min_letters: int = 6, min_count: int = 5, text_column: str = "text") -> DataFrame:
     """(word, n): runs of Latin letters of at least `min_letters` letters, A-Z lower-cased, found `min_count` times or more."""
 
@@ -124,11 +128,11 @@ def count_words(docs: DataFrame, min_letters: int = 6, min_count: int = 5, text_
         for batch in batches:
             found: Counter[bytes] = Counter()
             for text in batch.column(0):
-                found.update(RUN.findall((text.as_py() or "").encode().lower()))
-            words = pa.array([w for w in found if len(w) >= min_letters], pa.binary()).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([words, pa.array([n for w, n in found.items() if len(w) >= min_letters], pa.int64())], ["word", "n"])
+                found.update(words_of(text.as_py() or ""))
+            words = {w.decode("latin-1"): n for w, n in found.items() if len(w) >= min_letters}
+            yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.string()), pa.array(words.values(), pa.int64())], ["word", "n"])
 
-    counted = docs.select(text_column).mapInArrow(run, "word string, n long").where(F.length("word") >= min_letters)
+    counted = docs.select(text_column).mapInArrow(run, "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
