@@ -25,7 +25,7 @@ from marketlens.session import checkpoint_root, run_scoped_dir
 BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Characters of text that are aligned together, and of units that a Python worker remembers
 #: before it starts afresh; each unit counts ten more.
-PART_CHARACTERS, KEPT_CHARACTERS = 1 << 20, 8 << 20
+PART_CHARACTERS, KEPT_CHARACTERS = 1 << 20, 6 << 20
 SPACE = "▁"  # how pieces write a space
 #: Where units meet, and what a text holds if that isn't so at all of its spaces.
 CUT, UNEVEN = re.compile(r"(?<=\S) (?=\S)").split, r"^ | $|[\s\x0b\x1c-\x1f\x{85}\pZ] | [\s\x0b\x1c-\x1f\x{85}\pZ]"
