@@ -140,12 +140,12 @@ def near_words(words: DataFrame) -> DataFrame:
     """(word, n_near, near): how many words are one edit away, and the most frequent of them as (n, word).
 
     Of equally frequent ones the first in code-point order is taken; words without a near one are
-    left out. Each word length has a tree, grown on at most SAMPLE words (by hash) until a shard holds about
+    left out. Each word length has a tree, grown on about SAMPLE words (by hash) until a shard holds about
     SHARD words; all words are indexed. A word goes to its own shard and asks all shards that can hold near
     words of its length and of one letter more, so shards are searched apart and pairs stay inside them.
     """
     total = words.count()
-    sample = [r.word for r in words.orderBy(F.xxhash64("word"), "word").select("word").limit(SAMPLE).collect()]
+    sample = [r.word for r in words.where(F.pmod(F.xxhash64("word"), F.lit(max(1, total))) < SAMPLE).select("word").collect()]
     size = max(1.0, SHARD * len(sample) / max(1, total))
     by_length: dict[int, list[str]] = {}
     for word in sample:
