@@ -65,3 +65,19 @@ def read_merged(spark: SparkSession, target: str, with_origin: bool = False) ->
 def merge_summary(merged: DataFrame) -> DataFrame:
     """Rows per event_date text and origin."""
     return merged.groupBy("event_date", "origin").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def export_difference(daily: DataFrame, intraday: DataFrame) -> DataFrame:
+    """Events of the dates in both exports that one holds more often than the other.
+
+    Events are the same if all their columns are, nested ones included. Both exports
+    are counted in one aggregation, so no join has to match them.
+    """
+    shared = daily.select("event_date").distinct().join(intraday.select("event_date").distinct(), "event_date")
+    shared = F.broadcast(shared)  # one row per export date
+    sides = [
+        events.select(*RAW_EVENT_COLUMNS, F.lit(n).alias("daily"), F.lit(1 - n).alias("intraday")).join(shared, "event_date", "left_semi")
+        for events, n in ((daily, 1), (intraday, 0))
+    ]
+    copies = sides[0].unionByName(sides[1]).groupBy(*RAW_EVENT_COLUMNS)
+    return copies.agg(F.sum("daily").alias("daily_rows"), F.sum("intraday").alias("intraday_rows")).where("daily_rows <> intraday_rows")
