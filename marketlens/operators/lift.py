@@ -282,6 +282,13 @@ def did_launch_batch(clean: DataFrame, calendar: DataFrame) -> DataFrame:
     return launches.join(fitted, "launch_id", "left")
 
 
+def panels_before_launch(clean: DataFrame, calendar: DataFrame) -> DataFrame:
+    """``launch_panels`` without ``post``, for the periods that ended before each launch."""
+    last_day = F.date_add("date", F.when(F.col("period") == "week", 6).otherwise(0))
+    dated = launch_panels(clean, calendar).join(calendar.select("launch_id", "launch_date", "period"), "launch_id")
+    return dated.where(last_day < F.col("launch_date")).select("launch_id", "date", "treated", "y", "date_num")
+
+
 PRETREND_TERMS = ["Intercept", "treated", "date_num", "treated:date_num"]
 
 
@@ -305,9 +312,54 @@ def launch_pretrends(clean: DataFrame, calendar: DataFrame) -> DataFrame:
         columns = ["launch_id", "periods", "trend_gap", "std_err", "z", "p_value"]
         return pandas.DataFrame([(int(pdf["launch_id"].iloc[0]), pdf["date"].nunique(), *gap)], columns=columns)
 
-    last_day = F.date_add("date", F.when(F.col("period") == "week", 6).otherwise(0))
-    before = launch_panels(clean, calendar).join(calendar.select("launch_id", "launch_date", "period"), "launch_id").where(last_day < F.col("launch_date"))
-    fitted = before.select("launch_id", "date", "treated", "y", "date_num").groupBy("launch_id").applyInPandas(
+    fitted = panels_before_launch(clean, calendar).groupBy("launch_id").applyInPandas(
         fit_launch, "launch_id bigint, periods bigint, trend_gap double, std_err double, z double, p_value double"
     )
     return calendar.select(F.col("launch_id").cast("bigint")).distinct().join(fitted, "launch_id", "left").fillna(0, ["periods"])
+
+
+# --- how large a lift chance alone gives ---------------------------------------------
+
+
+def placebo_lifts(clean: DataFrame, calendar: DataFrame) -> DataFrame:
+    """(launch_id, placebo_date, lift): each launch's regression as if it had happened earlier.
+
+    Only periods that ended before the launch are used, so nothing in them is its doing. Every
+    period start with two periods before it and two from it on is tried once; dates at which
+    the regression can't be fitted are left out. A launch's panel has two rows per period at
+    most, so one task fits all of its placebos.
+    """
+    fit = regression.hc1_fitter(DID_TERMS)
+    effect = DID_TERMS.index("treated:post")
+
+    def fit_placebos(pdf):
+        import numpy
+        import pandas
+
+        t, number = (pdf[c].to_numpy(dtype=numpy.float64) for c in ("treated", "date_num"))
+        y = pdf["y"].to_numpy(dtype=numpy.float64, na_value=numpy.nan)
+        found = []
+        for date in sorted(pdf["date"].unique())[2:-1]:
+            post = (pdf["date"] >= date).to_numpy(dtype=numpy.float64)
+            rows = fit(numpy.column_stack([numpy.ones(len(pdf)), t, post, t * post, number]), y)
+            if rows and numpy.isfinite(rows[effect][1]):
+                found.append((int(pdf["launch_id"].iloc[0]), date, rows[effect][1]))
+        return pandas.DataFrame(found, columns=["launch_id", "placebo_date", "lift"])
+
+    return panels_before_launch(clean, calendar).groupBy("launch_id").applyInPandas(fit_placebos, "launch_id bigint, placebo_date date, lift double")
+
+
+def launch_holdout(lifts: DataFrame, placebos: DataFrame) -> DataFrame:
+    """Per launch, how many placebos give a lift as large as its own, in either direction.
+
+    ``lifts`` is the result of ``did_launch_batch``. Differences below a millionth count as equal.
+    """
+    own = lifts.groupBy("launch_id").agg(F.max(F.when(F.col("variable") == "treated:post", F.col("coef"))).alias("lift"))
+    both = own.join(placebos.select("launch_id", F.col("lift").alias("placebo")), "launch_id", "left")
+    large = F.abs("placebo") > F.abs("lift") - 1e-6
+    counted = both.groupBy("launch_id", "lift").agg(F.count("placebo").alias("placebos"), F.count_if(large).alias("as_large"))
+    known = F.col("lift").isNotNull()
+    return counted.select(
+        "launch_id", "lift", "placebos", F.when(known, F.col("as_large")).alias("as_large"),
+        F.when(known & (F.col("placebos") > 0), F.col("as_large") / F.col("placebos")).alias("chance_share"),
+    )

@@ -97,6 +97,16 @@ def did_launch_batch(spark: SparkSession, source_dir: str, **options) -> DataFra
     return lift.did_launch_batch(_clean(p), p.launch_calendar)
 
 
+def launch_holdout_report(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """How often a placebo date before a launch gives as large a lift; all placebo lifts are written too."""
+    p = ExportModels(spark, source_dir, **options)
+    clean, path = _clean(p), p.path("launch_placebos")
+    lift.placebo_lifts(clean, p.launch_calendar).write.mode("overwrite").parquet(path)
+    report = lift.launch_holdout(lift.did_launch_batch(clean, p.launch_calendar), spark.read.parquet(path)).checkpoint()
+    export_csv(report, p.path("reports", "launch_holdout"), single_file=True)
+    return report
+
+
 def launch_pretrend_check(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Whether treated and control moved in parallel before every planned launch."""
     p = ExportModels(spark, source_dir, **options)

@@ -262,6 +262,12 @@ def stream_sessions(spark: SparkSession, source_dir: str, **options) -> DataFram
     return incremental.current_sessions(store)
 
 
+def stream_gap_sessions(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Visits that end after half an hour without an event, maintained by a stream, whatever session ids say."""
+    store = _stream(ExportModels(spark, source_dir, **options), "gap_sessions", incremental.VISIT_BUILDERS)
+    return incremental.current_visits(store)
+
+
 def stream_customer_totals(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Per-user session, event, purchase and revenue totals maintained by a stream."""
     store = _stream(ExportModels(spark, source_dir, **options), "customer_totals", incremental.CUSTOMER_BUILDERS)

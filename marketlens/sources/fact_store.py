@@ -64,9 +64,12 @@ def date_is_in(column: str, dates: Iterable[dt.date | None]) -> F.Column:
 
 
 def daily_digests(rows: DataFrame, day: str) -> DataFrame:
-    """Row count and content digest per value of ``day``; the order of rows does not matter."""
-    columns = rows.columns
-    digest = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns]).cast("decimal(38,0)")
+    """Row count and content digest per value of ``day``; the order of rows does not matter.
+
+    Rows are hashed in their JSON form: a plain hash skips NULLs, so it would miss a
+    value that moves from one field of a struct to another.
+    """
+    digest = F.xxhash64(F.to_json(F.struct(*rows.columns))).cast("decimal(38,0)")
     return rows.groupBy(day).agg(F.count(F.lit(1)).alias("rows"), F.sum(digest).alias("digest"))
 
 

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.columns import MONEY_DECIMAL
+from marketlens.functions.params import event_time
 from marketlens.operators import campaigns, staging
 from marketlens.session import is_written, list_subfolders
 from marketlens.sources.fact_store import changed_days, daily_digests
@@ -95,6 +96,23 @@ def event_partials(raw: DataFrame) -> DataFrame:
     return campaigns.daily_event_metrics(staging.stg_events(raw, LANDED), LANDED)
 
 
+def _amounts(c: str) -> list[F.Column]:
+    """What ``money_sum`` needs of an amount, in parts that can be added up later."""
+    exact = F.col(c).try_cast(MONEY_DECIMAL)
+    return [
+        F.sum(exact).alias("revenue"), F.sum(F.col(c)).alias("plain_revenue"),
+        F.count_if(F.col(c).isNotNull() & exact.isNull()).alias("no_amounts"),
+    ]
+
+
+AMOUNTS = ["revenue", "plain_revenue", "no_amounts"]
+
+
+def _total_amount() -> F.Column:
+    """The ``money_sum`` over all rows that the partials stand for."""
+    return F.when(F.sum("no_amounts") > 0, F.sum("plain_revenue")).otherwise(F.sum("revenue").cast("double"))
+
+
 def transaction_partials(raw: DataFrame) -> DataFrame:
     """Per export date, labels and transaction keys: line revenue and line count."""
     lines = staging.stg_purchases(raw, LANDED)
@@ -104,8 +122,7 @@ def transaction_partials(raw: DataFrame) -> DataFrame:
         "transaction_id",
         campaigns.inclusive_transaction_key(lines).alias("incl_key"),
     ).agg(
-        F.sum(F.col("line_revenue").try_cast(MONEY_DECIMAL)).alias("revenue"),
-        F.count(F.lit(1)).alias("lines"),
+        *_amounts("line_revenue"), F.count(F.lit(1)).alias("lines")
     )
 
 
@@ -113,20 +130,53 @@ def user_partials(raw: DataFrame) -> DataFrame:
     """Per user: events, and per transaction id: line revenue (NULL id kept as a row)."""
     events = raw.groupBy(*LANDED, "user_pseudo_id").agg(F.count(F.lit(1)).alias("events"))
     lines = staging.stg_purchases(raw, LANDED)
-    txns = lines.groupBy(*LANDED, "user_pseudo_id", "transaction_id").agg(
-        F.sum(F.col("line_revenue").try_cast(MONEY_DECIMAL)).alias("revenue")
-    )
+    txns = lines.groupBy(*LANDED, "user_pseudo_id", "transaction_id").agg(*_amounts("line_revenue"))
     return events.select(
         *LANDED, "user_pseudo_id", "events", F.lit(None).cast("string").alias("transaction_id"),
-        F.lit(None).cast(MONEY_DECIMAL).alias("revenue"), F.lit(False).alias("is_txn"),
+        F.lit(False).alias("is_txn"),
     ).unionByName(
         txns.select(
-            *LANDED, "user_pseudo_id", F.lit(0).cast("bigint").alias("events"), "transaction_id", "revenue",
+            *LANDED, "user_pseudo_id", F.lit(0).cast("bigint").alias("events"), "transaction_id", *AMOUNTS,
             F.lit(True).alias("is_txn"),
-        )
+        ),
+        allowMissingColumns=True,
     )
 
 
+# --- visits that end by inactivity ----------------------------------------------------
+
+#: A visit ends after so many minutes without an event.
+IDLE_MINUTES = 30
+
+
+def visit_partials(raw: DataFrame) -> DataFrame:
+    """Per user: stretches of events that follow each other before a visit would end."""
+    events = raw.where(F.col("user_pseudo_id").isNotNull()).select(*LANDED, "user_pseudo_id", "event_name", event_time("event_timestamp").alias("ts"))
+    return events.groupBy(*LANDED, "user_pseudo_id", F.session_window("ts", f"{IDLE_MINUTES} minutes")).agg(
+        F.min("ts").alias("start"),
+        F.max("ts").alias("end"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("event_name") == "page_view").alias("pageviews"),
+        F.count_if(F.col("event_name") == "purchase").alias("purchases"),
+    ).drop("session_window")
+
+
+def join_visits(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """Stretches of the same ``keys`` joined where one starts before the other would end.
+
+    A stretch counts as an event that lasts until its own end, so a late event can extend
+    a visit or join two, in whatever order they arrived.
+    """
+    lasts = F.make_interval(mins=F.lit(IDLE_MINUTES), secs=((F.unix_micros("end") - F.unix_micros("start")) / 1_000_000).cast("decimal(18,6)"))
+    return partials.groupBy(*keys, "user_pseudo_id", F.session_window("start", lasts)).agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), *[F.sum(c).alias(c) for c in ("events", "pageviews", "purchases")]
+    ).drop("session_window")
+
+
+def combine_visit_partials(partials: DataFrame) -> DataFrame:
+    return join_visits(partials, LANDED)
+
+
 # --- combining partials of one kind (compaction) ----------------------------------------
 
 
@@ -150,14 +200,14 @@ def combine_event_partials(partials: DataFrame) -> DataFrame:
 
 def combine_transaction_partials(partials: DataFrame) -> DataFrame:
     return partials.groupBy(*LANDED, *GRAIN, "transaction_id", "incl_key").agg(
-        F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines")
+        *[F.sum(c).alias(c) for c in AMOUNTS], F.sum("lines").alias("lines")
     )
 
 
 def combine_user_partials(partials: DataFrame) -> DataFrame:
     return partials.groupBy(*LANDED, "user_pseudo_id", "transaction_id", "is_txn").agg(
-        F.sum("events").alias("events"), F.sum("revenue").alias("revenue")
-    ).select(*LANDED, "user_pseudo_id", "events", "transaction_id", "revenue", "is_txn")
+        F.sum("events").alias("events"), *[F.sum(c).alias(c) for c in AMOUNTS]
+    )
 
 
 COMBINERS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -165,6 +215,7 @@ COMBINERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "events": combine_event_partials,
     "transactions": combine_transaction_partials,
     "users": combine_user_partials,
+    "visits": combine_visit_partials,
 }
 
 
@@ -177,7 +228,7 @@ def merge_fact(sessions: DataFrame, events: DataFrame, txns: DataFrame) -> DataF
     tx = txns.groupBy(*GRAIN).agg(
         F.count_distinct("transaction_id").alias("conversions"),
         F.count_distinct("incl_key").alias("conversions_incl_null"),
-        F.sum("revenue").cast("double").alias("revenue"),
+        _total_amount().alias("revenue"),
     )
     sess = campaigns.daily_session_metrics(sessions)
     return campaigns.campaign_fact(ev, sess, tx, null_safe=True).select(*FACT_COLUMNS)
@@ -186,11 +237,11 @@ def merge_fact(sessions: DataFrame, events: DataFrame, txns: DataFrame) -> DataF
 def merge_customer_totals(sessions: DataFrame, users: DataFrame) -> DataFrame:
     """Per user with a session: sessions, events, distinct transactions and revenue."""
     per_user_sessions = sessions.groupBy("user_pseudo_id").agg(F.count(F.lit(1)).alias("sessions_count"))
-    txn = users.where("is_txn").groupBy("user_pseudo_id", "transaction_id").agg(F.sum("revenue").alias("revenue"))
+    txn = users.where("is_txn").groupBy("user_pseudo_id", "transaction_id").agg(*[F.sum(c).alias(c) for c in AMOUNTS])
     totals = users.where(~F.col("is_txn")).groupBy("user_pseudo_id").agg(F.sum("events").alias("total_events"))
     bought = txn.groupBy("user_pseudo_id").agg(
         F.count("transaction_id").alias("purchases_count"),
-        F.sum("revenue").cast("double").alias("total_revenue"),
+        _total_amount().alias("total_revenue"),
     )
     return per_user_sessions.join(totals, "user_pseudo_id", "left").join(bought, "user_pseudo_id", "left").select(
         "user_pseudo_id",
@@ -222,12 +273,12 @@ class Landing:
 
     def newest(self) -> DataFrame:
         """Newest finished version of each date text: landed_day, landed_version, rows, digest."""
-        schema = "event_date string, rows bigint, digest decimal(38,0)"
-        found = self.spark.createDataFrame([], f"{schema}, version bigint")
-        for version in _ids(list_subfolders(self.spark, self.record_path), "version="):
-            path = f"{self.record_path}/version={version}"
-            if is_written(self.spark, path):
-                found = found.unionByName(self.spark.read.schema(schema).parquet(path).withColumn("version", F.lit(version).cast("bigint")))
+        schema = "event_date string, rows bigint, digest decimal(38,0), version bigint"
+        paths = [f"{self.record_path}/version={v}" for v in _ids(list_subfolders(self.spark, self.record_path), "version=")]
+        if finished := [path for path in paths if is_written(self.spark, path)]:
+            found = self.spark.read.schema(schema).option("basePath", self.record_path).parquet(*finished)
+        else:
+            found = self.spark.createDataFrame([], schema)
         last = found.groupBy("event_date").agg(F.max(F.struct("version", "rows", "digest")).alias("last"))
         return last.select(
             F.col("event_date").alias("landed_day"), F.col("last.version").alias("landed_version"), "last.rows", "last.digest"
@@ -387,6 +438,13 @@ FACT_BUILDERS: PartialBuilders = {
     "events": event_partials,
     "transactions": transaction_partials,
 }
+VISIT_BUILDERS: PartialBuilders = {"visits": visit_partials}
+
+
+def current_visits(store: IncrementalStore) -> DataFrame:
+    """One row per user and visit."""
+    visits = join_visits(store.current("visits"), [])
+    return visits.withColumnsRenamed({"start": "visit_start_ts", "end": "visit_end_ts"})
 
 
 def current_sessions(store: IncrementalStore) -> DataFrame:

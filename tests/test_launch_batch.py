@@ -76,3 +76,30 @@ def test_panels_sum_to_period_totals(spark):
         .withColumnRenamed("sum(conversions)", "c").collect()
     }
     assert per_day == {d: float(c) for d, c in direct.items()}
+
+
+def test_holdout_equals_one_regression_per_placebo_date(spark):
+    clean = spark.createDataFrame(_fact_rows(), FACT)
+    launches = [*_calendar_rows(), (6, "channel", "mail / email", dt.date(2026, 3, 4), "conversions", "day")]
+    calendar = spark.createDataFrame(launches, CALENDAR)
+    placebos = lift.placebo_lifts(clean, calendar)
+    found = {(r.launch_id, r.placebo_date): r.lift for r in placebos.collect()}
+    expected = {}
+    for launch_id, field, value, launch, outcome, period in launches:
+        span = 7 if period == "week" else 1
+        ended = clean.where(f"event_date is null or event_date < date'{launch if span == 1 else launch - dt.timedelta(launch.weekday())}'")
+        starts = sorted({d - dt.timedelta(d.weekday()) if span == 7 else d for (d, *_) in ended.collect() if d})
+        for date in starts[2:-1]:
+            row = lift_per_launch(ended, [(launch_id, field, value, date, outcome, period)]).get((launch_id, "treated:post"))
+            if row:
+                expected[launch_id, date] = row[0]
+    assert found == pytest.approx(expected, rel=1e-9, abs=1e-9) and len(found) > 10
+
+    lifts = {k[0]: v[0] for k, v in lift_per_launch(clean, launches).items() if k[1] == "treated:post"}
+    rows = {r.launch_id: r for r in lift.launch_holdout(lift.did_launch_batch(clean, calendar), placebos).collect()}
+    assert set(rows) == {launch[0] for launch in launches}
+    for launch_id, row in rows.items():
+        own = [v for (launch, _), v in found.items() if launch == launch_id]
+        large = sum(abs(v) >= abs(lifts[launch_id]) - 1e-6 for v in own) if launch_id in lifts else None
+        assert (row.placebos, row.as_large) == (len(own), large)
+        assert row.chance_share == (large / len(own) if own and large is not None else None)

@@ -3,6 +3,7 @@ merged events: on later days, after corrections, and after a stop."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -15,7 +16,7 @@ from marketlens.streaming import incremental
 from tests.helpers import same_rows
 from tests.plain_models import AS_OF
 
-ALL_BUILDERS = {**incremental.FACT_BUILDERS, **incremental.CUSTOMER_BUILDERS}
+ALL_BUILDERS = {**incremental.FACT_BUILDERS, **incremental.CUSTOMER_BUILDERS, **incremental.VISIT_BUILDERS}
 
 
 def rows(df):
@@ -39,6 +40,21 @@ def assert_equals_batch(store, events):
             "user_pseudo_id", "sessions_count", "total_events", "purchases_count", "total_revenue"
         )
         same_rows(rows(incremental.current_customer_totals(store)), rows(totals))
+    if "visits" in store.builders:
+        same_rows(rows(incremental.current_visits(store)), plain_visits(events))
+
+
+def plain_visits(events):
+    """Each user's events in order of time, cut at gaps of half an hour."""
+    found, half_hour = [], 30 * 60 * 1_000_000
+    seen = events.where("user_pseudo_id is not null").select("user_pseudo_id", "event_timestamp", "event_name").collect()
+    for user, ts, name in sorted(seen):
+        if not found or found[-1][0] != user or ts - found[-1][2] >= half_hour:
+            found.append([user, ts, ts, 0, 0, 0])
+        visit = found[-1]
+        visit[2:] = [ts, visit[3] + 1, visit[4] + (name == "page_view"), visit[5] + (name == "purchase")]
+    moment = lambda ts: dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=ts)
+    return [(user, moment(start), moment(end), *counts) for user, start, end, *counts in found]
 
 
 @pytest.fixture
@@ -61,6 +77,7 @@ def test_jobs_equal_batch_and_take_in_a_second_day(spark, sf_small, tmp_path):
         days.write.mode("overwrite").parquet(f"{source}/web_events.parquet")
         merged = runs.merged_models(ExportModels(spark, source, as_of=AS_OF))
         same_rows(rows(runs.stream_sessions(spark, source)), rows(merged.models["stg_sessions"]))
+        same_rows(rows(runs.stream_gap_sessions(spark, source)), plain_visits(merged.raw))
         same_rows(rows(runs.stream_campaign_fact(spark, source)), rows(merged.fact(null_safe=True)))
         totals = merged.customers().select("user_pseudo_id", "sessions_count", "total_events", "purchases_count", "total_revenue")
         same_rows(rows(runs.stream_customer_totals(spark, source)), rows(totals))
@@ -136,3 +153,42 @@ def test_unfinished_snapshot_is_ignored(spark, events, landing, tmp_path):
     assert_equals_batch(store, events)
     assert store.compact(min_batches=1)["sessions"] == store.snapshot_id("sessions")
     assert_equals_batch(store, events)
+
+
+def test_late_events_extend_and_join_visits(spark, events, landing, tmp_path):
+    store = incremental.IncrementalStore(spark, str(tmp_path / "state"), landing, incremental.VISIT_BUILDERS)
+    one = events.where("user_pseudo_id is not null and event_timestamp is not null").limit(1)
+    minutes = [0, 50, 100, 25, 75]  # the last two close the gaps between the first three
+    for n in (3, 4, 5):
+        at = F.explode(F.array(*[F.lit(m * 60_000_000) for m in minutes[:n]]))
+        landing.land_changes(one.withColumn("later", at).withColumn("event_timestamp", F.col("event_timestamp") + F.col("later")).drop("later"))
+        store.run()
+        found = incremental.current_visits(store).collect()
+        assert sorted(r.events for r in found) == {3: [1, 1, 1], 4: [1, 3], 5: [5]}[n]
+
+
+def test_amounts_that_are_none_show_as_in_the_batch_tables(spark, events, landing, tmp_path):
+    item = lambda i: i.withField("price", F.lit(float("inf")))
+    broken = events.withColumn("items", F.when(F.col("event_name") == "purchase", F.transform("items", item)).otherwise(F.col("items")))
+    landing.land_changes(broken)
+    store = incremental.IncrementalStore(spark, str(tmp_path / "state"), landing, ALL_BUILDERS)
+    store.run()
+    assert_equals_batch(store, broken)
+    assert any(r.total_revenue == float("inf") for r in incremental.current_customer_totals(store).collect())
+
+
+def test_a_value_that_moves_inside_a_struct_is_landed(spark, events, landing):
+    device = lambda a, b: events.withColumn("device", F.struct(F.lit(a).cast("string").alias("category"), F.lit(b).cast("string").alias("operating_system")))
+    assert landing.land_changes(device("web", None))
+    assert landing.land_changes(device(None, "web"))
+    assert not landing.land_changes(device(None, "web"))
+
+
+def test_many_versions_are_read_in_one_scan(spark, landing):
+    for version in (1, 2, 3):
+        record = spark.sql(f"select '20260301' as event_date, {version}L as rows, cast({version} as decimal(38,0)) as digest")
+        record.write.parquet(f"{landing.record_path}/version={version}")
+    os.makedirs(f"{landing.record_path}/version=4")  # left unfinished
+    newest = landing.newest()
+    assert [tuple(r)[:3] for r in newest.collect()] == [("20260301", 3, 3)]
+    assert newest._jdf.queryExecution().analyzed().toString().count("Relation") == 1
