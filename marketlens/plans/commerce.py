@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import attribution, campaigns, customers, ltv, orders, spend, staging
+from marketlens.operators import attribution, campaigns, customers, ltv, orders, paths, spend, staging
 from marketlens.plans.models import ExportModels
 from marketlens.sources.reports import export_csv
 
@@ -70,6 +70,24 @@ def multi_touch_attribution_report(spark: SparkSession, source_dir: str, **optio
     return _reported(p, orders.multi_touch_attribution(ledger, p.models["stg_traffic_touches"]), "multi_touch_attribution")
 
 
+def repeat_purchase_survival(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """How long customers take to order again, those who haven't yet included."""
+    p = ExportModels(spark, source_dir, **options)
+    return paths.repeat_purchase_survival(orders.order_ledger(orders.purchase_events(p.raw)), p.raw)
+
+
+def page_path_patterns(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Page sequences that many sessions go through before they buy."""
+    return paths.page_patterns(paths.pages_before_buying(ExportModels(spark, source_dir, **options).raw))
+
+
+def channel_removal_effect(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Which share of orders would be lost without each channel."""
+    p = ExportModels(spark, source_dir, **options)
+    ledger = orders.order_ledger(orders.purchase_events(p.raw))
+    return _reported(p, paths.removal_effects(paths.channel_steps(ledger, p.models["stg_traffic_touches"])), "channel_removal_effect")
+
+
 def customer_history_build(spark: SparkSession, source_dir: str, weeks: int = 12, **options) -> DataFrame:
     """Write the weekly history of the customer dimension; a rerun replaces it."""
     p = ExportModels(spark, source_dir, **options)
