@@ -114,14 +114,10 @@ def channel_coefficients(clean: DataFrame, alphas: Sequence[float] = DEFAULT_ALP
 def attribution_shares(coefs: DataFrame) -> DataFrame:
     """``coef_pos`` = coef clipped at 0 (NULL gives 0); share of the positive total, or 0."""
     pos = F.greatest(F.col("coef"), F.lit(0.0))
-    with_pos = coefs.select("channel", "coef", pos.alias("coef_pos"))
-    total = F.sum("coef_pos").over(Window.partitionBy())
-    return with_pos.select(
-        "channel",
-        "coef",
-        "coef_pos",
-        F.when(total > 0, F.col("coef_pos") / total).otherwise(F.lit(0.0)).alias("attribution_share"),
-    )
+    with_pos = coefs.select("channel", "coef", pos.alias("coef_pos")).checkpoint()
+    total = with_pos.agg(F.sum("coef_pos")).first()[0] or 0.0
+    share = F.col("coef_pos") / F.lit(total) if total > 0 else F.lit(0.0)
+    return with_pos.select("channel", "coef", "coef_pos", share.alias("attribution_share"))
 
 
 def regression_attribution(clean: DataFrame, alphas: Sequence[float] = DEFAULT_ALPHAS) -> DataFrame:

@@ -269,7 +269,8 @@ def ridge_loo(des: DataFrame, p: int, alphas: Sequence[float]) -> list[RidgeFit]
 def sparse_gram(columns: DataFrame, n: int) -> np.ndarray:
     """X X' (n by n) of a design whose columns are given as ``cells`` of (row number, value).
 
-    Each task adds up its columns' outer products, so only n-by-n matrices leave it.
+    Each task adds up its columns' outer products and returns the sum row by row; Spark adds
+    the tasks' rows, so the driver receives n rows.
     """
 
     def partial(batches):
@@ -281,9 +282,18 @@ def sparse_gram(columns: DataFrame, n: int) -> np.ndarray:
                 rows = cells.values.field(0).to_numpy(zero_copy_only=False)
                 values = cells.values.field(1).to_numpy(zero_copy_only=False)
                 gram[numpy.ix_(rows, rows)] += numpy.outer(values, values)
-        yield pa.RecordBatch.from_pydict({"v": [gram.ravel()]}, schema=pa.schema([("v", pa.list_(pa.float64()))]))
+        yield pa.RecordBatch.from_pydict({"i": numpy.arange(n), "v": list(gram)}, schema=pa.schema([("i", pa.int64()), ("v", pa.list_(pa.float64()))]))
 
-    return _sum_partials(columns.select("cells").mapInArrow(partial, _PARTIAL_SCHEMA), n * n).reshape(n, n)
+    def add(rows):
+        import pandas
+
+        return pandas.DataFrame({"i": rows["i"].iloc[:1], "v": [rows["v"].sum()]})
+
+    partials = columns.select("cells").mapInArrow(partial, "i bigint, v array<double>")
+    out = np.zeros((n, n))
+    for row in partials.groupBy("i").applyInPandas(add, "i bigint, v array<double>").collect():
+        out[row.i] = row.v
+    return out
 
 
 def ridge_dual_loo(gram: np.ndarray, y: np.ndarray, alphas: Sequence[float]) -> list[RidgeFit]:

@@ -132,10 +132,14 @@ def fact_partition_refresh(spark: SparkSession, source_dir: str, days: int = 7,
 def fact_window_load(
     spark: SparkSession, source_dir: str, start: dt.date = dt.date(2026, 3, 1), end: dt.date = dt.date(2026, 3, 31), **options
 ) -> DataFrame:
-    """The written fact from ``start`` to ``end`` (inclusive), read through partition pruning."""
+    """The written fact from ``start`` to ``end`` (inclusive), read through partition pruning.
+
+    The fact is built only if no finished table exists; the build and refresh jobs keep it current.
+    """
     p = ExportModels(spark, source_dir, **options)
     path = p.path("fact_campaign_performance")
-    fact_store.refresh_changed_dates(p.fact(), path)
+    if not is_written(spark, path):
+        fact_store.write_fact(p.fact(), path)
     return fact_store.load_fact(spark, path, start, end)
 
 

@@ -4,8 +4,8 @@ The daily export is final: once a date's daily text exists, the intraday rows
 of that date are ignored. Merged rows are stored partitioned by the parsed
 export day (``export_day``); the original ``event_date`` text is kept as a
 data column, so empty or dashed text survives the round trip unchanged.
-Writes replace whole day partitions, so rerunning a merge, or rerunning after
-a stop, converges to the merge computed from scratch.
+Only days whose events changed are written, as whole partitions, so rerunning a merge,
+or rerunning after a stop, converges to the merge computed from scratch.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.params import export_date
-from marketlens.session import list_subfolders
-from marketlens.sources.fact_store import blank_partitions
+from marketlens.session import is_written, path_exists
+from marketlens.sources.fact_store import blank_partitions, changed_days, daily_digests, date_is_in
 from marketlens.sources.schemas import RAW_EVENT_COLUMNS, RAW_EVENT_SCHEMA
 
 PARTITION = "export_day"
@@ -37,20 +37,35 @@ def merged_events(daily: DataFrame, intraday: DataFrame) -> DataFrame:
     )
 
 
-def write_merged(daily: DataFrame, intraday: DataFrame, target: str) -> None:
-    """Write the merge to ``target`` by whole day partitions; days that vanished are emptied."""
+def write_merged(daily: DataFrame, intraday: DataFrame, target: str) -> list[dt.date | None]:
+    """Bring the merge at ``target`` up to date; returns the export days that were rewritten.
+
+    A record of each day's row count and digest lies beside the table. Only days that differ from it are
+    written, as whole partitions, and days that vanished are emptied. While that happens the
+    record says that they are unsettled, so a rerun after a stop writes them again.
+    """
+    spark, record = daily.sparkSession, f"{target}_days"
     merged = merged_events(daily, intraday).withColumn(PARTITION, export_date("event_date"))
+    now = daily_digests(merged, PARTITION).checkpoint()
+    before = spark.read.parquet(record) if is_written(spark, record) else now.limit(0)
+    changes = changed_days(before, now, PARTITION).select(PARTITION, "rows").checkpoint()
+    found = {row[0]: row[1] for row in changes.collect()}  # one row per export day
+    if not found and path_exists(spark, target):
+        return []
+    unsettled = changes.withColumn("digest", F.lit(None).cast("decimal(38,0)"))
+    settled = before.where(~date_is_in(PARTITION, found))
+    settled.unionByName(unsettled).checkpoint().coalesce(1).write.mode("overwrite").parquet(record)
     (
-        merged.hint("rebalance", PARTITION)
+        merged.where(date_is_in(PARTITION, found))
+        .hint("rebalance", PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
         .parquet(target)
     )
-    filled = {row[0] for row in merged.select(PARTITION).distinct().collect()}
-    names = [f.removeprefix(f"{PARTITION}=") for f in list_subfolders(daily.sparkSession, target) if f.startswith(f"{PARTITION}=")]
-    there = {None if n == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(n) for n in names}
-    blank_partitions(merged, target, PARTITION, there - filled)
+    blank_partitions(merged, target, PARTITION, [day for day, rows in found.items() if rows == 0])
+    now.coalesce(1).write.mode("overwrite").parquet(record)
+    return list(found)
 
 
 def read_merged(spark: SparkSession, target: str, with_origin: bool = False) -> DataFrame:

@@ -7,11 +7,12 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.plans import jobs, runs
 from marketlens.plans.models import ExportModels
 from marketlens.session import workspace_dir
-from marketlens.sources import fact_store
+from marketlens.sources import fact_store, intraday
 from tests.helpers import assert_matches_sql, duck_rows, same_rows
 from tests.plain_models import AS_OF
 
@@ -28,8 +29,8 @@ def test_nightly_refresh_over_several_nights(spark, sf_small, tmp_path):
     """New, replaced and withdrawn days change the fact as a build from scratch would."""
     source = str(tmp_path / "exports")
     daily = spark.read.parquet(os.path.join(sf_small, "web_events.parquet"))
-    intraday = spark.read.parquet(os.path.join(sf_small, "intraday_events.parquet"))
-    intraday.write.parquet(f"{source}/intraday_events.parquet")
+    streamed = spark.read.parquet(os.path.join(sf_small, "intraday_events.parquet"))
+    streamed.write.parquet(f"{source}/intraday_events.parquet")
     nights = [daily.where("event_date < '20260422'"), daily.where("event_date < '20260424'"), daily, daily.where("event_date <> '20260310'"), daily]
     for exported in nights:
         exported.write.mode("overwrite").parquet(f"{source}/web_events.parquet")
@@ -47,6 +48,31 @@ def test_merge_empties_days_that_vanished(spark, sf_small, tmp_path):
         same_rows(rows(found.select("event_date", "rows")), rows(exported.groupBy("event_date").count()))
 
 
+def test_merge_writes_changed_days_only(spark, sf_small, tmp_path):
+    daily, late = ExportModels(spark, sf_small).raw, ExportModels(spark, sf_small).intraday_raw
+    target = str(tmp_path / "merged")
+    assert len(intraday.write_merged(daily, late, target)) > 50
+    assert intraday.write_merged(daily, late, target) == []
+    corrected = daily.withColumn("platform", F.when(F.col("event_date") == "20260310", "ANDROID").otherwise(F.col("platform")))
+    assert intraday.write_merged(corrected, late, target) == [dt.date(2026, 3, 10)]
+    expected = intraday.merged_events(corrected, late).groupBy("event_date", "platform").count()
+    same_rows(rows(intraday.read_merged(spark, target).groupBy("event_date", "platform").count()), rows(expected))
+    # A run that stopped while writing leaves its days unsettled in the record.
+    record = spark.read.parquet(f"{target}_days").checkpoint()
+    unsettled = F.when(F.col("export_day") != "2026-03-10", F.col("digest"))
+    record.withColumn("digest", unsettled).write.mode("overwrite").parquet(f"{target}_days")
+    assert dt.date(2026, 3, 10) in intraday.write_merged(corrected, late, target)
+
+
+def test_window_load_builds_the_fact_once(spark, sf_small, tmp_path):
+    source = str(tmp_path / "exports")
+    spark.read.parquet(os.path.join(sf_small, "web_events.parquet")).write.parquet(f"{source}/web_events.parquet")
+    first = rows(jobs.fact_window_load(spark, source))
+    path = ExportModels(spark, source).path("fact_campaign_performance").removeprefix("file:")
+    written = os.stat(f"{path}/_SUCCESS").st_mtime_ns
+    assert rows(jobs.fact_window_load(spark, source)) == first and os.stat(f"{path}/_SUCCESS").st_mtime_ns == written
+
+
 def test_fact_partition_refresh_and_window(spark, sf_medium):
     assert_matches_sql(jobs.fact_partition_refresh(spark, sf_medium), sf_medium, "campaign_fact")
     assert_matches_sql(jobs.fact_partition_refresh(spark, sf_medium), sf_medium, "campaign_fact")
