@@ -24,7 +24,7 @@ def purchase_events(raw: DataFrame) -> DataFrame:
 
 
 def order_ledger(purchases: DataFrame) -> DataFrame:
-    """One row per usable transaction id, as its earliest event tells it; ``item_ids`` are its products.
+    """One row per usable transaction id, as its earliest event tells it, with its ``items``; ``item_ids`` are its products.
 
     The export repeats rows and sends purchases again on later days; that only
     raises ``times_sent``. Of events tied for earliest the smallest is taken whole.
@@ -37,7 +37,7 @@ def order_ledger(purchases: DataFrame) -> DataFrame:
         "transaction_id", "e.order_ts", f"e.{USER}", "e.currency",
         F.coalesce(F.size(items), F.lit(0)).cast("bigint").alias("item_lines"),
         F.coalesce(F.aggregate(amounts, F.lit(0.0), lambda a, b: a + b), F.lit(0.0)).alias("revenue"),
-        "times_sent",
+        "times_sent", "e.items",
         F.array_sort(F.array_distinct(F.filter(F.transform(items, lambda i: i["item_id"]), lambda i: i.isNotNull()))).alias("item_ids"),
     )
 

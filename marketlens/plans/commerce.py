@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import attribution, campaigns, customers, ltv, orders, paths, spend, staging
+from marketlens.operators import attribution, campaigns, customers, ltv, orders, paths, products, scoring, spend, staging
 from marketlens.plans.models import ExportModels
 from marketlens.sources.reports import export_csv
 
@@ -27,7 +27,7 @@ def order_ledger_build(spark: SparkSession, source_dir: str, **options) -> DataF
     p = ExportModels(spark, source_dir, **options)
     purchases = orders.purchase_events(p.raw)
     purchases.where("not usable").drop("usable").write.mode("overwrite").parquet(p.path("quarantine", "purchases_without_id"))
-    orders.order_ledger(purchases).drop("item_ids").write.mode("overwrite").parquet(p.path("order_ledger"))
+    orders.order_ledger(purchases).drop("items", "item_ids").write.mode("overwrite").parquet(p.path("order_ledger"))
     return spark.read.parquet(p.path("order_ledger"))
 
 
@@ -88,6 +88,28 @@ def channel_removal_effect(spark: SparkSession, source_dir: str, **options) -> D
     return _reported(p, paths.removal_effects(paths.channel_steps(ledger, p.models["stg_traffic_touches"])), "channel_removal_effect")
 
 
+def product_performance_report(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """How many people view, take and buy each product, and what it earns."""
+    p = ExportModels(spark, source_dir, **options)
+    return _reported(p, products.product_performance(p.raw, orders.order_ledger(orders.purchase_events(p.raw))), "product_performance")
+
+
+def product_recommendation_run(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Write five products for every customer that people with similar interests care for."""
+    p = ExportModels(spark, source_dir, **options)
+    products.recommend_products(p.raw).write.mode("overwrite").parquet(p.path("recommendations"))
+    return spark.read.parquet(p.path("recommendations"))
+
+
+def next_purchase_scoring_run(spark: SparkSession, source_dir: str, horizon_days: int = 14, **options) -> DataFrame:
+    """Write every customer's chance to buy in the next ``horizon_days``, a whole number of weeks."""
+    p = ExportModels(spark, source_dir, **options)
+    run_date = p.as_of or dt.datetime.now(dt.timezone.utc).date()
+    history = customers.customer_history(staging.session_events(p.raw), p.models["stg_purchases"], run_date, horizon_days // 7 + 1)
+    scoring.next_purchase_scores(history, p.raw, run_date, horizon_days).write.mode("overwrite").parquet(p.path("purchase_scores"))
+    return spark.read.parquet(p.path("purchase_scores"))
+
+
 def customer_history_build(spark: SparkSession, source_dir: str, weeks: int = 12, **options) -> DataFrame:
     """Write the weekly history of the customer dimension; a rerun replaces it."""
     p = ExportModels(spark, source_dir, **options)

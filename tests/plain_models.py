@@ -67,6 +67,13 @@ def campaign_fact_null_safe(con):
     return _fact(con, null_safe=True)
 
 
+def check_kpi_bounds(con):
+    """Fact rows whose rates are no shares, or whose conversions earned nothing."""
+    rows = campaign_fact(con)
+    share = lambda x: x is None or 0 <= x <= 1
+    return rows.filter(pa.array([not (share(r["ctr"]) and share(r["cvr"]) and (not r["conversions"] or (r["aov"] or 0) > 0)) for r in rows.to_pylist()], pa.bool_()))
+
+
 MEASURES = {"impressions": COUNT, "clicks": COUNT, "sessions": COUNT, "conversions": COUNT, "revenue": AMOUNT}
 
 
@@ -126,5 +133,5 @@ def dim_customers(con):
 
 
 PLAIN_MODELS = {
-    f.__name__: f for f in (campaign_fact, campaign_fact_null_safe, staging_daily_totals, check_reconciliation, dim_customers)
+    f.__name__: f for f in (campaign_fact, campaign_fact_null_safe, check_kpi_bounds, staging_daily_totals, check_reconciliation, dim_customers)
 }
