@@ -12,11 +12,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A comment, a declaration, a script or style with what it holds, or a tag.
+#: A comment, a declaration, a script or style with what it holds, or a tag. Only a quote behind `=` opens a value.
+#: A last tag that nothing closes is matched up to the end, so that no part of a page is searched twice.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)(>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 #: Tags inside a line of text; all others end a block.
@@ -47,12 +48,13 @@ WORD_WEIGHTS, TAG_WEIGHTS = (0.5, 3.0), (-2.0, -0.1)
 
 
 class Token(NamedTuple):
-    """A run of text (`tag` is empty) or a tag; whether it lies in an excluded and in a labelled element."""
+    """A run of text (`tag` is empty) or a tag; whether it lies in an excluded and in a labelled element, and in how many in all."""
 
     tag: str
     text: str
     excluded: bool
     labelled: bool
+    depth: int = 0
 
 
 class Weights(NamedTuple):
@@ -106,8 +108,10 @@ def _read(page: str, spared: frozenset[int], stories: list[Story]) -> Iterator[T
     around: list[tuple[tuple[int, ...] | None, Story | None]] = [((), None)]  # None: in an element excluded by its tag
     at = 0
     for found in MARKUP.finditer(page):
+        if found[5] == "":
+            break  # never closed, so it is text
         if found.start() > at:
-            yield Token("", page[at : found.start()], *open_tags[-1][1:])
+            yield Token("", page[at : found.start()], *open_tags[-1][1:], len(open_tags) - 1)
             if around[-1][1]:
                 around[-1][1].words += len(page[at : found.start()].split())
         at = found.end()
@@ -118,7 +122,7 @@ def _read(page: str, spared: frozenset[int], stories: list[Story]) -> Iterator[T
             depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag), len(open_tags))
             excluded = open_tags[min(depth, len(open_tags) - 1)][1]
             del open_tags[depth:], around[depth:]
-            yield Token(f"/{tag}", "", excluded, open_tags[-1][2])
+            yield Token(f"/{tag}", "", excluded, open_tags[-1][2], len(open_tags) - 1)
             continue
         if open_tags[-1][0] == "p" and tag not in INLINE or open_tags[-1][0] == tag in SIBLINGS:
             open_tags.pop()
@@ -129,7 +133,7 @@ def _read(page: str, spared: frozenset[int], stories: list[Story]) -> Iterator[T
         by_name = bool(names) and not by_tag and not heading and tag not in ("html", "body") and found.start() not in spared
         by_name = by_name and any(_is_excluded_name("".join(n)) for n in NAMES.findall(names))
         marked = by_tag or by_name
-        yield Token(tag, "", excluded or marked, labelled)
+        yield Token(tag, "", excluded or marked, labelled, len(open_tags) - 1)
         if tag not in VOID and (marked or tag not in INLINE) and not names.endswith("/"):
             open_tags.append((tag, excluded or marked, labelled or tag in LABELLED))
             named, story = around[-1]
@@ -141,7 +145,7 @@ def _read(page: str, spared: frozenset[int], stories: list[Story]) -> Iterator[T
                 stories.append(story)
             around.append((named, story))
     if at < len(page):
-        yield Token("", page[at:], *open_tags[-1][1:])
+        yield Token("", page[at:], *open_tags[-1][1:], len(open_tags) - 1)
 
 
 def best_region(found: list[Token], weights: Weights) -> tuple[int, int]:
@@ -149,7 +153,7 @@ def best_region(found: list[Token], weights: Weights) -> tuple[int, int]:
 
     Excluded elements score nothing, as their text is left out anyway. In a page that has
     words in labelled elements which are not excluded, words outside them count against a
-    region. Of equal regions the first is taken.
+    region and tags inside them cost nothing, so all of their text is taken. Of equal regions the first is taken.
     """
     has_label = any(t.labelled and not t.excluded and t.text.strip() for t in found)
     best = total = 0.0
@@ -158,7 +162,7 @@ def best_region(found: list[Token], weights: Weights) -> tuple[int, int]:
         if token.excluded:
             continue
         if token.tag:
-            total += weights.tags.get(token.tag, weights.other)
+            total += 0.0 if has_label and token.labelled else weights.tags.get(token.tag, weights.other)
         else:
             total += len(token.text.split()) * (-weights.word if has_label and not token.labelled else weights.word)
         if total <= 0:
@@ -168,14 +172,32 @@ def best_region(found: list[Token], weights: Weights) -> tuple[int, int]:
     return region
 
 
+def widened(found: list[Token], start: int, end: int) -> tuple[int, int]:
+    """A region with all that its smallest element holds, so that short blocks at the edges aren't lost.
+
+    Text that is a block by itself counts with the blocks beside it. What only the page's body
+    holds together stays as it is.
+    """
+    if start == end or found[start].labelled:
+        return start, end
+    level = min(t.depth - (not t.tag) for t in found[start:end])
+    if level <= next((t.depth + 1 for t in found if t.tag == "body"), 0):
+        return start, end
+    while start > 0 and found[start - 1].depth >= level:
+        start -= 1
+    while end < len(found) and found[end].depth >= level:
+        end += 1
+    return start, end
+
+
 def main_text(page: str, weights: Weights) -> str:
-    """The blocks of the best region, one per line, without its excluded elements.
+    """The blocks of the best region and of the element around it, one per line, without excluded elements.
 
     Character references are decoded, white space within a block becomes one space, and
     blocks without text are left out. `<br>` is white space.
     """
     found = tokens(page)
-    start, end = best_region(found, weights)
+    start, end = widened(found, *best_region(found, weights))
     blocks = [[]]
     for token in found[start:end]:
         if token.tag == "br":

@@ -48,7 +48,7 @@ def fold(text: str) -> str:
     become one space, and a space stands at both ends.
     """
     text = unicodedata.normalize("NFKC", text).lower().translate(LOOK_ALIKES)
-    text = re.sub(r"\w*[013457@$][\w@$]*", lambda m: m[0].translate(SUBSTITUTES) if re.search(r"[^\W\d_]", m[0]) else m[0], text)
+    text = re.sub(r"(?<![\w@$])[^\W013457]*+[013457@$][\w@$]*+", lambda m: m[0].translate(SUBSTITUTES) if re.search(r"[^\W\d_]", m[0]) else m[0], text)
     return f" {' '.join(re.findall(r'[^\W_]+', text))} "
 
 
@@ -77,7 +77,11 @@ def density(text: str, matcher: ahocorasick.Automaton) -> float:
                 words[start] = max(weight, words.get(start, 0.0))
             else:
                 excused.append((start, end))
-    total = sum(w for at, w in words.items() if not any(a <= at < b for a, b in excused))
+    total, excused_to, excused = 0.0, 0, sorted(excused, reverse=True)
+    for at, weight in sorted(words.items()):
+        while excused and excused[-1][0] <= at:
+            excused_to = max(excused_to, excused.pop()[1])
+        total += weight if at >= excused_to else 0.0
     return math.log1p(100 * total / max(1, folded.count(" ") - 1))
 
 

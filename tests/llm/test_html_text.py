@@ -1,6 +1,7 @@
 """Main text of pages: the best region against all regions, and made-up page layouts."""
 
 import random
+import time
 
 from marketlens.llm import html_text
 from marketlens.llm.html_text import Token, Weights
@@ -64,3 +65,26 @@ def test_weights_and_odd_rows(spark):
     texts = [r.text for r in pages.select(html_text.extract_text("html", weights).alias("text")).collect()]
     assert texts == ["many words are in here", "", "", "<p", "only text", "only text", ""]
     assert html_text.train_weights(pages.limit(0)) == PLAIN
+
+
+def test_short_blocks_are_kept():
+    story = (
+        "<h1>Title</h1><figure><img src=x><figcaption>Photo</figcaption></figure><p>Text words here in the page, and some more of them to read</p>"
+        "<ul><li>One</li><li>Two</li></ul><table><tr><td>1</td><td>2</td></tr></table><p>End</p>"
+    )
+    expected = "Title\nPhoto\nText words here in the page, and some more of them to read\nOne\nTwo\n1\n2\nEnd"
+    weights = Weights(0.5, {}, -2.0)
+    for tag in ("article", "main", "div"):
+        page = f"<body><ul><li><a>Home</a></li><li><a>News</a></li></ul><{tag}>{story}</{tag}><p>Next</p></body>"
+        assert html_text.main_text(page, weights) == expected, tag
+
+
+def test_stray_quotes_stay_inside_tags():
+    assert html_text.main_text("<article><p title=\"5\" disc\">One</p><p title='a>b' it's>Two</p></article>", PLAIN) == "One\nTwo"
+
+
+def test_long_pages_take_linear_time():
+    for part in ("<a ", "<a x='", '<p title="', "<!-- ", "<script "):
+        start = time.process_time()
+        html_text.main_text("<p>text</p>" + part * (1_000_000 // len(part)), PLAIN)
+        assert time.process_time() - start < 5, part

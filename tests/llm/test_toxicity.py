@@ -2,6 +2,7 @@
 
 import math
 import os
+import time
 
 import ahocorasick
 from pyspark.sql import functions as F
@@ -41,3 +42,11 @@ def test_odd_rows(spark):
     rows = toxicity.score_toxicity(docs, lexicon).collect()
     assert [(r.score, r.predicted) for r in rows] == [(0.0, 0)] * 4
     assert toxicity.score_toxicity(docs.limit(0), lexicon).collect() == []
+
+
+def test_long_texts_take_linear_time():
+    matcher = toxicity.automaton(toxicity.Lexicon({"trash": 1.0}, ("trash can",), 1.0, 0.0))
+    for text in ("x" * 1_000_000, "中" * 1_000_000, "trash can " * 100_000, "a$" * 500_000):
+        start = time.process_time()
+        assert toxicity.density(text, matcher) == 0
+        assert time.process_time() - start < 5
