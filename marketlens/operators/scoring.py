@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,4 +38,6 @@ def next_purchase_scores(history: DataFrame, raw: DataFrame, run_date: dt.date,
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     # MLlib averages the loss over the rows, so the penalty is divided likewise.
     model = LogisticRegression(labelCol="bought", regParam=1 / summary.n, standardization=False, tol=1e-12, maxIter=1000).fit(assembler.transform(learning.withColumns(scaled)))
-    return model.transform(assembler.transform(current.withColumns(scaled))).select(USER, vector_to_array("probability")[1].alias("buy_probability"))
+    # Written out, since the model itself holds its session and can't always be sent to tasks.
+    odds = sum((F.lit(float(weight)) * scaled[c] for c, weight in zip(FEATURES, model.coefficients)), F.lit(float(model.intercept)))
+    return current.select(USER, (1 / (1 + F.exp(-odds))).alias("buy_probability"))

@@ -67,6 +67,7 @@ def test_recommendations(spark, folder, events):
 
 
 def test_purchase_scores(spark, folder, events):
+    commerce.product_performance_report(spark, folder)  # a report leaves an observation in the session
     start = AS_OF - dt.timedelta(days=14)
     history = commerce.customer_history_build(spark, folder, as_of=AS_OF).where("user_pseudo_id is not null").collect()
     at = lambda day: {r.user_pseudo_id: [float(r[c] or 0) for c in scoring.FEATURES] for r in history if r.as_of == day}
