@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.operators import approx, attribution, campaigns, customers, lift, ltv, quality, segments, staging
+from marketlens.operators import approx, attribution, campaigns, customers, lift, ltv, quality, segments
 from marketlens.plans import analysis
 from marketlens.plans.models import ExportModels
 from marketlens.session import remove_run_scoped_dir, run_scoped_dir

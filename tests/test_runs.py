@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from marketlens.plans import jobs, runs
