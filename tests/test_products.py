@@ -9,7 +9,7 @@ from itertools import combinations
 
 import numpy as np
 
-from marketlens.operators import scoring
+from marketlens.operators import products, scoring
 from marketlens.plans import commerce
 from tests.helpers import same_rows
 from tests.plain_models import AS_OF
@@ -66,6 +66,13 @@ def test_recommendations(spark, folder, events):
     same_rows(rows(commerce.product_recommendation_run(spark, folder)), expected)
 
 
+def test_recommendations_from_many_small_parts(spark, folder, monkeypatch):
+    whole = rows(commerce.product_recommendation_run(spark, folder))
+    for name, most in (("SETS_TOGETHER", 15), ("PAIRS_TOGETHER", 300), ("SCORES_TOGETHER", 40)):
+        monkeypatch.setattr(products, name, most)
+    same_rows(rows(commerce.product_recommendation_run(spark, folder)), whole)
+
+
 def test_purchase_scores(spark, folder, events):
     commerce.product_performance_report(spark, folder)  # a report leaves an observation in the session
     start = AS_OF - dt.timedelta(days=14)
