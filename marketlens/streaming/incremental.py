@@ -287,8 +287,8 @@ class Landing:
     def land_changes(self, events: DataFrame) -> bool:
         """Land the dates of ``events`` that differ from what was landed last; False if none does.
 
-        A date that vanished is recorded without rows. Spark sets the number of
-        files by the volume that changed.
+        A date that vanished is recorded without rows. Events are written by the
+        tasks that read them, so they never cross the network.
         """
         events = events.select(*RAW_EVENT_COLUMNS)
         before = self.newest().withColumnRenamed("landed_day", "event_date")
@@ -299,7 +299,7 @@ class Landing:
         version = max(used, default=0) + 1
         days = F.broadcast(changes.select(F.col("event_date").alias("changed_day")))  # one row per export date
         changed = events.join(days, F.col("event_date").eqNullSafe(F.col("changed_day")), "left_semi")
-        changed.hint("rebalance").write.parquet(f"{self.events_path}/version={version}")
+        changed.write.parquet(f"{self.events_path}/version={version}")
         changes.coalesce(1).write.parquet(f"{self.record_path}/version={version}")
         return True
 

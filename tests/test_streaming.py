@@ -124,6 +124,11 @@ def test_stop_midway_then_restart(spark, events, landing, tmp_path):
     assert_equals_batch(store, events)
 
 
+def test_events_are_landed_by_the_tasks_that_read_them(events, landing, tmp_path):
+    landing.land_changes(events.repartition(5))
+    assert len(list((tmp_path / "landing/events/version=1").glob("*.parquet"))) == 5
+
+
 def test_compaction_keeps_every_merged_table(spark, events, landing, tmp_path):
     store = incremental.IncrementalStore(spark, str(tmp_path / "state"), landing, ALL_BUILDERS)
     first = events.where("event_date < '20260320'")
