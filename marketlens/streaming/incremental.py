@@ -256,6 +256,10 @@ def merge_customer_totals(sessions: DataFrame, users: DataFrame) -> DataFrame:
 
 PartialBuilders = dict[str, Callable[[DataFrame], DataFrame]]
 
+#: Landed bytes in one micro-batch. Each has fixed costs, and a session or user in several
+#: of them has a partial in each, so a backlog is taken in few large ones.
+BATCH_BYTES = 2 << 30
+
 
 class Landing:
     """Event files in the order they arrived, one folder per version.
@@ -330,14 +334,14 @@ class IncrementalStore:
         for name, build in self.builders.items():
             build(raw).write.mode("overwrite").parquet(f"{self.partial_path(name)}/batch={batch_id}")
 
-    def run(self, max_files_per_trigger: int = 1) -> None:
-        """Process every landed file that earlier runs have not processed."""
+    def run(self, max_files_per_trigger: int | None = None) -> None:
+        """Process every landed file that earlier runs have not processed.
+
+        A micro-batch takes files up to ``BATCH_BYTES``, or the given number of files.
+        """
         schema = T.StructType([*RAW_EVENT_SCHEMA.fields, T.StructField("version", T.LongType())])
-        stream = (
-            self.spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(self.landing.events_path)
-        )
+        limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+        stream = self.spark.readStream.schema(schema).option(*limit).parquet(self.landing.events_path)
         query = (
             stream.writeStream.foreachBatch(self._write_batch)
             .option("checkpointLocation", f"{self.root}/checkpoint")

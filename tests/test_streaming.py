@@ -129,6 +129,15 @@ def test_events_are_landed_by_the_tasks_that_read_them(events, landing, tmp_path
     assert len(list((tmp_path / "landing/events/version=1").glob("*.parquet"))) == 5
 
 
+def test_a_backlog_is_taken_in_one_batch(spark, events, landing, tmp_path):
+    landing.land_changes(events.where("event_date < '20260301'"))
+    landing.land_changes(events)
+    store = incremental.IncrementalStore(spark, str(tmp_path / "state"), landing, incremental.CUSTOMER_BUILDERS)
+    store.run()
+    assert store.batch_ids("users") == [0]
+    same_rows(rows(incremental.current_sessions(store)), rows(models(events)["stg_sessions"]))
+
+
 def test_compaction_keeps_every_merged_table(spark, events, landing, tmp_path):
     store = incremental.IncrementalStore(spark, str(tmp_path / "state"), landing, ALL_BUILDERS)
     first = events.where("event_date < '20260320'")
