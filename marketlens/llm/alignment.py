@@ -26,6 +26,8 @@ BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Characters of text that are aligned together, and of units that a Python worker remembers
 #: before it starts afresh; each unit counts ten more.
 PART_CHARACTERS, KEPT_CHARACTERS = 1 << 20, 6 << 20
+#: Characters of new units that the tokenizers get at once: what they report takes far more memory.
+NEW_CHARACTERS = 1 << 16
 SPACE = "▁"  # how pieces write a space
 #: Where units meet, and what a text holds if that isn't so at all of its spaces.
 CUT, UNEVEN = re.compile(r"(?<=\S) (?=\S)").split, r"^ | $|[\s\x0b\x1c-\x1f\x{85}\pZ] | [\s\x0b\x1c-\x1f\x{85}\pZ]"
@@ -125,7 +127,7 @@ class Aligner:
             pa.ListArray.from_arrays(pa.array(link_ends), pa.array(links)),
         ]
         self.known.update(zip(units, range(len(self.rows), len(self.rows) + len(units))))
-        self.rows = pa.concat_tables([self.rows, pa.table(found, UNITS)]).combine_chunks()
+        self.rows = pa.concat_tables([self.rows, pa.table(found, UNITS)])
         self.size += len(text) + 10 * len(units)
 
     def align(self, texts: list[str]) -> list[pa.Array]:
@@ -141,7 +143,9 @@ class Aligner:
         counts = np.where(pc.equal(found, "").to_numpy(zero_copy_only=False), 0, cut.value_lengths().to_numpy())
         units = cut.filter(pc.not_equal(found, "")).flatten().dictionary_encode()
         distinct = units.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
-        self.learn([u for u in distinct if u not in self.known])
+        for new in _parts((u for u in distinct if u not in self.known), NEW_CHARACTERS):
+            self.learn(new)
+        self.rows = self.rows.combine_chunks()
         at = np.fromiter(map(self.known.__getitem__, distinct), np.int64)[units.indices.to_numpy()]
         if at.min(initial=0) < 0:
             text_of = np.repeat(np.arange(len(texts)), counts)
@@ -156,12 +160,12 @@ class Aligner:
         return [pa.array(n_a), pa.array(n_b), text, pa.ListArray.from_arrays(pa.array(at, pa.int32()), links.flatten())]
 
 
-def _parts(texts: Iterable[str]) -> Iterator[list[str]]:
+def _parts(texts: Iterable[str], characters: int = PART_CHARACTERS) -> Iterator[list[str]]:
     part, size = [], 0
     for text in texts:
         part.append(text)
         size += len(text)
-        if size >= PART_CHARACTERS:
+        if size >= characters:
             yield part
             part, size = [], 0
     if part:

@@ -97,3 +97,16 @@ def test_spans_are_refined_inside_characters():
     for starts, stops in (([0, 1, 1, 1], [1, 2, 2, 2]), ([0, 1, 1, 1], [1, 1, 1, 2])):
         ends = alignment.token_ends(np.array([1, 1, 1, 1]), np.array(starts), np.array(stops), "a日".encode())
         assert ends.tolist() == [1, 2, 3, 4]
+
+
+def test_new_units_reach_the_tokenizers_in_small_steps(folder, monkeypatch):
+    with open(os.path.join(folder, alignment.BYTE_LEVEL_FILE), encoding="utf-8") as a, open(os.path.join(folder, alignment.PIECE_FILE), "rb") as b:
+        aligner = alignment.Aligner(a.read(), b.read())
+    texts = [" ".join(f"word{i}" for i in range(k, k + 20_000)) for k in (0, 10_000)]
+    steps, learn = [], aligner.learn
+    monkeypatch.setattr(aligner, "learn", lambda units: (steps.append(sum(map(len, units))), learn(units)))
+    found = aligner.align(texts)
+    assert max(steps) < 100_000 and sum(steps) > 200_000
+    for k, text in enumerate(texts):
+        aligner.forget()
+        assert [c[0] for c in aligner.align([text])] == [c[k] for c in found]
