@@ -28,9 +28,10 @@ def merged_events(daily: DataFrame, intraday: DataFrame) -> DataFrame:
     """Every daily row plus intraday rows whose date text never occurs in the daily export.
 
     Adds ``origin`` ('daily' or 'intraday'). Repeats are kept as sent. The
-    daily date set is small (one row per export day) and is anti-joined.
+    daily date set is small (one row per export day), so it is sent to the intraday
+    rows and they stay where they are.
     """
-    daily_days = daily.select("event_date").distinct()
+    daily_days = F.broadcast(daily.select("event_date").distinct())
     late = intraday.join(daily_days, "event_date", "left_anti")
     return daily.select(*RAW_EVENT_COLUMNS, F.lit("daily").alias("origin")).unionByName(
         late.select(*RAW_EVENT_COLUMNS, F.lit("intraday").alias("origin"))

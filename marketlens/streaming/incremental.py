@@ -45,27 +45,36 @@ LABEL_FIELDS = ["source", "medium", "campaign", "device_category", "country"]
 
 
 def session_partials(raw: DataFrame) -> DataFrame:
-    """Per (user, session id): time range, counts and earliest non-NULL (time, value) per label."""
+    """Per (user, session id) and labels seen together: time range, counts and (time, value) per non-NULL label.
+
+    Grouping by the labels leaves only numbers to aggregate, which Spark does by hashing.
+    The earliest label per session is picked in the merge, where far fewer rows are sorted.
+    """
     ev = staging.session_events(raw, LANDED).where(F.col("ga_session_id").isNotNull())
-    firsts = [
-        F.min(F.when(F.col(c).isNotNull(), F.struct(F.col("event_ts").alias("ts"), F.col(c).alias("v")))).alias(
-            f"first_{c}"
-        )
-        for c in LABEL_FIELDS
-    ]
-    return ev.groupBy(*LANDED, *staging.SESSION_KEY).agg(
+    alike = ev.groupBy(*LANDED, *staging.SESSION_KEY, *LABEL_FIELDS).agg(
         F.min("event_ts").alias("start"),
         F.max("event_ts").alias("end"),
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("event_name") == "page_view").alias("pageviews"),
         F.count_if(F.col("event_name") == "purchase").alias("purchases"),
-        *firsts,
+        F.count("event_ts").alias("timed"),
     )
+    first_ts = F.when(F.col("timed") == F.col("events"), F.col("start"))  # an event without a time comes first
+    firsts = [
+        F.when(F.col(c).isNotNull(), F.struct(first_ts.alias("ts"), F.col(c).alias("v"))).alias(f"first_{c}")
+        for c in LABEL_FIELDS
+    ]
+    return alike.select(*LANDED, *staging.SESSION_KEY, "start", "end", "events", "pageviews", "purchases", *firsts)
+
+
+def _by_session(partials: DataFrame) -> DataFrame:
+    """Partials of a session side by side. It has few, so merging them before they are dealt out would only sort twice."""
+    return partials.repartition(*staging.SESSION_KEY)
 
 
 def merge_sessions(partials: DataFrame) -> DataFrame:
     """Sessions as ``stg_sessions`` builds them, from any set of session partials."""
-    merged = partials.groupBy(*staging.SESSION_KEY).agg(
+    merged = _by_session(partials).groupBy(*staging.SESSION_KEY).agg(
         F.min("start").alias("session_start_ts"),
         F.max("end").alias("session_end_ts"),
         F.sum("events").alias("events_in_session"),
@@ -182,7 +191,7 @@ def combine_visit_partials(partials: DataFrame) -> DataFrame:
 
 def combine_session_partials(partials: DataFrame) -> DataFrame:
     """Session partials of many batches as one partial per session."""
-    return partials.groupBy(*LANDED, *staging.SESSION_KEY).agg(
+    return _by_session(partials).groupBy(*LANDED, *staging.SESSION_KEY).agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
         F.sum("events").alias("events"),

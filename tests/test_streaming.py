@@ -129,6 +129,12 @@ def test_events_are_landed_by_the_tasks_that_read_them(events, landing, tmp_path
     assert len(list((tmp_path / "landing/events/version=1").glob("*.parquet"))) == 5
 
 
+def test_events_are_not_sorted_into_sessions(events):
+    raw = events.withColumns({"landed_day": F.col("event_date"), "landed_version": F.lit(1)})
+    plan = incremental.session_partials(raw)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 def test_a_backlog_is_taken_in_one_batch(spark, events, landing, tmp_path):
     landing.land_changes(events.where("event_date < '20260301'"))
     landing.land_changes(events)
