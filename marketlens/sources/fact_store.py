@@ -63,14 +63,23 @@ def date_is_in(column: str, dates: Iterable[dt.date | None]) -> F.Column:
     return F.when(F.col(column).isNull(), F.lit(None in dates)).otherwise(known)
 
 
-def daily_digests(rows: DataFrame, day: str) -> DataFrame:
-    """Row count and content digest per value of ``day``; the order of rows does not matter.
+def with_digests(rows: DataFrame) -> DataFrame:
+    """Adds ``digest``, a hash of the whole row.
 
     Rows are hashed in their JSON form: a plain hash skips NULLs, so it would miss a
     value that moves from one field of a struct to another.
     """
-    digest = F.xxhash64(F.to_json(F.struct(*rows.columns))).cast("decimal(38,0)")
-    return rows.groupBy(day).agg(F.count(F.lit(1)).alias("rows"), F.sum(digest).alias("digest"))
+    return rows.withColumn("digest", F.xxhash64(F.to_json(F.struct(*rows.columns))))
+
+
+def sum_digests(rows: DataFrame, day: str) -> DataFrame:
+    """Row count and summed ``digest`` per value of ``day``."""
+    return rows.groupBy(day).agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col("digest").cast("decimal(38,0)")).alias("digest"))
+
+
+def daily_digests(rows: DataFrame, day: str) -> DataFrame:
+    """Row count and content digest per value of ``day``; the order of rows does not matter."""
+    return sum_digests(with_digests(rows), day)
 
 
 def changed_days(before: DataFrame, now: DataFrame, day: str) -> DataFrame:

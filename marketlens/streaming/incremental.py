@@ -33,7 +33,7 @@ from marketlens.functions.columns import MONEY_DECIMAL
 from marketlens.functions.params import event_time
 from marketlens.operators import campaigns, staging
 from marketlens.session import is_written, list_subfolders
-from marketlens.sources.fact_store import changed_days, daily_digests
+from marketlens.sources.fact_store import changed_days, daily_digests, sum_digests, with_digests
 from marketlens.sources.schemas import FACT_COLUMNS, GRAIN, RAW_EVENT_COLUMNS, RAW_EVENT_SCHEMA
 
 #: Which landed file set an event came from; part of the key of every partial aggregate.
@@ -159,15 +159,19 @@ IDLE_MINUTES = 30
 
 
 def visit_partials(raw: DataFrame) -> DataFrame:
-    """Per user: stretches of events that follow each other before a visit would end."""
+    """Per user: stretches of events that follow each other before a visit would end.
+
+    Events in the same window of that length always do, so they are counted where they
+    are read, and only the windows have to be joined to visits.
+    """
     events = raw.where(F.col("user_pseudo_id").isNotNull()).select(*LANDED, "user_pseudo_id", "event_name", event_time("event_timestamp").alias("ts"))
-    return events.groupBy(*LANDED, "user_pseudo_id", F.session_window("ts", f"{IDLE_MINUTES} minutes")).agg(
+    return events.groupBy(*LANDED, "user_pseudo_id", F.window("ts", f"{IDLE_MINUTES} minutes")).agg(
         F.min("ts").alias("start"),
         F.max("ts").alias("end"),
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("event_name") == "page_view").alias("pageviews"),
         F.count_if(F.col("event_name") == "purchase").alias("purchases"),
-    ).drop("session_window")
+    ).drop("window")
 
 
 def join_visits(partials: DataFrame, keys: list[str]) -> DataFrame:
@@ -284,11 +288,15 @@ class Landing:
         self.events_path = f"{root.rstrip('/')}/events"
         self.record_path = f"{root.rstrip('/')}/record"
 
+    def _finished(self) -> list[str]:
+        """The finished records."""
+        paths = [f"{self.record_path}/version={v}" for v in _ids(list_subfolders(self.spark, self.record_path), "version=")]
+        return [path for path in paths if is_written(self.spark, path)]
+
     def newest(self) -> DataFrame:
         """Newest finished version of each date text: landed_day, landed_version, rows, digest."""
         schema = "event_date string, rows bigint, digest decimal(38,0), version bigint"
-        paths = [f"{self.record_path}/version={v}" for v in _ids(list_subfolders(self.spark, self.record_path), "version=")]
-        if finished := [path for path in paths if is_written(self.spark, path)]:
+        if finished := self._finished():
             found = self.spark.read.schema(schema).option("basePath", self.record_path).parquet(*finished)
         else:
             found = self.spark.createDataFrame([], schema)
@@ -301,18 +309,26 @@ class Landing:
         """Land the dates of ``events`` that differ from what was landed last; False if none does.
 
         A date that vanished is recorded without rows. Events are written by the
-        tasks that read them, so they never cross the network.
+        tasks that read them, so they never cross the network. The first time every
+        date is new: events are then read once, and written with their digests.
         """
         events = events.select(*RAW_EVENT_COLUMNS)
-        before = self.newest().withColumnRenamed("landed_day", "event_date")
-        changes = changed_days(before, daily_digests(events, "event_date"), "event_date").checkpoint()
-        if changes.isEmpty():
-            return False
         used = [i for path in (self.events_path, self.record_path) for i in _ids(list_subfolders(self.spark, path), "version=")]
         version = max(used, default=0) + 1
-        days = F.broadcast(changes.select(F.col("event_date").alias("changed_day")))  # one row per export date
-        changed = events.join(days, F.col("event_date").eqNullSafe(F.col("changed_day")), "left_semi")
-        changed.write.parquet(f"{self.events_path}/version={version}")
+        landed = f"{self.events_path}/version={version}"
+        if not self._finished():
+            with_digests(events).write.parquet(landed)
+            changes = sum_digests(self.spark.read.parquet(landed), "event_date").checkpoint()
+            if changes.isEmpty():
+                return False
+        else:
+            before = self.newest().withColumnRenamed("landed_day", "event_date")
+            changes = changed_days(before, daily_digests(events, "event_date"), "event_date").checkpoint()
+            if changes.isEmpty():
+                return False
+            days = F.broadcast(changes.select(F.col("event_date").alias("changed_day")))  # one row per export date
+            changed = events.join(days, F.col("event_date").eqNullSafe(F.col("changed_day")), "left_semi")
+            changed.write.parquet(landed)
         changes.coalesce(1).write.parquet(f"{self.record_path}/version={version}")
         return True
 

@@ -187,6 +187,25 @@ def test_late_events_extend_and_join_visits(spark, events, landing, tmp_path):
         assert sorted(r.events for r in found) == {3: [1, 1, 1], 4: [1, 3], 5: [5]}[n]
 
 
+def test_events_are_counted_before_they_are_joined_to_visits(events):
+    raw = events.withColumns({"landed_day": F.col("event_date"), "landed_version": F.lit(1)})
+    plan = incremental.visit_partials(raw)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("HashAggregate") == 2 and "Sort" not in plan
+
+
+def test_a_first_landing_reads_events_once(spark, events, landing):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    assert landing.land_changes(events.mapInArrow(count, events.schema))
+    assert read.value == events.count()
+    assert not landing.land_changes(events)
+
+
 def test_amounts_that_are_none_show_as_in_the_batch_tables(spark, events, landing, tmp_path):
     item = lambda i: i.withField("price", F.lit(float("inf")))
     broken = events.withColumn("items", F.when(F.col("event_name") == "purchase", F.transform("items", item)).otherwise(F.col("items")))
